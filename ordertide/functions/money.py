@@ -37,5 +37,10 @@ def average_in_cents(total: Column, count: Column) -> Column:
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """Unrounded ``numerator / denominator`` as a double, NULL for a zero denominator."""
-    return F.try_divide(numerator.cast("decimal(38,18)"), denominator.cast("decimal(38,18)")).cast("double")
+    """Unrounded ``numerator / denominator`` as a double, NULL for a zero denominator.
+
+    Both sides are exact sums or counts; dividing them as doubles keeps about
+    sixteen significant digits, where a decimal division would be cut to six
+    decimal places.
+    """
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ordertide.schema import TEXT_ORDER_SCHEMA
 
@@ -27,8 +27,11 @@ CSV_OPTIONS = {
 
 
 # Rejected lines keep their text exactly: an empty string is written as a
-# quoted empty field and reads back as "", while NULL stays an empty field.
+# quoted empty field (``""``) and NULL as an empty field.
 EXACT_TEXT_CSV_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+# Reading that text back: an unquoted empty field becomes the marker below,
+# which is then read as NULL, while a quoted empty field stays "".
+EXACT_TEXT_READ_OPTIONS = dict(EXACT_TEXT_CSV_OPTIONS, nullValue="\u0000", emptyValue="")
 
 
 def read_csv(
@@ -79,27 +82,49 @@ def number_lines(df: DataFrame, file_col: str = "_file", block_col: str = "_bloc
     )
 
 
+NUMBERED_TEXT_SCHEMA = StructType([StructField("line_no", StringType())] + list(TEXT_ORDER_SCHEMA.fields))
+
+
+def landed_file_schema(numbered: bool) -> StructType:
+    """Schema of landed files under ``batch_id=<n>/`` folders.
+
+    A plain file holds the twelve order fields and its lines are numbered
+    by position. A numbered file starts each line with the sender's
+    ``line_no``, which lets a sender deliver a line twice without shifting
+    the numbers of the lines after it.
+    """
+    fields = NUMBERED_TEXT_SCHEMA.fields if numbered else TEXT_ORDER_SCHEMA.fields
+    return StructType(list(fields) + [StructField("batch_id", LongType())])
+
+
 def read_landed_files(
     spark: SparkSession,
     path: str,
     multi_line: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
     """Read landed order files laid out as ``<path>/batch_id=<n>/*.csv``.
 
-    Returns ``batch_id``, ``line_no`` (position in its file, from 1) and the
-    twelve fields as text. The header of every file must be the twelve order
-    field names in order. A folder holds one file per batch.
+    Returns ``batch_id``, ``line_no`` (from 1) and the twelve fields as text.
+    Every file's header must match the declared layout (see
+    ``landed_file_schema``) or the read fails.
     """
-    schema = StructType(list(TEXT_ORDER_SCHEMA.fields) + [StructField("batch_id", LongType())])
-    raw = read_csv(spark, path, schema, multi_line=multi_line).select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    )
-    numbered = number_lines(raw)
-    return numbered.select(
-        "batch_id", "line_no", *[f.name for f in TEXT_ORDER_SCHEMA.fields]
-    )
+    raw = read_csv(spark, path, landed_file_schema(numbered), multi_line=multi_line)
+    return line_numbered(raw, numbered)
+
+
+def line_numbered(raw: DataFrame, numbered: bool) -> DataFrame:
+    """``batch_id``, ``line_no`` and the twelve text fields of a landed-file scan."""
+    text = [f.name for f in TEXT_ORDER_SCHEMA.fields]
+    if numbered:
+        return raw.select("batch_id", F.col("line_no").cast("bigint").alias("line_no"), *text)
+    if "_file" not in raw.columns:
+        raw = raw.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+        )
+    return number_lines(raw).select("batch_id", "line_no", *text)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -36,7 +36,7 @@ from ordertide.schema import (
     RUN_LOG_SCHEMA,
 )
 from ordertide.sources import files
-from ordertide.sources.csv_io import EXACT_TEXT_CSV_OPTIONS
+from ordertide.sources.csv_io import EXACT_TEXT_CSV_OPTIONS, EXACT_TEXT_READ_OPTIONS
 
 PARTITION_COLUMN = "order_month"
 STORED_ORDER_SCHEMA = StructType(list(ORDER_SCHEMA.fields) + [StructField(PARTITION_COLUMN, DateType())])
@@ -222,7 +222,7 @@ class Warehouse:
         folder = self.quarantine_folder(label)
         if not files.exists(self.spark, folder):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.options(**EXACT_TEXT_CSV_OPTIONS).schema(schema).csv(folder).select(*schema.fieldNames())
+        return self.spark.read.options(**EXACT_TEXT_READ_OPTIONS).schema(schema).csv(folder).select(*schema.fieldNames())
 
 
 def new_run_id() -> str:

@@ -37,81 +37,103 @@ def _present(text: Column) -> Column:
     return text.isNotNull() & (text != F.lit(""))
 
 
-def _matched(text: Column, pattern: str) -> Column:
-    """The first group of ``pattern`` in ``text``, or NULL when it does not match."""
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+# Each parsed field: the pattern its text must match and how to type the match.
+_PATTERNS = {
+    "order_id": WHOLE_NUMBER,
+    "customer_id": WHOLE_NUMBER,
+    "quantity": DECIMAL_NUMBER,
+    "delivery_days": DECIMAL_NUMBER,
+    "unit_price": DECIMAL_NUMBER,
+    "total_amount": DECIMAL_NUMBER,
+    "order_date": ISO_DATE,
+}
+
+
+def _token(text: Column, pattern: str) -> Column:
+    """The matched number (or the whole date text), NULL when missing or not matching.
+
+    ``regexp_extract`` gives NULL for NULL text and ``""`` for empty text or
+    no match. Keeping it outside any conditional lets Spark evaluate it once
+    per row however often the plan refers to it.
+    """
+    group = 0 if pattern == ISO_DATE else 1
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
-def parse_whole_number(text: Column) -> Column:
+def type_whole_number(token: Column) -> Column:
     """A whole number within ``bigint``, else NULL."""
-    return _matched(text, WHOLE_NUMBER).try_cast("bigint")
+    return token.try_cast("bigint")
 
 
-def parse_integral(text: Column) -> Column:
+def type_integral(token: Column) -> Column:
     """A number with a zero fraction within ``int``, else NULL."""
-    value = _matched(text, DECIMAL_NUMBER).try_cast("decimal(38,18)")
-    whole = value == F.floor(value)
-    in_range = value.between(_INT_MIN, _INT_MAX)
-    return F.when(whole & in_range, value.cast("int"))
+    value = token.try_cast("decimal(38,18)")
+    return F.when((value == F.floor(value)) & value.between(_INT_MIN, _INT_MAX), value.cast("int"))
 
 
-def parse_money(text: Column) -> Column:
+def type_money(token: Column) -> Column:
     """A decimal rounded half away from zero to cents, fitting ``decimal(10,2)``, else NULL."""
-    value = _matched(text, DECIMAL_NUMBER).try_cast("decimal(38,18)")
-    return F.round(value, 2).try_cast(MONEY)
+    return F.round(token.try_cast("decimal(38,18)"), 2).try_cast(MONEY)
 
 
-def parse_iso_date(text: Column) -> Column:
-    """A real calendar date written exactly ``yyyy-MM-dd``, else NULL."""
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+def type_iso_date(token: Column) -> Column:
+    """A real calendar date, else NULL."""
+    return F.try_to_date(token, "yyyy-MM-dd")
 
 
-_PARSERS = {
-    "order_id": parse_whole_number,
-    "customer_id": parse_whole_number,
-    "quantity": parse_integral,
-    "delivery_days": parse_integral,
-    "unit_price": parse_money,
-    "total_amount": parse_money,
-    "order_date": parse_iso_date,
+_TYPERS = {
+    "order_id": type_whole_number,
+    "customer_id": type_whole_number,
+    "quantity": type_integral,
+    "delivery_days": type_integral,
+    "unit_price": type_money,
+    "total_amount": type_money,
+    "order_date": type_iso_date,
 }
 
 
-def typed_field(name: str, text: Column) -> Column:
-    """The typed value of one field: NULL when missing or unparsable."""
-    if name in _PARSERS:
-        return F.when(_present(text), _PARSERS[name](text))
-    return F.when(_present(text), text)
-
-
-def bad_field(name: str, text: Column, typed: Column) -> Column:
-    """True when the field cannot be stored as sent."""
-    present = _present(text)
-    bad = F.lit(False)
-    if name in _PARSERS:
-        bad = present & typed.isNull()
-    if name in TEXT_LIMITS:
-        bad = bad | (present & (F.length(text) > F.lit(TEXT_LIMITS[name])))
-    if name in REQUIRED_FIELDS:
-        bad = bad | ~present
-    return bad
-
-
 def conform(df: DataFrame, text_prefix: str = "", keep: list[str] | None = None) -> DataFrame:
     """Type the twelve text fields of ``df``.
 
     ``text_prefix`` names the text columns (``"" + order_id`` and so on). The
     result has the ``keep`` columns, the twelve typed order columns, a
     ``raw`` struct holding the fields as sent and ``malformed_fields``.
+
+    Each field's pattern is matched by one unconditional expression, typed,
+    and bad fields are flagged from the typed values; common-subexpression
+    elimination then runs each regular expression once per row.
     """
     keep = keep or []
-    texts = {c: F.col(f"{text_prefix}{c}") for c in ORDER_COLUMNS}
-    typed = {c: typed_field(c, texts[c]) for c in ORDER_COLUMNS}
-    flags = [F.when(bad_field(c, texts[c], typed[c]), F.lit(c)) for c in ORDER_COLUMNS]
-    return df.select(
+    raw = F.struct(*[F.col(f"{text_prefix}{c}").alias(c) for c in ORDER_COLUMNS]).alias("raw")
+    tokens = df.select(
+        *keep,
+        raw,
+        *[_token(F.col(f"{text_prefix}{c}"), _PATTERNS[c]).alias(f"_tok_{c}") for c in _PATTERNS],
+    )
+    typed = tokens.select(
+        *keep,
+        "raw",
+        *[
+            (_TYPERS[c](F.col(f"_tok_{c}")) if c in _TYPERS else F.when(_present(F.col(f"raw.{c}")), F.col(f"raw.{c}"))).alias(c)
+            for c in ORDER_COLUMNS
+        ],
+    )
+    flags = []
+    for c in ORDER_COLUMNS:
+        text = F.col(f"raw.{c}")
+        present = _present(text)
+        bad = F.lit(False)
+        if c in _TYPERS:
+            bad = present & F.col(c).isNull()
+        if c in TEXT_LIMITS:
+            bad = bad | (present & (F.length(text) > F.lit(TEXT_LIMITS[c])))
+        if c in REQUIRED_FIELDS:
+            bad = bad | ~present
+        flags.append(F.when(bad, F.lit(c)))
+    return typed.select(
         *keep,
-        *[typed[c].alias(c) for c in ORDER_COLUMNS],
-        F.struct(*[texts[c].alias(c) for c in ORDER_COLUMNS]).alias("raw"),
+        *ORDER_COLUMNS,
+        "raw",
         F.concat_ws(FIELD_SEPARATOR, *flags).alias("malformed_fields"),
     )
 

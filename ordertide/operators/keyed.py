@@ -44,6 +44,11 @@ def stored_orders(order_file: DataFrame) -> DataFrame:
     return firsts.select(*ORDER_COLUMNS)
 
 
+def stored_order_ids(order_file: DataFrame) -> DataFrame:
+    """The ids a full load stores: each id with at least one well-formed line, once."""
+    return well_formed_lines(order_file).select("order_id").distinct()
+
+
 def known_keys(stored_keys: DataFrame, incoming: DataFrame, key: str = "order_id") -> DataFrame:
     """The stored keys that also occur in ``incoming``.
 

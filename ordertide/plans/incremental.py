@@ -228,16 +228,16 @@ def incremental_load(
             "lines",
         )
         if sequential:
-            per_batch = warehouse.stage(counters_by_batch(classified, stored_before), run_id, "counters")
-            totals = per_batch.agg(
-                *[F.sum(c).alias(c) for c in LOAD_COUNTERS if c != "stored_before"]
-            ).first().asDict()
-            totals["stored_before"] = stored_before
-            counters = per_batch
+            # One row per batch: kept as a staged table, only the totals reach the driver.
+            counters = warehouse.stage(counters_by_batch(classified, stored_before), run_id, "counters")
+            totals = counters.agg(*[F.sum(c).alias(c) for c in LOAD_COUNTERS if c != "stored_before"]).first()
         else:
-            counters = warehouse.stage(load_counters(classified, stored_before), run_id, "counters")
-            totals = counters.first().asDict()
-        counters_row = {k: int(totals[k] or 0) for k in LOAD_COUNTERS}
+            one_row = load_counters(classified, stored_before)
+            totals = one_row.first()
+            counters = spark.createDataFrame([totals], one_row.schema)
+        counters_row = {
+            k: (stored_before if k == "stored_before" else int(totals[k] or 0)) for k in LOAD_COUNTERS
+        }
         if on_malformed == "fail":
             bad = classified.filter((F.col("outcome") == REJECTED) & (F.col("malformed_fields") != ""))
             if not bad.isEmpty():
@@ -249,8 +249,8 @@ def incremental_load(
 
         inserted = warehouse.stage(inserted_orders(classified).select(*ORDER_COLUMNS), run_id, "inserted")
         touched = valid_new_lines(classified)
-        touched_dates = warehouse.stage(touched.select("order_date").distinct(), run_id, "touched_dates")
-        touched_cities = warehouse.stage(touched.select("city").distinct(), run_id, "touched_cities")
+        touched_dates = touched.select("order_date")
+        touched_cities = touched.select("city")
         months = _months(touched_dates)
         after_in_months = warehouse.orders(months).unionByName(inserted)
         after_all = warehouse.orders().select("city", "total_amount").unionByName(

@@ -60,7 +60,8 @@ def quality_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return keyed.stored_orders(order_file(spark, folder)).select("order_id")
+    """The ids a full load stores: every id with a well-formed line (no need to pick the line)."""
+    return keyed.stored_order_ids(order_file(spark, folder))
 
 
 def existing_orders(spark: SparkSession, folder: str) -> DataFrame:

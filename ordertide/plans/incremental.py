@@ -26,7 +26,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -64,20 +64,19 @@ def conform_landing(landing: DataFrame) -> DataFrame:
     return conform(landing, keep=keep)
 
 
-def classify_lines(
-    conformed: DataFrame,
-    stored_keys: DataFrame,
-    sequential: bool = False,
-    rules: list[Rule] | None = None,
-) -> DataFrame:
-    """Add ``outcome`` (existing, rejected, valid), ``error_reason`` and ``is_first`` to conformed lines.
+def flag_lines(conformed: DataFrame, stored_keys: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """Conformed lines plus ``_stored`` (the id is stored) and ``_reason`` (why the line would be rejected)."""
+    flagged = flag_existing(conformed, stored_keys, out="_stored")
+    return flagged.withColumn("_reason", rejection_reason(rules))
 
-    ``is_first`` marks the line whose copy is inserted for its ``order_id``
-    (both copies of a line delivered twice carry it). ``first_batch`` is the
-    batch that stores the id, NULL when none does.
+
+def judge_lines(flagged: DataFrame, sequential: bool = False) -> DataFrame:
+    """Add ``outcome``, ``error_reason``, ``first_batch`` and ``is_first`` to flagged lines.
+
+    The first valid arrival per id is found with a partial-then-final group
+    limit and joined back on the id, so a hot id is trimmed map-side and its
+    join partition can be split by adaptive execution.
     """
-    flagged = flag_existing(conformed, stored_keys, out="_stored")
-    flagged = flagged.withColumn("_reason", rejection_reason(rules))
     candidates = flagged.filter(~F.col("_stored") & (F.col("_reason") == ""))
     firsts = first_per_key(candidates.select("order_id", *ARRIVAL), "order_id", ARRIVAL).select(
         "order_id", F.col("batch_id").alias("first_batch"), F.col("line_no").alias("_first_line")
@@ -100,6 +99,21 @@ def classify_lines(
     )
 
 
+def classify_lines(
+    conformed: DataFrame,
+    stored_keys: DataFrame,
+    sequential: bool = False,
+    rules: list[Rule] | None = None,
+) -> DataFrame:
+    """Add ``outcome`` (existing, rejected, valid), ``error_reason`` and ``is_first`` to conformed lines.
+
+    ``is_first`` marks the line whose copy is inserted for its ``order_id``
+    (both copies of a line delivered twice carry it). ``first_batch`` is the
+    batch that stores the id, NULL when none does.
+    """
+    return judge_lines(flag_lines(conformed, stored_keys, rules), sequential)
+
+
 def inserted_orders(classified: DataFrame) -> DataFrame:
     """One row per inserted ``order_id`` with its twelve typed columns and its ``batch_id``."""
     return classified.filter(F.col("is_first")).dropDuplicates(["order_id"]).select(*ORDER_COLUMNS, "batch_id")
@@ -150,10 +164,23 @@ def load_counters(classified: DataFrame, stored_before: int) -> DataFrame:
     return counts.select(F.lit(stored_before).cast("bigint").alias("stored_before"), *_counter_columns())
 
 
-def counters_by_batch(classified: DataFrame, stored_before: int) -> DataFrame:
-    """Per ``batch_id`` counters of a sequential load; ``stored_before`` grows by each batch's loads."""
+# Up to this many batches, per-batch running offsets use one small window.
+SMALL_BATCH_COUNT = 10_000
+
+
+def counters_by_batch(classified: DataFrame, stored_before: int, batches: int | None = None) -> DataFrame:
+    """Per ``batch_id`` counters of a sequential load; ``stored_before`` grows by each batch's loads.
+
+    ``batches`` is the number of batches when known: up to
+    ``SMALL_BATCH_COUNT`` the offsets come from a single window over the
+    per-batch rows, beyond it from a distributed running sum.
+    """
     per = classified.groupBy("batch_id").agg(*_counter_aggregates())
-    per = running_sum(per, ["batch_id"], "loaded", "_loaded_before", inclusive=False)
+    if batches is not None and batches <= SMALL_BATCH_COUNT:
+        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        per = per.withColumn("_loaded_before", F.coalesce(F.sum("loaded").over(earlier), F.lit(0)))
+    else:
+        per = running_sum(per, ["batch_id"], "loaded", "_loaded_before", inclusive=False)
     return per.select(
         "batch_id",
         (F.lit(stored_before) + F.col("_loaded_before")).cast("bigint").alias("stored_before"),
@@ -221,15 +248,14 @@ def incremental_load(
     try:
         stored = warehouse.orders()
         stored_before = stored.count()
-        conformed = conform_landing(landing)
-        classified = warehouse.stage(
-            classify_lines(conformed, stored.select("order_id"), sequential=sequential, rules=rules),
-            run_id,
-            "lines",
+        flagged = warehouse.stage(
+            flag_lines(conform_landing(landing), stored.select("order_id"), rules), run_id, "flagged"
         )
+        classified = warehouse.stage(judge_lines(flagged, sequential=sequential), run_id, "lines")
         if sequential:
             # One row per batch: kept as a staged table, only the totals reach the driver.
-            counters = warehouse.stage(counters_by_batch(classified, stored_before), run_id, "counters")
+            batches = classified.select("batch_id").distinct().count()
+            counters = warehouse.stage(counters_by_batch(classified, stored_before, batches), run_id, "counters")
             totals = counters.agg(*[F.sum(c).alias(c) for c in LOAD_COUNTERS if c != "stored_before"]).first()
         else:
             one_row = load_counters(classified, stored_before)
@@ -242,7 +268,9 @@ def incremental_load(
             bad = classified.filter((F.col("outcome") == REJECTED) & (F.col("malformed_fields") != ""))
             if not bad.isEmpty():
                 raise MalformedBatchError(f"malformed new lines in load {label}")
-        quarantined = warehouse.quarantine(rejected_lines(classified), label, run_id)
+        quarantined = []
+        if counters_row["rejected"]:
+            quarantined = warehouse.quarantine(rejected_lines(classified), label, run_id)
         if counters_row["loaded"] == 0:
             _log_counters(warehouse, run_id, batch_key, counters, sequential, NOTHING_TO_LOAD)
             return LoadResult(run_id, counters, quarantined, NOTHING_TO_LOAD)

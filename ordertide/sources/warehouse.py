@@ -192,12 +192,10 @@ class Warehouse:
         All rejects are written in one partitioned job into the run's staging
         folder; each batch folder is then moved into place unless a finished
         earlier attempt of the same ``label`` already wrote it, which is left
-        as it is. Nothing is written for batches without rejects. Returns the
-        batch folders written.
+        as it is. Batches without rejects get no folder. Returns the batch
+        folders written.
         """
         staged = f"{self.staging_path(run_id)}/quarantine"
-        if rejects.isEmpty():
-            return []
         (
             rejects.repartition(batch_column)
             .write.mode("overwrite")

@@ -106,7 +106,17 @@ def affected_keys(valid_new: DataFrame) -> DataFrame:
 
 
 def affected_orders(stored: DataFrame, touched_dates: DataFrame, touched_cities: DataFrame) -> DataFrame:
-    """Stored orders on a touched date or in a touched city (exact text)."""
-    on_date = stored.join(touched_dates.select("order_date").distinct(), "order_date", "left_semi")
-    in_city = stored.join(touched_cities.select("city").distinct(), "city", "left_semi")
-    return on_date.unionByName(in_city).dropDuplicates(["order_id"])
+    """Stored orders on a touched date or in a touched city (exact text).
+
+    Two left joins against the small touched-key sets mark each order once,
+    so no order is emitted twice and nothing needs de-duplicating; when the
+    key sets are small adaptive execution broadcasts them and the stored
+    orders are not shuffled.
+    """
+    dates = touched_dates.select("order_date").filter(F.col("order_date").isNotNull()).distinct()
+    cities = touched_cities.select("city").filter(F.col("city").isNotNull()).distinct()
+    marked = (
+        stored.join(dates.withColumn("_on_date", F.lit(True)), "order_date", "left")
+        .join(cities.withColumn("_in_city", F.lit(True)), "city", "left")
+    )
+    return marked.filter(F.col("_on_date") | F.col("_in_city")).drop("_on_date", "_in_city")

@@ -15,6 +15,25 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Settings for large clusters. Shuffles start wide and adaptive execution
+# coalesces them to ~256 MB partitions, splits skewed join partitions and
+# turns joins with a small measured side into broadcasts.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> None:
+    """Set ``CLUSTER_SETTINGS`` on a running session."""
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+
 
 def local_session(app: str = "ordertide", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs; the UI stays off."""

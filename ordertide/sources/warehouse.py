@@ -110,11 +110,16 @@ class Warehouse:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
 
     def append_orders(self, orders: DataFrame) -> None:
-        """Append orders into their month partitions."""
+        """Append orders into their month partitions.
+
+        Rows are grouped by month before the write so each month gets few
+        files; the rebalance lets adaptive execution split a month that holds
+        a large share of the rows over several writers.
+        """
         (
             orders.select(*ORDER_COLUMNS)
             .withColumn(PARTITION_COLUMN, F.trunc("order_date", "month"))
-            .repartition(PARTITION_COLUMN)
+            .hint("rebalance", PARTITION_COLUMN)
             .write.mode("append")
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.orders_path)
@@ -197,7 +202,7 @@ class Warehouse:
         """
         staged = f"{self.staging_path(run_id)}/quarantine"
         (
-            rejects.repartition(batch_column)
+            rejects.hint("rebalance", batch_column)
             .write.mode("overwrite")
             .partitionBy(batch_column)
             .options(**EXACT_TEXT_CSV_OPTIONS)

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from ordertide.operators.keyed import known_keys, malformed_lines, stored_orders
 from ordertide.operators.summaries import rebuild_summaries
 from ordertide.schema import ORDER_COLUMNS
-from ordertide.sources import files
-from ordertide.sources.csv_io import write_csv
+from ordertide.sources.csv_io import write_csv_if_any
 from ordertide.sources.warehouse import Warehouse, new_run_id
 
 from ordertide.plans.incremental import LOADED, NOTHING_TO_LOAD, PUBLISHING, FAILED
@@ -34,9 +33,7 @@ def full_load(spark: SparkSession, warehouse: Warehouse, order_file: DataFrame,
     counters = None
     try:
         bad = malformed_lines(order_file).select("line_no", *ORDER_COLUMNS, "malformed_fields")
-        folder = warehouse.quarantine_folder(label)
-        if not files.is_complete(spark, folder) and not bad.isEmpty():
-            write_csv(bad, folder)
+        write_csv_if_any(bad, warehouse.quarantine_folder(label), f"{warehouse.staging_path(run_id)}/malformed")
         candidates = stored_orders(order_file)
         stored_keys = warehouse.orders().select("order_id")
         to_append = warehouse.stage(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.functions.rules import Rule
-from ordertide.operators.quality import quality_counts, with_error_reason
+from ordertide.operators.quality import with_error_reason
 from ordertide.sources import files
-from ordertide.sources.csv_io import write_csv
+from ordertide.sources.csv_io import write_csv_if_any
 
 
 def quality_report(
@@ -16,12 +18,20 @@ def quality_report(
 ) -> DataFrame:
     """Count valid and invalid lines and save the invalid ones, ``error_reason`` last.
 
-    The reject folder is written only when there are invalid lines, and a
-    finished earlier write there is left alone. Returns one row with
+    The lines are judged once: invalid ones are written (with
+    ``error_reason`` last) to a staging folder next to ``reject_folder``,
+    which becomes the reject folder only when it holds any, and the valid
+    count is the line count minus the invalid count. A finished earlier
+    write at ``reject_folder`` is left alone. Returns one row with
     ``valid_rows`` and ``invalid_rows``.
     """
     reasoned = with_error_reason(lines, rules)
     invalid = reasoned.filter(F.col("error_reason") != "")
-    if not files.is_complete(spark, reject_folder) and not invalid.isEmpty():
-        write_csv(invalid, reject_folder)
-    return quality_counts(lines, rules)
+    staging = f"{reject_folder.rstrip('/')}-staging-{uuid.uuid4().hex[:8]}"
+    invalid_rows = write_csv_if_any(invalid, reject_folder, staging)
+    if invalid_rows == 0:
+        invalid_rows = invalid.count() if files.is_complete(spark, reject_folder) else 0
+    total = lines.count()
+    return spark.createDataFrame(
+        [(total - invalid_rows, invalid_rows)], "valid_rows bigint, invalid_rows bigint"
+    )

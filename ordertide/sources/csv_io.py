@@ -141,3 +141,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("escapeQuotes", "true")
         .csv(path)
     )
+
+
+def write_csv_if_any(df: DataFrame, target: str, staging: str) -> int:
+    """Write ``df`` as headered CSV at ``target`` only when it has rows; returns the row count.
+
+    The rows are written once, into ``staging``; the written output (small,
+    for rejects) is counted and moved into place when not empty. A finished
+    folder already at ``target`` is left as it is.
+    """
+    from ordertide.sources import files
+
+    spark = df.sparkSession
+    if files.is_complete(spark, target):
+        return 0
+    write_csv(df, staging)
+    rows = spark.read.options(**CSV_OPTIONS).schema(df.schema).option("multiLine", "true").csv(staging).count()
+    if rows:
+        files.move_into_place(spark, staging, target)
+    return rows

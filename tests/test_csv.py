@@ -68,3 +68,17 @@ def test_a_header_that_differs_fails_the_read(spark, scratch):
     _land(scratch, 1, ["1,2,a,b,c,1,1,1,d,e,2026-01-01,1"], header=swapped)
     with pytest.raises(Exception, match="(?s)header"):
         read_landed_files(spark, f"{scratch}/landing").collect()
+
+
+def test_quality_report_writes_rejects_only_when_there_are_any(spark, scratch):
+    from ordertide.plans.quality_report import quality_report
+    from tests.conftest import order_file_df, order_row
+
+    clean = quality_report(spark, order_file_df(spark, [order_row(order_id=1)]), f"{scratch}/clean").first()
+    assert (clean["valid_rows"], clean["invalid_rows"]) == (1, 0)
+    assert not os.path.exists(f"{scratch}/clean")
+    lines = order_file_df(spark, [order_row(order_id=1), order_row(order_id=2, quantity=0)])
+    dirty = quality_report(spark, lines, f"{scratch}/dirty").first()
+    assert (dirty["valid_rows"], dirty["invalid_rows"]) == (1, 1)
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{scratch}/dirty/*.csv"))
+    assert text.splitlines()[0].endswith(",error_reason") and "Invalid quantity" in text

@@ -229,6 +229,8 @@ def incremental_load(
     on_malformed: str = "quarantine",
     rules: list[Rule] | None = None,
     fail_before_publish: bool = False,
+    repair: bool = True,
+    max_batches: int | None = None,
 ) -> LoadResult:
     """Load landed lines into the warehouse.
 
@@ -239,9 +241,13 @@ def incremental_load(
     On any failure before the publish the three tables are unchanged, the
     run is logged as ``failed`` and the error is raised.
     ``fail_before_publish`` injects such a failure, for recovery tests.
+    ``repair=False`` skips the check for an unfinished earlier publish, for a
+    caller that already made it; ``max_batches`` is a known bound on the
+    number of batches in ``landing``, which saves counting them.
     """
     warehouse.create_tables()
-    repair_unfinished_publish(warehouse)
+    if repair:
+        repair_unfinished_publish(warehouse)
     run_id = new_run_id()
     batch_key = label
     counters_row: dict | None = None
@@ -254,7 +260,7 @@ def incremental_load(
         classified = warehouse.stage(judge_lines(flagged, sequential=sequential), run_id, "lines")
         if sequential:
             # One row per batch: kept as a staged table, only the totals reach the driver.
-            batches = classified.select("batch_id").distinct().count()
+            batches = max_batches if max_batches is not None else classified.select("batch_id").distinct().count()
             counters = warehouse.stage(counters_by_batch(classified, stored_before, batches), run_id, "counters")
             totals = counters.agg(*[F.sum(c).alias(c) for c in LOAD_COUNTERS if c != "stored_before"]).first()
         else:

@@ -129,3 +129,19 @@ def double_written_lines(order_file: DataFrame) -> DataFrame:
         .filter(F.col("copies") > 1)
         .select("line_no", "order_id", "copies")
     )
+
+
+def city_name_variants(orders: DataFrame) -> DataFrame:
+    """Cities spelled more than one way (letter case, surrounding spaces), with rows and revenue per spelling.
+
+    Summaries group city text exactly, so each spelling is a separate summary
+    row; this lists the spellings that a cleaning rule would merge.
+    """
+    key = F.lower(F.trim(F.col("city")))
+    per = (
+        orders.filter(F.col("city").isNotNull())
+        .groupBy(key.alias("city_key"), "city")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(20,2)").alias("revenue"))
+    )
+    spellings = per.groupBy("city_key").agg(F.count(F.lit(1)).alias("spellings")).filter(F.col("spellings") > 1)
+    return per.join(spellings, "city_key").select("city_key", "city", "orders", "revenue", "spellings")

@@ -25,7 +25,6 @@ from ordertide.plans.incremental import (
     conform_landing,
     incremental_load as run_incremental_load,
     inserted_orders,
-    rejected_lines,
     run_log_counters,
     valid_new_lines,
 )
@@ -238,3 +237,21 @@ def inserted_revenue_by_batch(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("inserted_revenue"), F.lit(0)).cast("decimal(20,2)").alias("inserted_revenue"),
     )
     return running_sum(per, ["batch_id"], "inserted_revenue", "running_revenue")
+
+
+def late_order_share_by_batch(spark: SparkSession, folder: str, late_after_days: int = 7) -> DataFrame:
+    """Per landed batch, how many valid new orders are late and what share they are.
+
+    A valid new line is late when its order date lies more than
+    ``late_after_days`` days before the day its batch landed (UTC). Batches
+    are judged in ``batch_id`` order, as the stream loads them. Batches with
+    no valid new line are left out.
+    """
+    classified = classified_landing(spark, folder, sequential=True)
+    landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / F.lit(86400)).cast("int"))
+    days_late = F.datediff(landed_day, F.col("order_date"))
+    per = valid_new_lines(classified).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("valid_new"),
+        F.count_if(days_late > F.lit(late_after_days)).alias("late"),
+    )
+    return per.withColumn("late_share", (F.col("late") / F.col("valid_new")).cast("double"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators import analytics, keyed, reports, summaries
+from ordertide.operators import analytics, keyed, quality, reports, summaries
 from ordertide.sources.tables import city_revenue_prior, daily_sales_prior, order_file
 
 
@@ -108,3 +108,8 @@ def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_revenue_forecast(stored(spark, folder))
+
+
+def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored cities that differ only by case or surrounding spaces, per spelling."""
+    return quality.city_name_variants(stored(spark, folder))

@@ -21,46 +21,57 @@ def stored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and the average order value in cents per order day."""
     return summaries.daily_sales(stored(spark, folder))
 
 
 def daily_sales_adhoc(spark: SparkSession, folder: str) -> DataFrame:
+    """The ad hoc daily view: revenue first, orders counted by id, average left unrounded."""
     return summaries.daily_sales_adhoc(stored(spark, folder))
 
 
 def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per delivery city, city text grouped exactly."""
     return summaries.city_revenue(stored(spark, folder))
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and the average order value in cents per calendar month."""
     return summaries.monthly_sales(stored(spark, folder))
 
 
 def city_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per city and day; summed over cities it gives the daily summary."""
     return summaries.city_daily_sales(stored(spark, folder))
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per product category."""
     return reports.category_revenue(stored(spark, folder))
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per product, in the catalog or not."""
     return reports.product_revenue(stored(spark, folder))
 
 
 def payment_method_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and revenue share per payment method."""
     return reports.payment_method_revenue(stored(spark, folder))
 
 
 def delivery_days_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per promised delivery time, out-of-range values included."""
     return reports.delivery_days_distribution(stored(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the most revenue, which exposes a dominant reseller."""
     return reports.top_customers(stored(spark, folder), 10)
 
 
 def customer_order_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers placed one, two, three or more orders."""
     return reports.customer_order_frequency(stored(spark, folder))
 
 
@@ -70,6 +81,7 @@ def stored_business_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The five orders with the smallest ids."""
     return reports.preview_orders(stored(spark, folder), 5)
 
 
@@ -87,26 +99,32 @@ def summary_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per city, within a few percent, without exact counting."""
     return analytics.approx_distinct_customers(stored(spark, folder), "city")
 
 
 def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per order day."""
     return analytics.approx_distinct_customers(stored(spark, folder), "order_date")
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per city."""
     return analytics.approx_order_value_quantiles(stored(spark, folder), "city")
 
 
 def heavy_hitter_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding at least 1% of stored order rows, the keys that skew joins and aggregates."""
     return analytics.heavy_hitter_customers(stored(spark, folder))
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of daily revenue over time: slope, intercept, r2 and day count."""
     return analytics.daily_revenue_trend(stored(spark, folder))
 
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of daily revenue per city for the four weeks after the last order day."""
     return analytics.daily_revenue_forecast(stored(spark, folder))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import average_in_cents, exact_ratio, money_sum
 from ordertide.operators.keyed import upsert
-from ordertide.schema import CITY_REVENUE_SCHEMA, DAILY_SALES_SCHEMA
+from ordertide.schema import CITY_MONTH_REVENUE_SCHEMA, CITY_REVENUE_SCHEMA, DAILY_SALES_SCHEMA
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
@@ -112,6 +112,45 @@ def refresh_city_revenue(prior: DataFrame, stored: DataFrame, touched_cities: Da
     return upsert(prior.select(*CITY_REVENUE_SCHEMA.fieldNames()), fresh, "city")
 
 
+def city_month_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue per (city, order month)."""
+    return orders.groupBy("city", F.trunc("order_date", "month").alias("order_month")).agg(
+        money_sum("total_amount").alias("revenue")
+    )
+
+
+def refresh_city_month_revenue(prior: DataFrame, stored_in_months: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Recompute the given (city, order_month) pairs from stored orders and upsert them into ``prior``.
+
+    ``stored_in_months`` needs to hold only the stored orders of the months
+    in ``pairs``: an order belongs to exactly one month.
+    """
+    keys = pairs.select("city", "order_month").distinct()
+    month = F.trunc("order_date", "month")
+    fresh = city_month_revenue(
+        stored_in_months.select("city", "order_date", "total_amount")
+        .withColumn("order_month", month)
+        .join(keys, ["city", "order_month"], "left_semi")
+        .drop("order_month")
+    )
+    return upsert(prior.select(*CITY_MONTH_REVENUE_SCHEMA.fieldNames()), fresh, ["city", "order_month"])
+
+
+def refresh_city_revenue_from_months(prior: DataFrame, city_months: DataFrame, touched_cities: DataFrame) -> DataFrame:
+    """Recompute touched cities as the sum of their month rows and upsert them into ``prior``.
+
+    Equal to ``refresh_city_revenue`` over all stored orders when
+    ``city_months`` is current, but reads only the small per-month table.
+    """
+    cities = touched_cities.select("city").distinct()
+    fresh = (
+        city_months.join(cities, "city", "left_semi")
+        .groupBy("city")
+        .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+    )
+    return upsert(prior.select(*CITY_REVENUE_SCHEMA.fieldNames()), fresh, "city")
+
+
 def summary_drift(prior_daily: DataFrame, prior_city: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored summary rows that disagree with a rebuild: ``orphan``, ``missing`` or ``stale``."""
     daily, city = rebuild_summaries(stored)

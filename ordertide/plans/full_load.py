@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.keyed import known_keys, malformed_lines, stored_orders
-from ordertide.operators.summaries import rebuild_summaries
+from ordertide.operators.summaries import city_month_revenue, rebuild_summaries
 from ordertide.schema import ORDER_COLUMNS
 from ordertide.sources.csv_io import write_csv_if_any
 from ordertide.sources.warehouse import Warehouse, new_run_id
@@ -48,11 +48,7 @@ def full_load(spark: SparkSession, warehouse: Warehouse, order_file: DataFrame,
     warehouse.log(run_id, label, counters, PUBLISHING)
     if loaded:
         warehouse.append_orders(to_append)
-    daily, city = rebuild_summaries(warehouse.orders())
-    staged_daily = warehouse.stage(daily, run_id, "daily_sales")
-    staged_city = warehouse.stage(city, run_id, "city_revenue")
-    warehouse.replace_daily_sales(staged_daily)
-    warehouse.replace_city_revenue(staged_city)
+    _rebuild_all(warehouse, run_id)
     warehouse.log(run_id, label, counters, LOADED if loaded else NOTHING_TO_LOAD)
     return run_id
 
@@ -61,12 +57,20 @@ def rebuild_stored_summaries(spark: SparkSession, warehouse: Warehouse) -> str:
     """Replace both summaries with a rebuild from all stored orders."""
     warehouse.create_tables()
     run_id = new_run_id()
-    daily, city = rebuild_summaries(warehouse.orders())
+    _rebuild_all(warehouse, run_id)
+    return run_id
+
+
+def _rebuild_all(warehouse: Warehouse, run_id: str) -> None:
+    """Rebuild both summaries and the per-month city revenue from all stored orders."""
+    orders = warehouse.orders()
+    daily, city = rebuild_summaries(orders)
     staged_daily = warehouse.stage(daily, run_id, "daily_sales")
     staged_city = warehouse.stage(city, run_id, "city_revenue")
+    staged_months = warehouse.stage(city_month_revenue(orders), run_id, "city_month_revenue")
     warehouse.replace_daily_sales(staged_daily)
     warehouse.replace_city_revenue(staged_city)
-    return run_id
+    warehouse.replace_city_month_revenue(staged_months)
 
 
 def seed_summaries(warehouse: Warehouse, daily: DataFrame, city: DataFrame) -> None:

@@ -35,7 +35,13 @@ from ordertide.functions.rules import Rule
 from ordertide.functions.running import running_sum
 from ordertide.operators.keyed import first_per_key, flag_existing
 from ordertide.operators.quality import rejection_reason
-from ordertide.operators.summaries import rebuild_summaries, refresh_city_revenue, refresh_daily_sales
+from ordertide.operators.summaries import (
+    city_month_revenue,
+    rebuild_summaries,
+    refresh_city_month_revenue,
+    refresh_city_revenue_from_months,
+    refresh_daily_sales,
+)
 from ordertide.schema import LOAD_COUNTERS, ORDER_COLUMNS, TEXT_ORDER_SCHEMA
 from ordertide.sources.warehouse import Warehouse, new_run_id
 
@@ -204,11 +210,14 @@ def repair_unfinished_publish(warehouse: Warehouse) -> bool:
     if not unfinished:
         return False
     run_id = new_run_id()
-    daily, city = rebuild_summaries(warehouse.orders())
+    orders = warehouse.orders()
+    daily, city = rebuild_summaries(orders)
     staged_daily = warehouse.stage(daily, run_id, "daily_sales")
     staged_city = warehouse.stage(city, run_id, "city_revenue")
+    staged_months = warehouse.stage(city_month_revenue(orders), run_id, "city_month_revenue")
     warehouse.replace_daily_sales(staged_daily)
     warehouse.replace_city_revenue(staged_city)
+    warehouse.replace_city_month_revenue(staged_months)
     for rid in unfinished:
         warehouse.log(rid, "repair", None, REPAIRED, message=f"summaries rebuilt by run {run_id}")
     return True
@@ -286,15 +295,22 @@ def incremental_load(
         touched_dates = touched.select("order_date")
         touched_cities = touched.select("city")
         months = _months(touched_dates)
+        # Every inserted order lies in a touched month, so the stored orders of
+        # those months plus the inserted ones hold every order that changes.
         after_in_months = warehouse.orders(months).unionByName(inserted)
-        after_all = warehouse.orders().select("city", "total_amount").unionByName(
-            inserted.select("city", "total_amount")
-        )
         staged_daily = warehouse.stage(
             refresh_daily_sales(warehouse.daily_sales(), after_in_months, touched_dates), run_id, "daily_sales"
         )
+        pairs = inserted.select("city", F.trunc("order_date", "month").alias("order_month"))
+        staged_months = warehouse.stage(
+            refresh_city_month_revenue(warehouse.city_month_revenue(), after_in_months, pairs),
+            run_id,
+            "city_month_revenue",
+        )
         staged_city = warehouse.stage(
-            refresh_city_revenue(warehouse.city_revenue(), after_all, touched_cities), run_id, "city_revenue"
+            refresh_city_revenue_from_months(warehouse.city_revenue(), staged_months, touched_cities),
+            run_id,
+            "city_revenue",
         )
         if fail_before_publish:
             raise RuntimeError("failure injected before publish")
@@ -306,6 +322,7 @@ def incremental_load(
     warehouse.log(run_id, batch_key, counters_row, PUBLISHING)
     warehouse.append_orders(inserted)
     warehouse.replace_daily_sales(staged_daily)
+    warehouse.replace_city_month_revenue(staged_months)
     warehouse.replace_city_revenue(staged_city)
     _log_counters(warehouse, run_id, batch_key, counters, sequential, LOADED)
     return LoadResult(run_id, counters, quarantined, LOADED)

@@ -97,6 +97,16 @@ CITY_REVENUE_SCHEMA = StructType(
     ]
 )
 
+# Revenue per city and order month: lets a city refresh read only the
+# months a load touched.
+CITY_MONTH_REVENUE_SCHEMA = StructType(
+    [
+        StructField("city", StringType()),
+        StructField("order_month", DateType()),
+        StructField("revenue", MONEY_SUM),
+    ]
+)
+
 LOAD_COUNTERS = [
     "stored_before",
     "received",

@@ -6,6 +6,8 @@ Layout under ``root``:
   by the first day of the order month so that a refresh of a few dates
   reads only their months.
 * ``daily_sales/`` and ``city_revenue/``: the summaries, small Parquet tables.
+* ``city_month_revenue/``: revenue per city and order month, from which a
+  load refreshes city revenue without reading months it did not touch.
 * ``run_log/``: one row per load attempt and phase.
 * ``quarantine/<batch>/``: rejected lines as sent, as headered CSV.
 * ``staging/<run>/``: a load's intermediate results before it publishes.
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ordertide.schema import (
+    CITY_MONTH_REVENUE_SCHEMA,
     CITY_REVENUE_SCHEMA,
     DAILY_SALES_SCHEMA,
     ORDER_COLUMNS,
@@ -59,6 +62,10 @@ class Warehouse:
     def city_revenue_path(self) -> str:
         return f"{self.root}/city_revenue"
 
+    @property
+    def city_month_revenue_path(self) -> str:
+        return f"{self.root}/city_month_revenue"
+
     @property
     def run_log_path(self) -> str:
         return f"{self.root}/run_log"
@@ -88,6 +95,12 @@ class Warehouse:
             empty([], CITY_REVENUE_SCHEMA).write.mode("overwrite").parquet(self.city_revenue_path)
         if not files.is_complete(self.spark, self.run_log_path):
             empty([], RUN_LOG_SCHEMA).write.mode("overwrite").parquet(self.run_log_path)
+        if not files.is_complete(self.spark, self.city_month_revenue_path):
+            from ordertide.operators.summaries import city_month_revenue
+
+            # Built from whatever orders are already stored (none for a new warehouse).
+            staged = self.stage(city_month_revenue(self.orders()), "create", "city_month_revenue")
+            self.replace_city_month_revenue(staged)
 
     def orders_with_month(self) -> DataFrame:
         """Stored orders with their ``order_month`` partition column."""
@@ -106,6 +119,15 @@ class Warehouse:
     def city_revenue(self) -> DataFrame:
         return self.spark.read.schema(CITY_REVENUE_SCHEMA).parquet(self.city_revenue_path)
 
+    def city_month_revenue(self) -> DataFrame:
+        return self.spark.read.schema(CITY_MONTH_REVENUE_SCHEMA).parquet(self.city_month_revenue_path)
+
+    def replace_city_month_revenue(self, staged: DataFrame) -> None:
+        """Overwrite ``city_month_revenue``; ``staged`` must not be read from the table itself."""
+        staged.select(*CITY_MONTH_REVENUE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            self.city_month_revenue_path
+        )
+
     def run_log(self) -> DataFrame:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
 

@@ -47,3 +47,21 @@ def test_daily_refresh_reads_only_touched_months(spark, scratch):
     df = summaries.refresh_daily_sales(warehouse.daily_sales(), warehouse.orders(months), touched)
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(order_month" in plan and "order_month#" in plan
+
+
+def test_city_refresh_reads_only_touched_months(spark, scratch):
+    import datetime as dt
+
+    from ordertide.plans.full_load import full_load
+    from ordertide.sources.warehouse import Warehouse
+
+    warehouse = Warehouse(spark, scratch)
+    full_load(spark, warehouse, order_file(spark, f"{data_dir()}/sf0.001"))
+    pairs = spark.createDataFrame([("Pune", dt.date(2025, 3, 1))], "city string, order_month date")
+    months = summaries.refresh_city_month_revenue(
+        warehouse.city_month_revenue(), warehouse.orders([dt.date(2025, 3, 1)]), pairs
+    )
+    plan = _plan(months)
+    assert "PartitionFilters: [isnotnull(order_month" in plan
+    rebuilt = summaries.city_month_revenue(warehouse.orders())
+    assert sorted(warehouse.city_month_revenue().collect()) == sorted(rebuilt.collect())

@@ -34,3 +34,14 @@ def test_file_and_table_give_the_same_report(spark):
             enumerate([("A", "X"), ("B", "Y"), ("A", "Y")], start=1)]
     df = order_file_df(spark, rows)
     assert sorted(reports.business_report(df).collect()) == sorted(reports.business_report(df.select(*df.columns[:-1])).collect())
+
+
+def test_city_ranking_can_keep_a_null_city_group(spark):
+    rows = [order_row(order_id=1, city="Pune", unit_price="10.00"),
+            order_row(order_id=2, city=None, unit_price="30.00"),
+            order_row(order_id=3, city=None, unit_price="5.00")]
+    ranked = reports.city_ranking(order_file_df(spark, rows), drop_null_keys=False).orderBy("rank").collect()
+    assert [(r["city"], r["total_revenue"], r["rank"]) for r in ranked] == [
+        (None, Decimal("35.00"), 1),
+        ("Pune", Decimal("10.00"), 2),
+    ]

@@ -267,9 +267,15 @@ def incremental_load(
             flag_lines(conform_landing(landing), stored.select("order_id"), rules), run_id, "flagged"
         )
         classified = warehouse.stage(judge_lines(flagged, sequential=sequential), run_id, "lines")
-        if sequential:
+        if sequential and max_batches is not None and max_batches <= SMALL_BATCH_COUNT:
+            # At most ``max_batches`` rows: small enough to bring to the driver in one job.
+            per_batch = counters_by_batch(classified, stored_before, max_batches)
+            rows = per_batch.collect()
+            counters = spark.createDataFrame(rows, per_batch.schema)
+            totals = {c: sum(r[c] for r in rows) for c in LOAD_COUNTERS if c != "stored_before"}
+        elif sequential:
             # One row per batch: kept as a staged table, only the totals reach the driver.
-            batches = max_batches if max_batches is not None else classified.select("batch_id").distinct().count()
+            batches = classified.select("batch_id").distinct().count()
             counters = warehouse.stage(counters_by_batch(classified, stored_before, batches), run_id, "counters")
             totals = counters.agg(*[F.sum(c).alias(c) for c in LOAD_COUNTERS if c != "stored_before"]).first()
         else:

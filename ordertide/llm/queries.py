@@ -12,7 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm import line_dedup, packing, piece_codec, sharding, token_files
+from ordertide.llm import (
+    line_dedup,
+    near_duplicates,
+    packing,
+    piece_codec,
+    repeated_passages,
+    sharding,
+    token_files,
+)
 from ordertide.session import new_run_folder
 from ordertide.sources.tables import table_path
 
@@ -29,6 +37,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their distinct word pairs."""
+    return near_duplicates.near_duplicates(_documents(spark, folder), words_per_shingle=2, percent=80)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     return packing.packed_documents(
@@ -36,6 +49,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents once 200-byte strings that repeat anywhere are removed."""
+    return repeated_passages.remove_repeated_passages(_documents(spark, folder), length=200).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts, places and checksums of all documents as read back from their token files."""
     path = new_run_folder(spark, "token-files")

@@ -94,11 +94,8 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a chunk, A-Z folded, and each row's range in them.
-
-    Words are runs of bytes outside ``separators`` and never cross rows.
-    """
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a chunk: runs of bytes outside ``separators`` within one row."""
     is_separator = np.zeros(256, bool)
     is_separator[list(separators)] = True
     inside = np.zeros(len(data) + 1, bool)
@@ -110,9 +107,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE
     starts = np.flatnonzero(begins)
     # A word ends before the next separator, or at the end of its row.
     stops = np.flatnonzero(~inside)
-    ends = stops[np.searchsorted(stops, starts)]
-    row_ends = offsets[np.searchsorted(offsets, starts, side="right")]
-    ends = np.minimum(ends, row_ends)
+    ends = np.minimum(stops[np.searchsorted(stops, starts)], offsets[np.searchsorted(offsets, starts, side="right")])
+    return starts, ends
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a chunk, A-Z folded, and each row's range in them."""
+    starts, ends = word_spans(data, offsets)
     return SpanHasher(data, fold_case=True).spans(starts, ends), np.searchsorted(starts, offsets)
 
 

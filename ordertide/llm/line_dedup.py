@@ -124,6 +124,8 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, filt
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    # Read back as a table of its own, so that the join can split a line that very many documents hold.
+    confirmed = staged(confirmed, "repeated-lines")
     return (
         found.join(confirmed, ["line_hash", "key"]).where("doc_id <> keeper").select("doc_id", "key").distinct()
     )
@@ -132,10 +134,12 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, filt
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, filter_bits: int = 1 << 25) -> DataFrame:
     """Documents without the lines that ``repeated_lines`` names.
 
-    Returns ``doc_id, text, n_lines, n_dropped``. Texts are split at line feeds;
-    null or empty text is one empty line and returns as empty text. A document
-    whose lines all go keeps an empty text. Rows without an id are unchanged.
+    Returns ``doc_id, text, n_lines, n_dropped`` and, if ``docs`` has a column
+    ``carried``, that too. Texts are split at line feeds; null or empty text is
+    one empty line and returns as empty text. A document whose lines all go
+    keeps an empty text. Rows without an id are unchanged.
     """
+    carried = [f for f in docs.schema.fields if f.name == "carried"]
     drops = (
         repeated_lines(docs, min_docs, min_chars, filter_bits)
         .groupBy("doc_id").agg(F.collect_list("key").alias("dropped_keys"))
@@ -158,8 +162,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20,
                 "text": pa.array(texts, pa.string()),
                 "n_lines": pa.array(counts, pa.int64()),
                 "n_dropped": pa.array(dropped, pa.int64()),
+                **{f.name: batch.column(f.name) for f in carried},
             })
 
-    return docs.select("doc_id", "text").join(drops, "doc_id", "left").mapInArrow(
-        strip, "doc_id long, text string, n_lines long, n_dropped long"
+    return docs.select("doc_id", "text", *(f.name for f in carried)).join(drops, "doc_id", "left").mapInArrow(
+        strip, "doc_id long, text string, n_lines long, n_dropped long" + "".join(f", carried {f.dataType.simpleString()}" for f in carried)
     )

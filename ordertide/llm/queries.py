@@ -20,6 +20,9 @@ from ordertide.llm import (
     repeated_passages,
     sharding,
     token_files,
+    toxicity,
+    vector_dedup,
+    vector_index,
 )
 from ordertide.session import new_run_folder
 from ordertide.sources.tables import table_path
@@ -88,3 +91,20 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return line_dedup.drop_repeated_lines(_documents(spark, folder)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of at least 0.93."""
+    found = vector_dedup.near_duplicate_vectors(spark.read.parquet(table_path(folder, "embeddings")), 0.93)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, by a classifier chain fitted on the labelled ones."""
+    return toxicity.toxic_documents(_documents(spark, folder), spark.read.parquet(table_path(folder, "labels")))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    found = vector_index.nearest_neighbours(spark.read.parquet(table_path(folder, "embeddings")), "id % 20 = 0", k=20)
+    return found.withColumnRenamed("id", "vec_id")

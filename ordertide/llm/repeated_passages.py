@@ -22,7 +22,7 @@ from ordertide.llm.hashing import SpanHasher, text_chunks
 from ordertide.llm.staging import staged
 from ordertide.llm.suffixes import Fragments
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 1 << 20
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -72,7 +72,7 @@ def _anchored(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The bytes of each place: ``anchor, content, text``."""
+    """The bytes of each place: ``anchor, content, copies, text``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,12 +80,12 @@ def _cut_out(docs: DataFrame, places: DataFrame) -> DataFrame:
                 raw, own = text.as_buffer(), own.values
                 starts, sizes = own.field("start").to_pylist(), own.field("size").to_pylist()
                 yield pa.RecordBatch.from_arrays(
-                    [own.field("anchor"), own.field("content"), pa.array([raw[s:s + n].to_pybytes() for s, n in zip(starts, sizes)], pa.binary())],
-                    names=["anchor", "content", "text"],
+                    [own.field("anchor"), own.field("content"), own.field("copies"), pa.array([raw[s:s + n].to_pybytes() for s, n in zip(starts, sizes)], pa.binary())],
+                    names=["anchor", "content", "copies", "text"],
                 )
 
-    grouped = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "start", "size")).alias("places"))
-    return docs.join(grouped, "doc_id").select("text", "places").mapInArrow(cut, "anchor long, content long, text binary")
+    grouped = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "copies", "start", "size")).alias("places"))
+    return docs.join(grouped, "doc_id").select("text", "places").mapInArrow(cut, "anchor long, content long, copies long, text binary")
 
 
 def _spans(rows: pa.Table, hits: np.ndarray, fragments: Fragments) -> pa.RecordBatch:
@@ -111,12 +111,12 @@ def _repeats(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         "anchor", F.ceil(F.col("bytes") / shard_bytes).cast("int").alias("parts")
     )
     parts = stretches.join(large, "anchor", "left").withColumn("own", F.pmod(F.xxhash64("content"), F.col("parts")).cast("int"))
-    whole = parts.where("parts is null").select(F.pmod("anchor", F.lit(shards)).alias("shard"), F.lit(0).alias("side"), "anchor", "content", "text")
+    whole = parts.where("parts is null").select(F.pmod("anchor", F.lit(shards)).alias("shard"), F.lit(0).alias("side"), "anchor", "content", "copies", "text")
     split = (
         parts.where("parts is not null").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(
             F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other")).alias("shard"),
-            (F.col("own") > F.col("other")).cast("int").alias("side"), "anchor", "content", "text",
+            (F.col("own") > F.col("other")).cast("int").alias("side"), "anchor", "content", "copies", "text",
         )
     )
 
@@ -124,7 +124,7 @@ def _repeats(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         for _, rows in sorted_groups(batches, "shard"):
             side = rows.column("side").to_numpy()
             tables = [rows.filter(pa.array(side == k)) for k in (0, 1)]
-            first, second = (Fragments(t.column("text").to_pylist(), length) for t in tables)
+            first, second = (Fragments(t.column("text").to_pylist(), t.column("copies").to_numpy(), length) for t in tables)
             if len(second.data):
                 hits, others = first.shared_with(second)
                 yield _spans(tables[1], others, second)
@@ -143,20 +143,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, shard_bytes: in
 
     Texts are UTF-8 bytes, null counting as empty; strings never cross texts,
     may overlap, and are judged on the input. Returns ``doc_id, n_bytes,
-    n_removed, n_spans, kept``, where ``kept`` holds the remaining bytes, which
-    may end inside a character. Rows without a ``doc_id`` are unchanged and
+    n_removed, n_spans, kept`` and, if ``docs`` has a column ``carried``, that
+    too. ``kept`` holds the remaining bytes, which may start or end inside a
+    character. Rows without a ``doc_id`` are unchanged and
     give no copies.
     """
-    docs = docs.select("doc_id", "text")
-    placed = staged(_anchored(docs.where("doc_id is not null"), length), "stretches")
+    carried = [f for f in docs.schema.fields if f.name == "carried"]
+    docs = docs.select("doc_id", "text", *(f.name for f in carried))
+    placed = staged(_anchored(docs.select("doc_id", "text").where("doc_id is not null"), length), "stretches")
     again = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     placed = staged(placed.join(again, "anchor"), "repeated-anchors")
-    # Two places of equal content show the suffix array what all its copies would.
-    place = F.struct("doc_id", "start", "size")
+    # One place of each content, weighted by its copies, shows the suffix array all of them.
     samples = (
-        placed.groupBy("anchor", "content").agg(F.min(place).alias("a"), F.max(place).alias("b"))
-        .select("anchor", "content", F.explode(F.array_distinct(F.array("a", "b"))).alias("place"))
-        .select("anchor", "content", "place.*")
+        placed.groupBy("anchor", "content")
+        .agg(F.min(F.struct("doc_id", "start", "size")).alias("place"), F.count("*").alias("copies"))
+        .select("anchor", "content", "copies", "place.*")
     )
     spans = _repeats(staged(_cut_out(docs, samples), "shard-texts"), length, shard_bytes)
     removed = (
@@ -183,10 +184,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, shard_bytes: in
                 rows.append((len(raw), len(raw) - len(out), runs, out))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()]))],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                [
+                    batch.column("doc_id"),
+                    *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()])),
+                    *(batch.column(f.name) for f in carried),
+                ],
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *(f.name for f in carried)],
             )
 
-    return docs.join(removed, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return docs.join(removed, "doc_id", "left").mapInArrow(
+        strip,
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        + "".join(f", carried {f.dataType.simpleString()}" for f in carried),
     )

@@ -14,64 +14,85 @@ def _words(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_array(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions sorted by their suffixes' first ``depth`` bytes or more.
+def _sorted_keys(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order of ``keys`` of up to ``bits`` bits, and the keys in it."""
+    low = max(len(keys) - 1, 1).bit_length()
+    if bits + low > 64:
+        order = np.argsort(keys, kind="stable")
+        return order, keys[order]
+    # Sorting numbers that carry their position is much faster than sorting indirectly.
+    packed = np.sort(keys.astype(np.uint64) << np.uint64(low) | np.arange(len(keys), dtype=np.uint64))
+    return (packed & np.uint64((1 << low) - 1)).astype(np.int64), packed >> np.uint64(low)
+
+
+def suffix_array(data: np.ndarray, depth: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``wanted`` positions sorted by their suffixes' first ``depth`` bytes or more.
 
     Also tells which positions are tied with the one before, sharing at least
     ``depth`` bytes with it; ties are in order of position.
 
     Larsson-Sadakane refinement: suffixes sorted by their first h bytes are
     sorted by 2h using the ranks h further on, and only groups that are still
-    tied are touched.
+    tied are touched. The last round needs no ranks of unwanted positions.
     """
-    size = len(words)
-    order = np.argsort(words, kind="stable")
-    fresh = np.r_[True, words[order[1:]] != words[order[:-1]]]
+    size = len(data)
+    bits = size.bit_length()
+    present = np.bincount(data, minlength=256) > 0
+    codes = np.cumsum(present).astype(np.uint64) * present
+    width = max(int(present.sum()).bit_length(), 1)
+    reached = max(1, min(depth, (64 - bits) // width))
+    padded = np.concatenate([codes[data], np.zeros(reached, np.uint64)])
+    first = np.zeros(size, np.uint64)
+    for k in range(reached):
+        first = first << np.uint64(width) | padded[k:k + size]
+    order, keys = _sorted_keys(first, reached * width)
+    fresh = np.r_[True, keys[1:] != keys[:-1]][:size]
     rank = np.empty(size + 1, np.int64)
     rank[size] = -1
     rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(size), 0))
-    tied = np.flatnonzero(~(fresh & np.r_[fresh[1:], True]))
-    reached = 8
+    tied = np.flatnonzero(~(fresh & np.r_[fresh[1:], True][:size]))
     while len(tied) and reached < depth:
+        if 2 * reached >= depth:
+            tied = tied[wanted[order[tied]]]
         own = order[tied]
         keys = rank[own] * (size + 1) + rank[np.minimum(own + reached, size)] + 1
-        by_key = np.argsort(keys, kind="stable")
-        own, keys = own[by_key], keys[by_key]
+        by_key, keys = _sorted_keys(keys, 2 * bits + 1)
+        own = own[by_key]
         order[tied] = own
-        fresh = np.r_[True, keys[1:] != keys[:-1]]
+        fresh = np.r_[True, keys[1:] != keys[:-1]][:len(own)]
         rank[own] = np.maximum.accumulate(np.where(fresh, tied, 0))
-        tied = tied[~(fresh & np.r_[fresh[1:], True])]
+        tied = tied[~(fresh & np.r_[fresh[1:], True][:len(own)])]
         reached *= 2
-    return order, np.r_[False, rank[order[1:]] == rank[order[:-1]]][:size]
+    order = order[wanted[order]]
+    return order, np.r_[False, rank[order[1:]] == rank[order[:-1]]][:len(order)]
 
 
 def common_prefixes(
-    words: np.ndarray, order: np.ndarray, tied: np.ndarray, starts: np.ndarray, sizes: np.ndarray, limit: int
+    words: np.ndarray, order: np.ndarray, tied: np.ndarray, starts: np.ndarray, counts: np.ndarray, limit: int
 ) -> np.ndarray:
-    """Length of the prefix each suffix shares with the one before it in ``order``, up to ``limit``.
+    """Bytes each position of ``order`` shares with the one before it, up to ``limit``.
 
-    Kasai's argument, applied to all fragments in step: a suffix shares at most
-    one byte less than the suffix one position earlier did. It holds for
-    suffixes in strict order, so after a tie the count starts anew.
+    ``order`` sorts runs of positions, given by their ``starts`` and
+    ``counts``. Kasai's argument, applied to all runs in step: a suffix shares
+    at most one byte less than the suffix one position earlier did. It needs a
+    strict order and a neighbour that has a next position in its run, so
+    otherwise the count starts anew.
     """
     size = len(words)
-    place = np.empty(size, np.int64)
-    place[order] = np.arange(size)
-    before = np.full(size, -1, np.int64)
-    before[order[1:]] = order[:-1]
-    out = np.zeros(size, np.int64)
-    by_size = np.argsort(-sizes, kind="stable")
-    starts, sizes = starts[by_size], sizes[by_size]
-    shared, was_tied = np.zeros(len(starts), np.int64), np.zeros(len(starts), bool)
-    for step in range(int(sizes.max(initial=0))):
-        live = int(np.searchsorted(-sizes, -step, side="left"))
+    place = np.full(size + 1, -1, np.int64)
+    place[order] = np.arange(len(order))
+    out = np.zeros(len(order), np.int64)
+    by_count = np.argsort(-counts, kind="stable")
+    starts, counts = starts[by_count], counts[by_count]
+    shared = np.zeros(len(starts), np.int64)
+    for step in range(int(counts.max(initial=0))):
+        live = int(np.searchsorted(-counts, -step, side="left"))
         at = starts[:live] + step
-        other = before[at]
-        is_tied = tied[place[at]]
+        here = place[at]
+        other = np.where(here > 0, order[here - 1], -1)
+        is_tied = tied[here]
         shared = np.maximum(shared[:live] - 1, 0)
-        shared[(other < 0) | was_tied[:live]] = 0
         shared[is_tied] = limit
-        was_tied = is_tied
         going = np.flatnonzero((other >= 0) & (shared < limit))
         while len(going):
             left, right = at[going] + shared[going], other[going] + shared[going]
@@ -85,33 +106,36 @@ def common_prefixes(
             equal = np.minimum(equal, size - np.maximum(left, right))
             shared[going] += equal
             going = going[(equal == 8) & (shared[going] < limit)]
-        out[place[at]] = np.minimum(shared, limit)
+        out[here] = np.minimum(shared, limit)
+        shared[is_tied | (other < 0) | (place[other + 1] < 0)] = 0
     return out
 
 
 class Fragments:
-    """Byte strings laid end to end, with the window starts they own."""
+    """Distinct byte strings laid end to end, and the sorted windows in them.
+
+    ``copies`` says how often each string stands in the corpus.
+    """
 
-    def __init__(self, texts: list[bytes], length: int):
+    def __init__(self, texts: list[bytes], copies: np.ndarray, length: int):
         self.length = length
-        self.sizes = np.array([len(t) for t in texts], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        sizes = np.array([len(t) for t in texts], np.int64)
+        self.starts = np.cumsum(sizes) - sizes
         self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.words = _words(self.data)
-        ends = np.repeat(self.starts + self.sizes, self.sizes)
-        self.is_window = np.arange(len(self.data)) + length <= ends
-        order, tied = suffix_array(self.words, length)
-        prefixes = common_prefixes(self.words, order, tied, self.starts, self.sizes, length)
-        # Suffixes that share their first ``length`` bytes are one block.
+        self.copies = np.repeat(copies, sizes)
+        self.is_window = np.arange(len(self.data)) + length <= np.repeat(self.starts + sizes, sizes)
+        self.order, tied = suffix_array(self.data, length, self.is_window)
+        runs = np.maximum(sizes - length + 1, 0)
+        prefixes = common_prefixes(self.words, self.order, tied, self.starts, runs, length)
+        # Windows that share all their bytes are one block.
         self.blocks = np.cumsum(prefixes < length) - 1
-        windows = self.is_window[order]
-        self.order, self.blocks = order[windows], self.blocks[windows]
 
     def repeated(self) -> np.ndarray:
-        """Window starts whose bytes start at another window too."""
+        """Window starts whose bytes start at another place of the corpus too."""
         hit = np.zeros(len(self.data), bool)
         if len(self.order):
-            hit[self.order] = np.bincount(self.blocks)[self.blocks] > 1
+            hit[self.order] = np.bincount(self.blocks, weights=self.copies[self.order])[self.blocks] > 1
         return hit
 
     def _compare(self, mine: np.ndarray, other: Fragments, theirs: np.ndarray) -> np.ndarray:

@@ -127,7 +127,8 @@ def test_repeated_passages_of_odd_rows_and_split_anchors(spark, odd_documents, n
 def test_windows_are_matched_within_and_across_suffix_arrays():
     rng = np.random.default_rng(9)
     texts = [bytes(rng.integers(0, 3, int(n)).astype(np.uint8)) for n in rng.integers(12, 40, 80)]
-    a, b = Fragments(texts[:40], 12), Fragments(texts[40:], 12)
+    once = np.ones(40, np.int64)
+    a, b = Fragments(texts[:40], once, 12), Fragments(texts[40:], once, 12)
     windows = lambda f: {int(k): f.data[k:k + 12].tobytes() for k in np.flatnonzero(f.is_window)}
     in_a, in_b = windows(a), windows(b)
     counts = defaultdict(int)

@@ -24,8 +24,8 @@ from ordertide.llm.staging import staged
 
 BANDS, BAND_ROWS = 24, 4
 # Equal signature bytes, of 96, that a pair must show. Pairs at the smallest
-# similarity served (0.8) agree in 77 on average; fewer than 50 has odds below 1e-9.
-MIN_SIGNATURE_MATCHES = 50
+# similarity served (0.8) agree in 77 on average, in fewer than 56 once in a million.
+MIN_SIGNATURE_MATCHES = 56
 BLOCK_ROWS = 1000
 
 
@@ -95,7 +95,12 @@ def _similar_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+def _is_link(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets overlap by at least ``percent`` of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,48 +111,61 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words_per_shingle: int, percen
             for i, (a, own) in enumerate(zip(ids, _shingle_sets(batch.column("text_b"), words_per_shingle))):
                 if a != leader:
                     leader, leader_set = a, next(_shingle_sets(batch.column("text_a").slice(i, 1), words_per_shingle))
-                shared = len(np.intersect1d(own, leader_set, assume_unique=True))
-                keep.append(100 * shared >= percent * (len(own) + len(leader_set) - shared))
+                keep.append(_is_link(own, leader_set, percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = staged(pairs, "candidate-pairs")
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    texts = staged(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "candidate-texts")
-    return staged(
-        pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-        .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"),
-        "confirmed-pairs",
+    return (
+        pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
     )
 
 
-def _pairs_across(members: DataFrame) -> DataFrame:
-    """Pairs with similar signatures in one band but different components.
+def _links_across(members: DataFrame, texts: DataFrame, words_per_shingle: int, percent: int) -> DataFrame:
+    """Links between components that share a band, enough to join all that belong together.
 
-    ``members`` has ``key, doc_id, component, signature``. A band with many
-    members is compared in pairs of blocks, each a group of bounded size.
+    ``members`` has ``key, doc_id, component``. A band with many members is
+    compared in pairs of blocks, each a group of bounded size. A task compares
+    two texts only while their components are apart, and so returns fewer
+    links than it has members.
     """
     sizes = members.groupBy("key").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
     ).where("n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    blocked = members.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    tasks = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
-        "doc_id", "component", "signature",
+    tasks = (
+        members.join(sizes, "key").withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "doc_id", "component")
+        .join(texts, "doc_id")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in sorted_groups(batches, "task"):
-            ids, parts = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy()
+            ids = rows.column("doc_id").to_numpy()
+            parts = np.unique(rows.column("component").to_numpy(), return_inverse=True)[1]
             marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+            sets: dict[int, np.ndarray] = {}
+
+            def full(i: int) -> np.ndarray:
+                if i not in sets:
+                    text = rows.column("text").slice(i, 1).combine_chunks()
+                    sets[i] = next(_shingle_sets(text, words_per_shingle))
+                return sets[i]
+
+            links = []
             for i in range(len(ids) - 1):
                 apart = i + 1 + np.flatnonzero(parts[i + 1:] != parts[i])
-                close = apart[(marks[apart] == marks[i]).sum(axis=1) >= MIN_SIGNATURE_MATCHES]
-                if len(close):
-                    yield pa.RecordBatch.from_pydict({
-                        "a": pa.array(np.minimum(ids[close], ids[i])), "b": pa.array(np.maximum(ids[close], ids[i])),
-                    })
+                alike = (marks[apart] == marks[i]).sum(axis=1)
+                likely = np.flatnonzero(alike >= MIN_SIGNATURE_MATCHES)
+                for j in apart[likely[np.argsort(-alike[likely])]].tolist():
+                    if parts[i] != parts[j] and _is_link(full(i), full(j), percent):
+                        links.append((ids[i], ids[j]))
+                        parts[parts == parts[j]] = parts[i]
+            if links:
+                a, b = np.array(links, np.int64).T
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
-    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long").distinct()
+    return tasks.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -169,16 +187,16 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     leaders = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = staged(keys.join(leaders, "key"), "shared-bands")
     signatures = heads.select("doc_id", "signature")
+    candidates = signatures.join(shared.select("doc_id").distinct(), "doc_id")
+    texts = staged(docs.select("doc_id", "text").join(candidates, "doc_id"), "candidate-texts")
     pairs = shared.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    tested = staged(_similar_signatures(pairs, signatures), "similar-pairs")
-    links = _confirmed(tested, docs, words_per_shingle, percent)
+    likely = staged(_similar_signatures(pairs, signatures), "similar-pairs")
+    links = staged(_confirmed(likely, texts, words_per_shingle, percent), "links")
     parts = connected_components(links)
-    members = (
-        shared.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").join(signatures, "doc_id")
-        .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"), "signature")
+    members = shared.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    across = _pairs_across(members).join(tested, ["a", "b"], "left_anti")
-    more = _confirmed(across, docs, words_per_shingle, percent)
+    more = staged(_links_across(members, texts, words_per_shingle, percent), "links-across")
     if not more.isEmpty():
         parts = connected_components(links.union(more))
     return (

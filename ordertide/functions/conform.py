@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from ordertide.schema import MONEY, ORDER_COLUMNS, REQUIRED_FIELDS, TEXT_LIMITS
 
 # Text patterns of the numeric and date fields.
-WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*$"
-DECIMAL_NUMBER = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# They end with \z, as $ would also accept a line break at the end of a date.
+WHOLE_NUMBER = r"^\s*([+-]?[0-9]+)\s*\z"
+INTEGRAL_NUMBER = r"^\s*([+-]?([0-9]+(\.0*)?|\.0+))\s*\z"
+DECIMAL_NUMBER = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 FIELD_SEPARATOR = ", "
 
@@ -41,8 +43,8 @@ def _present(text: Column) -> Column:
 _PATTERNS = {
     "order_id": WHOLE_NUMBER,
     "customer_id": WHOLE_NUMBER,
-    "quantity": DECIMAL_NUMBER,
-    "delivery_days": DECIMAL_NUMBER,
+    "quantity": INTEGRAL_NUMBER,
+    "delivery_days": INTEGRAL_NUMBER,
     "unit_price": DECIMAL_NUMBER,
     "total_amount": DECIMAL_NUMBER,
     "order_date": ISO_DATE,
@@ -66,14 +68,18 @@ def type_whole_number(token: Column) -> Column:
 
 
 def type_integral(token: Column) -> Column:
-    """A number with a zero fraction within ``int``, else NULL."""
-    value = token.try_cast("decimal(38,18)")
-    return F.when((value == F.floor(value)) & value.between(_INT_MIN, _INT_MAX), value.cast("int"))
+    """A number whose text has a zero fraction, within ``int``, else NULL."""
+    value = F.substring_index(token, ".", 1)
+    value = F.when(value.isin("", "+", "-"), F.lit("0")).otherwise(value).try_cast("decimal(38,0)")
+    return F.when(value.between(_INT_MIN, _INT_MAX), value.cast("int"))
 
 
 def type_money(token: Column) -> Column:
-    """A decimal rounded half away from zero to cents, fitting ``decimal(10,2)``, else NULL."""
-    return F.round(token.try_cast("decimal(38,18)"), 2).try_cast(MONEY)
+    """A decimal rounded half away from zero to cents, fitting ``decimal(10,2)``, else NULL.
+
+    The third decimal digit alone decides the rounding, so later ones are cut from the text.
+    """
+    return F.round(F.regexp_replace(token, r"(\.[0-9]{3})[0-9]+", "$1").try_cast("decimal(38,3)"), 2).try_cast(MONEY)
 
 
 def type_iso_date(token: Column) -> Column:

@@ -3,7 +3,9 @@
 ``Window.orderBy(...)`` with no partition moves the whole input into a
 single partition. Here the rows are range-partitioned on the ordering keys,
 each range sums its own rows, and a table with one row per range (bounded by
-the partition count) supplies each range's starting offset.
+the partition count) supplies each range's starting offset. The rows are
+written once with their range number: partitioning them a second time could
+cut the ranges elsewhere, and the offsets would then belong to other rows.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertide.session import new_run_folder
 
 def running_sum(
     df: DataFrame,
@@ -28,6 +31,9 @@ def running_sum(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).withColumn("_range", F.spark_partition_id())
+    path = new_run_folder(spark, "ranges")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     upto = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(value).over(upto))
     totals = ranged.groupBy("_range").agg(F.sum(value).alias("_range_total"))

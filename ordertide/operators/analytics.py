@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 
 from ordertide.operators.summaries import daily_sales
 
-# HyperLogLog++ relative standard deviation: 1% keeps every estimate
-# within 5% of the truth with a wide margin.
-DISTINCT_RSD = 0.01
+# Size (log2) of the distinct-count sketches: small groups are counted exactly,
+# large ones within about 1%.
+DISTINCT_SKETCH_SIZE = 14
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 TREND_ORIGIN = dt.date(2025, 1, 1)
 
 
-def approx_distinct_customers(orders: DataFrame, key: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers(orders: DataFrame, key: str, sketch_size: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
     """Estimated distinct ``customer_id`` per ``key``; rows with a NULL key or customer are left out."""
     return (
         orders.filter(F.col(key).isNotNull() & F.col("customer_id").isNotNull())
         .groupBy(key)
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_size)).cast("bigint").alias("customers"))
     )
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ordertide.functions.running import running_sum
 from ordertide.schema import MONEY, ORDER_COLUMNS
 
-# Delivery cities and payment methods of generated orders.
-CITIES = ["Ahmedabad", "Bengaluru", "Chennai", "Delhi", "Hyderabad", "Kolkata", "Mumbai", "Pune"]
-PAYMENT_METHODS = ["Cash on Delivery", "Credit Card", "Debit Card", "Net Banking", "UPI"]
+# Invented delivery cities, and payment methods of generated orders.
+CITIES = ["Amberfield", "Brookhaven", "Coral Point", "Dunmere", "Eastwold", "Fernley Cross", "Greyhaven", "Holt Bridge"]
+PAYMENT_METHODS = ["Bank transfer", "Card", "Direct debit", "Gift voucher", "Invoice"]
 
 # Invented name parts; a customer name is one of each.
 FIRST_NAMES = [
@@ -36,8 +36,6 @@ MAX_CUSTOMER_ID = 9999
 MAX_QUANTITY = 5
 MAX_DELIVERY_DAYS = 7
 DATE_SPAN_DAYS = 365
-# Largest slot table sent whole to every task; beyond it the slot join shuffles.
-BROADCAST_SLOTS = 1_000_000
 
 
 def uniform(seed: int, field: str, n: int, key: str = "order_id") -> Column:
@@ -95,8 +93,7 @@ def generate_orders(
         F.date_sub(F.lit(as_of), uniform(seed, "order_date", DATE_SPAN_DAYS + 1)).alias("order_date"),
         (uniform(seed, "delivery_days", MAX_DELIVERY_DAYS) + 1).alias("delivery_days"),
     )
-    lookup = F.broadcast(slots) if total <= BROADCAST_SLOTS else slots
-    joined = drawn.join(lookup, "slot")
+    joined = drawn.join(slots, "slot")
     return joined.select(
         "order_id",
         "customer_id",

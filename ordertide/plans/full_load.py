@@ -43,7 +43,7 @@ def full_load(spark: SparkSession, warehouse: Warehouse, order_file: DataFrame,
         loaded = to_append.count()
         counters = {"received": received, "loaded": loaded}
     except Exception as exc:
-        warehouse.log(run_id, label, counters, FAILED, message=str(exc)[:1000])
+        warehouse.log(run_id, label, counters, FAILED, message=str(exc))
         raise
     warehouse.log(run_id, label, counters, PUBLISHING)
     if loaded:

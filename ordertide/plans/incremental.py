@@ -26,7 +26,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -170,23 +170,10 @@ def load_counters(classified: DataFrame, stored_before: int) -> DataFrame:
     return counts.select(F.lit(stored_before).cast("bigint").alias("stored_before"), *_counter_columns())
 
 
-# Up to this many batches, per-batch running offsets use one small window.
-SMALL_BATCH_COUNT = 10_000
-
-
-def counters_by_batch(classified: DataFrame, stored_before: int, batches: int | None = None) -> DataFrame:
-    """Per ``batch_id`` counters of a sequential load; ``stored_before`` grows by each batch's loads.
-
-    ``batches`` is the number of batches when known: up to
-    ``SMALL_BATCH_COUNT`` the offsets come from a single window over the
-    per-batch rows, beyond it from a distributed running sum.
-    """
+def counters_by_batch(classified: DataFrame, stored_before: int) -> DataFrame:
+    """Per ``batch_id`` counters of a sequential load; ``stored_before`` grows by each batch's loads."""
     per = classified.groupBy("batch_id").agg(*_counter_aggregates())
-    if batches is not None and batches <= SMALL_BATCH_COUNT:
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        per = per.withColumn("_loaded_before", F.coalesce(F.sum("loaded").over(earlier), F.lit(0)))
-    else:
-        per = running_sum(per, ["batch_id"], "loaded", "_loaded_before", inclusive=False)
+    per = running_sum(per, ["batch_id"], "loaded", "_loaded_before", inclusive=False)
     return per.select(
         "batch_id",
         (F.lit(stored_before) + F.col("_loaded_before")).cast("bigint").alias("stored_before"),
@@ -239,7 +226,6 @@ def incremental_load(
     rules: list[Rule] | None = None,
     fail_before_publish: bool = False,
     repair: bool = True,
-    max_batches: int | None = None,
 ) -> LoadResult:
     """Load landed lines into the warehouse.
 
@@ -251,8 +237,7 @@ def incremental_load(
     run is logged as ``failed`` and the error is raised.
     ``fail_before_publish`` injects such a failure, for recovery tests.
     ``repair=False`` skips the check for an unfinished earlier publish, for a
-    caller that already made it; ``max_batches`` is a known bound on the
-    number of batches in ``landing``, which saves counting them.
+    caller that already made it.
     """
     warehouse.create_tables()
     if repair:
@@ -267,16 +252,9 @@ def incremental_load(
             flag_lines(conform_landing(landing), stored.select("order_id"), rules), run_id, "flagged"
         )
         classified = warehouse.stage(judge_lines(flagged, sequential=sequential), run_id, "lines")
-        if sequential and max_batches is not None and max_batches <= SMALL_BATCH_COUNT:
-            # At most ``max_batches`` rows: small enough to bring to the driver in one job.
-            per_batch = counters_by_batch(classified, stored_before, max_batches)
-            rows = per_batch.collect()
-            counters = spark.createDataFrame(rows, per_batch.schema)
-            totals = {c: sum(r[c] for r in rows) for c in LOAD_COUNTERS if c != "stored_before"}
-        elif sequential:
+        if sequential:
             # One row per batch: kept as a staged table, only the totals reach the driver.
-            batches = classified.select("batch_id").distinct().count()
-            counters = warehouse.stage(counters_by_batch(classified, stored_before, batches), run_id, "counters")
+            counters = warehouse.stage(counters_by_batch(classified, stored_before), run_id, "counters")
             totals = counters.agg(*[F.sum(c).alias(c) for c in LOAD_COUNTERS if c != "stored_before"]).first()
         else:
             one_row = load_counters(classified, stored_before)
@@ -321,7 +299,7 @@ def incremental_load(
         if fail_before_publish:
             raise RuntimeError("failure injected before publish")
     except Exception as exc:
-        warehouse.log(run_id, batch_key, counters_row, FAILED, message=str(exc)[:1000])
+        warehouse.log(run_id, batch_key, counters_row, FAILED, message=str(exc))
         log.error("load %s failed: %s", label, exc)
         raise
 

@@ -80,22 +80,25 @@ class Warehouse:
     # --- tables -----------------------------------------------------------
 
     def create_tables(self) -> None:
-        """Create any of the tables that does not exist yet, empty, with its schema."""
+        """Create any of the tables that does not exist yet, with its schema.
+
+        A path that exists is never written to, whether or not it holds a
+        success marker: many clusters write none. Missing summaries are built
+        from the stored orders; one left half-written by a crash is rebuilt
+        by the repair of an unfinished publish.
+        """
+        from ordertide.operators.summaries import city_revenue, daily_sales
+
         empty = self.spark.createDataFrame
-        if not files.is_complete(self.spark, self.orders_path):
-            (
-                empty([], STORED_ORDER_SCHEMA)
-                .write.mode("overwrite")
-                .partitionBy(PARTITION_COLUMN)
-                .parquet(self.orders_path)
-            )
-        if not files.is_complete(self.spark, self.daily_sales_path):
-            empty([], DAILY_SALES_SCHEMA).write.mode("overwrite").parquet(self.daily_sales_path)
-        if not files.is_complete(self.spark, self.city_revenue_path):
-            empty([], CITY_REVENUE_SCHEMA).write.mode("overwrite").parquet(self.city_revenue_path)
-        if not files.is_complete(self.spark, self.run_log_path):
-            empty([], RUN_LOG_SCHEMA).write.mode("overwrite").parquet(self.run_log_path)
-        if not files.is_complete(self.spark, self.city_month_revenue_path):
+        if not files.exists(self.spark, self.orders_path):
+            empty([], STORED_ORDER_SCHEMA).write.partitionBy(PARTITION_COLUMN).parquet(self.orders_path)
+        if not files.exists(self.spark, self.daily_sales_path):
+            daily_sales(self.orders()).select(*DAILY_SALES_SCHEMA.fieldNames()).write.parquet(self.daily_sales_path)
+        if not files.exists(self.spark, self.city_revenue_path):
+            city_revenue(self.orders()).select(*CITY_REVENUE_SCHEMA.fieldNames()).write.parquet(self.city_revenue_path)
+        if not files.exists(self.spark, self.run_log_path):
+            empty([], RUN_LOG_SCHEMA).write.parquet(self.run_log_path)
+        if not files.exists(self.spark, self.city_month_revenue_path):
             from ordertide.operators.summaries import city_month_revenue
 
             # Built from whatever orders are already stored (none for a new warehouse).

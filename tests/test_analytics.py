@@ -80,3 +80,9 @@ def test_forecast_recovers_a_trend_with_a_weekly_pattern(spark):
     actual = {r[10]: float(r[7]) for r in held_out}
     errors = [abs(f["forecast_revenue"] - actual[f["forecast_date"]]) / actual[f["forecast_date"]] for f in forecast]
     assert len(forecast) == 28 and max(errors) < 0.05
+
+
+def test_distinct_customers_of_many_small_groups(spark):
+    orders = spark.range(60_000).select(F.concat(F.lit("c"), F.col("id") % 5000).alias("city"), F.col("id").alias("customer_id"))
+    found = analytics.approx_distinct_customers(orders.union(orders), "city")
+    assert found.where("customers <> 12").count() == 0

@@ -50,3 +50,11 @@ def test_text_is_kept_and_missing_only_matters_when_required(spark):
 def test_several_bad_fields_are_listed_in_column_order(spark):
     row = _conform(spark, order_id="", quantity="2.5", order_date="2026")
     assert row["malformed_fields"] == "order_id, quantity, order_date"
+
+
+def test_late_digits_and_line_breaks_are_judged_from_the_text(spark):
+    assert "quantity" in _conform(spark, quantity="2.0000000000000000000001")["malformed_fields"]
+    assert _conform(spark, unit_price="0.00499999999999999999999")["unit_price"] == Decimal("0.00")
+    assert _conform(spark, unit_price="0.00500000000000000000000")["unit_price"] == Decimal("0.01")
+    assert _conform(spark, order_date="2026-07-01\n")["malformed_fields"] == "order_date"
+    assert _conform(spark, quantity=".0")["quantity"] == 0 and _conform(spark, quantity="-3.")["quantity"] == -3

@@ -10,16 +10,11 @@ from ordertide.schema import CATALOG_SCHEMA
 
 # A small made-up catalog.
 CATALOG = [
-    ("Phone", "Electronics", Decimal("25000.00"), 30),
-    ("Headphones", "Electronics", Decimal("3000.00"), 20),
-    ("Shoes", "Fashion", Decimal("2500.00"), 15),
-    ("Laptop", "Electronics", Decimal("65000.00"), 10),
-    ("T-Shirt", "Fashion", Decimal("800.00"), 10),
-    ("Watch", "Accessories", Decimal("5000.00"), 5),
-    ("Book", "Books", Decimal("500.00"), 3),
-    ("Chair", "Furniture", Decimal("4000.00"), 3),
-    ("Bottle", "Home", Decimal("600.00"), 2),
-    ("Desk", "Furniture", Decimal("7000.00"), 2),
+    ("Garden lantern", "Outdoors", Decimal("39.50"), 40),
+    ("Wool blanket", "Home", Decimal("74.00"), 25),
+    ("Tea kettle", "Kitchen", Decimal("28.90"), 20),
+    ("Puzzle box", "Games", Decimal("17.25"), 10),
+    ("Field notebook", "Stationery", Decimal("6.40"), 5),
 ]
 AS_OF = dt.date(2026, 6, 30)
 

@@ -104,3 +104,18 @@ def test_refresh_touches_only_loaded_keys(spark, scratch):
     incremental_load(spark, warehouse, landing_df(spark, [text_row(1, 1, order_id="1")]), label="one")
     city = {r["city"]: r["revenue"] for r in warehouse.city_revenue().collect()}
     assert city == {"Mumbai": Decimal("50000.00"), "Untouched": Decimal("5.00")}
+
+
+def test_loads_keep_every_order_where_writers_leave_no_success_marker(spark, scratch):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        warehouse = Warehouse(spark, f"{scratch}/unmarked")
+        for first in (1, 4):
+            rows = [text_row(first, n, order_id=str(first + n)) for n in range(3)]
+            incremental_load(spark, warehouse, landing_df(spark, rows), label=f"load-{first}")
+        assert sorted(r.order_id for r in warehouse.orders().collect()) == [1, 2, 3, 4, 5, 6]
+        assert warehouse.daily_sales().first().total_orders == 6
+        assert warehouse.run_log().select("run_id").distinct().count() == 2
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")

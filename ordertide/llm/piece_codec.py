@@ -19,7 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 SPACE = "▁"
 _LONG_WORD = 256
 _NONE = np.iinfo(np.int32).max
@@ -46,6 +46,12 @@ class PieceCodec:
                 self._symbols.setdefault(char, size + len(self._symbols))
         self._pieces = size
         self._chars = {i: c for c, i in self._symbols.items() if i >= size}
+        # Symbol of every code point; those no piece contains get a negative one.
+        self._symbol_of = -1 - np.arange(0x110000, dtype=np.int64)
+        for text, i in self._symbols.items():
+            if len(text) == 1:
+                self._symbol_of[ord(text)] = i
+        self._symbol_of[ord(" ")] = self._symbols[SPACE]
         ranked = sorted(pieces, key=lambda i: (-model.get_score(i), i))
         rank_of = {i: r for r, i in enumerate(ranked)}
         pairs = {}
@@ -74,10 +80,6 @@ class PieceCodec:
         at = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._pair_keys) - 1)
         return np.where(self._pair_keys[at] == keys, self._pair_ranks[at], _NONE)
 
-    def _symbol(self, char: str) -> int:
-        known = self._symbols.get(char)
-        return known if known is not None else -1 - ord(char)
-
     def _merge_long(self, symbols: list[int]) -> list[int]:
         """The same merges for one long word, with a heap of pairs."""
         count = len(symbols)
@@ -108,26 +110,25 @@ class PieceCodec:
                 offer(before[i])
         return [s for s, dead in zip(symbols, gone) if not dead]
 
-    def _merge_rounds(self, words: list[list[int]]) -> list[np.ndarray]:
-        """Final symbols of each word."""
-        done: list = [None] * len(words)
-        sizes = np.array([len(w) for w in words], np.int64)
-        symbols = np.array([s for w in words for s in w], np.int64)
-        owner = np.repeat(np.arange(len(words)), sizes)
-        last = np.r_[owner[1:] != owner[:-1], True]
+    def _merge_rounds(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Final symbols of all words in a row, and how many each word has."""
+        words = len(sizes)
+        owner = np.repeat(np.arange(words), sizes)
+        last = np.r_[owner[1:] != owner[:-1], True][:len(owner)]
         ranks = np.full(len(symbols), _NONE, np.int32)
         inner = np.flatnonzero(~last)
         ranks[inner] = self._ranks(symbols[inner], symbols[inner + 1])
+        done, owners = [symbols[:0]], [owner[:0]]
         while len(symbols):
             starts = np.flatnonzero(np.r_[True, last[:-1]])
             best = np.minimum.reduceat(ranks, starts)
             sizes = np.diff(np.r_[starts, len(symbols)])
             finished = best == _NONE
             if finished.any():
-                for s, n, w in zip(starts[finished].tolist(), sizes[finished].tolist(), owner[starts[finished]].tolist()):
-                    done[w] = symbols[s:s + n]
-                keep = np.repeat(~finished, sizes)
-                symbols, owner, last, ranks = symbols[keep], owner[keep], last[keep], ranks[keep]
+                out = np.repeat(finished, sizes)
+                done.append(symbols[out])
+                owners.append(owner[out])
+                symbols, owner, last, ranks = symbols[~out], owner[~out], last[~out], ranks[~out]
                 best, sizes = best[~finished], sizes[~finished]
                 if not len(symbols):
                     break
@@ -143,11 +144,12 @@ class PieceCodec:
             for i in (left[~last[left]], at[~last[at]]):
                 ranks[i] = self._ranks(symbols[i], symbols[i + 1])
             ranks[at[last[at]]] = _NONE
-        return done
+        all_owners = np.concatenate(owners)
+        order = np.argsort(all_owners, kind="stable")
+        return np.concatenate(done)[order], np.bincount(all_owners, minlength=words)
 
-    def _ids(self, symbols: np.ndarray) -> bytes:
-        if (symbols >= 0).all() and (symbols < self._pieces).all():
-            return symbols.astype("<u4").tobytes()
+    def _spell(self, symbols: np.ndarray) -> bytes:
+        """Ids of one word; characters outside the vocabulary become their bytes."""
         out = []
         for s in symbols.tolist():
             if 0 <= s < self._pieces:
@@ -157,15 +159,22 @@ class PieceCodec:
                 out.append(self._byte_ids[list(char.encode())])
         return np.concatenate(out).tobytes()
 
-    def learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Encode new words, each including its leading space marks."""
-        spelled = [[self._symbol(c) for c in w.replace(" ", SPACE)] for w in words]
-        short = [i for i, w in enumerate(spelled) if len(w) <= _LONG_WORD]
-        for i, symbols in zip(short, self._merge_rounds([spelled[i] for i in short])):
-            self._known[words[i]] = self._ids(symbols)
-        for i, word in enumerate(spelled):
-            if len(word) > _LONG_WORD:
-                self._known[words[i]] = self._ids(np.array(self._merge_long(word), np.int64))
+        long = [w for w in words if len(w) > _LONG_WORD]
+        if long:
+            words = [w for w in words if len(w) <= _LONG_WORD]
+            for word in long:
+                symbols = self._symbol_of[np.frombuffer(word.encode("utf-32-le"), "<u4")].tolist()
+                self._known[word] = self._spell(np.array(self._merge_long(symbols), np.int64))
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        symbols, sizes = self._merge_rounds(self._symbol_of[characters], np.array([len(w) for w in words], np.int64))
+        ids = symbols.astype("<u4").tobytes()
+        ends = np.cumsum(sizes)
+        self._known.update(zip(words, [ids[4 * a:4 * b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]))
+        unknown = np.flatnonzero((symbols < 0) | (symbols >= self._pieces))
+        for i in np.unique(np.searchsorted(ends, unknown, side="right")).tolist():
+            self._known[words[i]] = self._spell(symbols[ends[i] - sizes[i]:ends[i]])
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids with begin and end ids, as little-endian unsigned 32-bit integers."""
@@ -177,7 +186,7 @@ class PieceCodec:
             known.clear()
             new = {w for words in split for w in words}
         if new:
-            self.learn(list(new))
+            self._learn(list(new))
         return [self.begin + b"".join(map(known.__getitem__, words)) + self.end for words in split]
 
     def decode(self, ids: bytes) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.ranges import with_totals_before
+from ordertide.llm.staging import staged
 from ordertide.llm.word_tokens import word_tokens
 
 TOKEN_FILE_SCHEMA = "doc_id long, ids array<int>"
@@ -77,6 +78,6 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
 
     measured = read_token_files(spark, path).mapInArrow(measure, "doc_id long, n_tokens long, ids_crc32 long")
     # The order names every column, so rows that share an id still get distinct places.
-    return with_totals_before(measured, ["doc_id", "n_tokens", "ids_crc32"], {"start": "n_tokens"}).select(
+    return with_totals_before(staged(measured, "token-counts"), ["doc_id", "n_tokens", "ids_crc32"], {"start": "n_tokens"}).select(
         "doc_id", "start", "n_tokens", "ids_crc32", F.col("start_all").alias("corpus_tokens")
     )

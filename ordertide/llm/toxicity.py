@@ -113,6 +113,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> list
     parts = [(rows + first, words) for first, _, rows, words in _distinct_words(column)]
     rows = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int64)
     words = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.uint64)
+    # No model uses words of fewer than three texts, which are most of them.
+    _, numbers, seen = np.unique(words, return_inverse=True, return_counts=True)
+    often = seen[numbers] >= 3
+    rows, words = rows[often], words[often]
     fold = np.arange(texts.num_rows) % FOLDS
     earlier, models = np.zeros((texts.num_rows, 0)), []
     for category in categories:

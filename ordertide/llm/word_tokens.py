@@ -8,15 +8,19 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 REMEMBERED_WORDS = 1_000_000
 # Control characters that str.split() takes for white space but the vocabulary
 # does not, and the first characters of special tokens.
-_UNSAFE = re.compile(r"[\x1c-\x1f]|<\|")
-_LAST_MARK = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
+_UNSAFE = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
+# A full stop or comma beside other punctuation, with which it forms one word.
+_MARK_IN_RUN = re.compile(r"[.,](?:[^a-z0-9\sß-öø-ÿ]|(?<=[^a-z0-9\sß-öø-ÿ][.,]))")
+_is_plain = re.compile("[a-zß-öø-ÿ]+").fullmatch
 
 
 class WordTokens:
@@ -25,35 +29,50 @@ class WordTokens:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {i: spell(chr(i))[0][0] for i in range(0xDF, 0x100)}
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        from array import array
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
 
-        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; folded Latin-1 letters alone need only the merges."""
+        plain, other = [], []
+        for word in words:
+            (plain if _is_plain(word) else other).append(word)
+        merge = self._tokenizer.model.tokenize
+        for word in plain:
+            spelled = word if word.isascii() else word.translate(self._spelling)
+            self._known[word] = array("I", [t.id for t in merge(spelled)]).tobytes()
+        self._known.update(zip(other, self._encode(other)))
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _UNSAFE.search(text):
+        if any(mark in text for mark in _UNSAFE):
             return self._encode([text])[0]
         try:
-            # Latin-1 letters fold one by one, and a full stop or comma after a
-            # letter or digit is always a word of its own.
             text.encode("latin-1")
-            text = _LAST_MARK.sub(r" \1", text.lower())
         except UnicodeEncodeError:
             pass
+        else:
+            # Latin-1 letters fold one by one, and a full stop or comma after a
+            # letter or digit is a word of its own.
+            text = text.lower()
+            if not _MARK_IN_RUN.search(text):
+                text = text.replace(",", " , ").replace(".", " . ")
         words = text.split()
         known = self._known
         try:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
-            new = list({w for w in words if w not in known})
+            new = {w for w in words if w not in known}
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
-                new = list(set(words))
-            known.update(zip(new, self._encode(new)))
+                new = set(words)
+            self._learn(list(new))
             return b"".join(map(known.__getitem__, words))
 
 

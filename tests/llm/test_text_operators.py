@@ -101,7 +101,8 @@ def test_words_are_encoded_as_in_their_text(vocabulary):
     from ordertide.llm.word_tokens import WordTokens
 
     file = vocabulary("word_bpe_49k.json")
-    texts = ["It's, DON'T. x_. '. ’s ΑΣ ΣΑΣ. İ", "<|endoftext|> <|ENDOFTEXT|> a", "a\x1cb a\x85b\xa0c", "É. ß, ²³. ½, 12,5. ... a... b,,"]
+    texts = ["It's, DON'T. x_. '. ’s ΑΣ ΣΑΣ. İ", "<|endoftext|> <|ENDOFTEXT|> a", "a\x1cb a\x85b\xa0c", "É. ß, ²³. ½, 12,5. ... a... b,,",
+             "a,'s b.'t", "a.% b", "%. b", "x_, y", "été, über. a.b", "µ. ª, º."]
     encoder = WordTokens(file)
     got = [np.frombuffer(encoder.encode(t), "<u4").tolist() + [0] for t in texts]
     assert got == plain_ids(file, texts, 0)

@@ -74,6 +74,15 @@ def rebuild_summaries(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return daily_sales(orders), city_revenue(orders)
 
 
+def all_summaries(orders: DataFrame) -> dict[str, DataFrame]:
+    """Every summary table, by name, recomputed from all stored orders."""
+    return {
+        "daily_sales": daily_sales(orders),
+        "city_revenue": city_revenue(orders),
+        "city_month_revenue": city_month_revenue(orders),
+    }
+
+
 def summaries_long(daily: DataFrame, city: DataFrame) -> DataFrame:
     """Both summaries in one ``(summary, item, total_orders, total_revenue, average_order_value)`` table."""
     d = daily.select(

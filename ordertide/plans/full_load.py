@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.keyed import known_keys, malformed_lines, stored_orders
-from ordertide.operators.summaries import city_month_revenue, rebuild_summaries
+from ordertide.operators.summaries import all_summaries
 from ordertide.schema import ORDER_COLUMNS
-from ordertide.sources.csv_io import write_csv_if_any
+from ordertide.sources.files import HalfMovedError
 from ordertide.sources.warehouse import Warehouse, new_run_id
 
-from ordertide.plans.incremental import LOADED, NOTHING_TO_LOAD, PUBLISHING, FAILED
+from ordertide.plans.incremental import FAILED, LOADED, NOTHING_TO_LOAD, PUBLISHING, finish_interrupted_publishes
 
 
 def full_load(spark: SparkSession, warehouse: Warehouse, order_file: DataFrame, label: str = "full_load") -> str:
@@ -29,56 +29,36 @@ def full_load(spark: SparkSession, warehouse: Warehouse, order_file: DataFrame,
     number of orders appended.
     """
     warehouse.create_tables()
+    finish_interrupted_publishes(warehouse)
     run_id = new_run_id()
     counters = None
     try:
         bad = malformed_lines(order_file).select("line_no", *ORDER_COLUMNS, "malformed_fields")
-        write_csv_if_any(bad, warehouse.quarantine_folder(label), f"{warehouse.staging_path(run_id)}/malformed")
+        warehouse.quarantine(warehouse.stage(bad, run_id, "malformed"), label, run_id)
         candidates = stored_orders(order_file)
         stored_keys = warehouse.orders().select("order_id")
-        to_append = warehouse.stage(
-            candidates.join(known_keys(stored_keys, candidates), "order_id", "left_anti"), run_id, "inserted"
-        )
-        received = order_file.count()
-        loaded = to_append.count()
-        counters = {"received": received, "loaded": loaded}
+        unknown = candidates.join(known_keys(stored_keys, candidates), "order_id", "left_anti")
+        inserted = warehouse.stage_orders(unknown, run_id)
+        counters = {"received": order_file.count(), "loaded": inserted.count()}
+        for name, rows in all_summaries(warehouse.orders().unionByName(inserted)).items():
+            warehouse.stage_summary(name, rows, run_id)
+        warehouse.log(run_id, label, counters, PUBLISHING)
+        with warehouse.published(run_id):
+            warehouse.log(run_id, label, counters, LOADED if counters["loaded"] else NOTHING_TO_LOAD)
+    except HalfMovedError:
+        raise
     except Exception as exc:
         warehouse.log(run_id, label, counters, FAILED, message=str(exc))
+        warehouse.drop_staging(run_id)
         raise
-    warehouse.log(run_id, label, counters, PUBLISHING)
-    if loaded:
-        warehouse.append_orders(to_append)
-    _rebuild_all(warehouse, run_id)
-    warehouse.log(run_id, label, counters, LOADED if loaded else NOTHING_TO_LOAD)
+    warehouse.drop_staging(run_id)
     return run_id
 
 
-def rebuild_stored_summaries(spark: SparkSession, warehouse: Warehouse) -> str:
-    """Replace both summaries with a rebuild from all stored orders."""
-    warehouse.create_tables()
-    run_id = new_run_id()
-    _rebuild_all(warehouse, run_id)
-    return run_id
-
-
-def _rebuild_all(warehouse: Warehouse, run_id: str) -> None:
-    """Rebuild both summaries and the per-month city revenue from all stored orders."""
-    orders = warehouse.orders()
-    daily, city = rebuild_summaries(orders)
-    staged_daily = warehouse.stage(daily, run_id, "daily_sales")
-    staged_city = warehouse.stage(city, run_id, "city_revenue")
-    staged_months = warehouse.stage(city_month_revenue(orders), run_id, "city_month_revenue")
-    warehouse.replace_daily_sales(staged_daily)
-    warehouse.replace_city_revenue(staged_city)
-    warehouse.replace_city_month_revenue(staged_months)
-
-
-def seed_summaries(warehouse: Warehouse, daily: DataFrame, city: DataFrame) -> None:
-    """Replace both summaries with given rows, e.g. summaries kept by an earlier system."""
-    run_id = new_run_id()
+def rebuild_stored_summaries(warehouse: Warehouse) -> None:
+    """Replace the summaries with a rebuild from all stored orders."""
     warehouse.create_tables()
-    warehouse.replace_daily_sales(warehouse.stage(daily, run_id, "daily_sales"))
-    warehouse.replace_city_revenue(warehouse.stage(city, run_id, "city_revenue"))
+    warehouse.replace_summaries(**all_summaries(warehouse.orders()))
 
 
 def stored_month_partitions(warehouse: Warehouse) -> DataFrame:

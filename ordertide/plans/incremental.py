@@ -16,8 +16,8 @@ stored by the first batch holding a valid copy of it, this gives exactly the
 per-batch results of a loop over batches, in one set-based plan whose work
 does not grow with the number of batches.
 
-The job stages the classified lines, writes rejects, stages the refreshed
-summaries and only then publishes; see ``ordertide.sources.warehouse``.
+The job stages the classified lines, writes rejects, stages the orders to
+append and the refreshed summaries, and only then publishes; see ``ordertide.sources.warehouse``.
 """
 
 from __future__ import annotations
@@ -36,13 +36,13 @@ from ordertide.functions.running import running_sum
 from ordertide.operators.keyed import first_per_key, flag_existing
 from ordertide.operators.quality import rejection_reason
 from ordertide.operators.summaries import (
-    city_month_revenue,
-    rebuild_summaries,
+    all_summaries,
     refresh_city_month_revenue,
     refresh_city_revenue_from_months,
     refresh_daily_sales,
 )
 from ordertide.schema import LOAD_COUNTERS, ORDER_COLUMNS, TEXT_ORDER_SCHEMA
+from ordertide.sources.files import HalfMovedError
 from ordertide.sources.warehouse import Warehouse, new_run_id
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,6 @@ LOADED = "loaded"
 NOTHING_TO_LOAD = "nothing_to_load"
 FAILED = "failed"
 PUBLISHING = "publishing"
-REPAIRED = "repaired"
 
 ARRIVAL = ["batch_id", "line_no"]
 
@@ -183,30 +182,33 @@ def counters_by_batch(classified: DataFrame, stored_before: int) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """What an incremental load did: its run id, counters and the folders it quarantined."""
+    """What an incremental load did: its run id, the folder of its rejects, and the orders stored since."""
 
     run_id: str
-    counters: DataFrame
-    quarantined: list[str]
+    quarantined: str | None
     status: str
+    stored_after: int
 
 
-def repair_unfinished_publish(warehouse: Warehouse) -> bool:
-    """Rebuild both summaries if an earlier publish never finished. Returns True if it did."""
+def finish_interrupted_publishes(warehouse: Warehouse) -> bool:
+    """Finish publishes that a crash cut short. Returns True if there were any.
+
+    The order files still staged are published, the summaries are rebuilt
+    from all orders, and each run logs the counters it had before the crash.
+    """
     unfinished = warehouse.unfinished_publishes()
-    if not unfinished:
+    run_ids = [r["run_id"] for r in unfinished.select("run_id").distinct().collect()]
+    if not run_ids:
         return False
-    run_id = new_run_id()
-    orders = warehouse.orders()
-    daily, city = rebuild_summaries(orders)
-    staged_daily = warehouse.stage(daily, run_id, "daily_sales")
-    staged_city = warehouse.stage(city, run_id, "city_revenue")
-    staged_months = warehouse.stage(city_month_revenue(orders), run_id, "city_month_revenue")
-    warehouse.replace_daily_sales(staged_daily)
-    warehouse.replace_city_revenue(staged_city)
-    warehouse.replace_city_month_revenue(staged_months)
-    for rid in unfinished:
-        warehouse.log(rid, "repair", None, REPAIRED, message=f"summaries rebuilt by run {run_id}")
+    for run_id in run_ids:
+        warehouse.finish_orders(run_id)
+    warehouse.replace_summaries(**all_summaries(warehouse.orders()))
+    ended = {
+        "status": _status(F.coalesce("loaded", F.lit(0))),
+        "logged_at": F.current_timestamp(),
+        "message": F.lit("finished after an interruption"),
+    }
+    warehouse.append_log_rows(unfinished.withColumns(ended))
     return True
 
 
@@ -225,32 +227,32 @@ def incremental_load(
     on_malformed: str = "quarantine",
     rules: list[Rule] | None = None,
     fail_before_publish: bool = False,
-    repair: bool = True,
+    file_keys: dict[int, str] | None = None,
+    stored_before: int | None = None,
 ) -> LoadResult:
     """Load landed lines into the warehouse.
 
     ``landing`` has ``batch_id``, ``line_no`` and the twelve text fields
-    (``landed_at`` optional). Rejected lines are quarantined under ``label``,
-    one folder per batch with rejects, before anything is published. With
-    ``on_malformed="fail"`` a malformed new line fails the whole load instead.
-    On any failure before the publish the three tables are unchanged, the
-    run is logged as ``failed`` and the error is raised.
-    ``fail_before_publish`` injects such a failure, for recovery tests.
-    ``repair=False`` skips the check for an unfinished earlier publish, for a
-    caller that already made it.
+    (``landed_at`` optional). Rejected lines are quarantined under ``label``
+    before anything is published. With ``on_malformed="fail"`` a malformed
+    new line fails the whole load instead. On any failure the three tables
+    are left as they were, the run is logged as ``failed`` and the error is
+    raised. ``fail_before_publish`` injects such a failure, for recovery tests.
+
+    ``file_keys`` names the landed file of each batch in the run log; without
+    ``sequential`` it holds one batch. A caller that makes one load after
+    another can pass on ``stored_before`` from the last result, and has
+    finished interrupted publishes itself.
     """
-    warehouse.create_tables()
-    if repair:
-        repair_unfinished_publish(warehouse)
+    if stored_before is None:
+        warehouse.create_tables()
+        finish_interrupted_publishes(warehouse)
+        stored_before = warehouse.orders().count()
     run_id = new_run_id()
-    batch_key = label
     counters_row: dict | None = None
     try:
-        stored = warehouse.orders()
-        stored_before = stored.count()
-        flagged = warehouse.stage(
-            flag_lines(conform_landing(landing), stored.select("order_id"), rules), run_id, "flagged"
-        )
+        stored_keys = warehouse.orders().select("order_id")
+        flagged = warehouse.stage(flag_lines(conform_landing(landing), stored_keys, rules), run_id, "flagged")
         classified = warehouse.stage(judge_lines(flagged, sequential=sequential), run_id, "lines")
         if sequential:
             # One row per batch: kept as a staged table, only the totals reach the driver.
@@ -259,76 +261,74 @@ def incremental_load(
         else:
             one_row = load_counters(classified, stored_before)
             totals = one_row.first()
-            counters = spark.createDataFrame([totals], one_row.schema)
-        counters_row = {
-            k: (stored_before if k == "stored_before" else int(totals[k] or 0)) for k in LOAD_COUNTERS
-        }
+            batch_id = next(iter(file_keys)) if file_keys else None
+            counters = spark.createDataFrame([totals], one_row.schema).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        counters_row = {c: int(totals[c] or 0) for c in LOAD_COUNTERS if c != "stored_before"}
+        counters_row["stored_before"] = stored_before
+        log_rows = _log_rows(run_id, label, counters, sequential, file_keys)
         if on_malformed == "fail":
             bad = classified.filter((F.col("outcome") == REJECTED) & (F.col("malformed_fields") != ""))
             if not bad.isEmpty():
                 raise MalformedBatchError(f"malformed new lines in load {label}")
-        quarantined = []
+        quarantined = None
         if counters_row["rejected"]:
-            quarantined = warehouse.quarantine(rejected_lines(classified), label, run_id)
-        if counters_row["loaded"] == 0:
-            _log_counters(warehouse, run_id, batch_key, counters, sequential, NOTHING_TO_LOAD)
-            return LoadResult(run_id, counters, quarantined, NOTHING_TO_LOAD)
-
-        inserted = warehouse.stage(inserted_orders(classified).select(*ORDER_COLUMNS), run_id, "inserted")
-        touched = valid_new_lines(classified)
-        touched_dates = touched.select("order_date")
-        touched_cities = touched.select("city")
-        months = _months(touched_dates)
-        # Every inserted order lies in a touched month, so the stored orders of
-        # those months plus the inserted ones hold every order that changes.
-        after_in_months = warehouse.orders(months).unionByName(inserted)
-        staged_daily = warehouse.stage(
-            refresh_daily_sales(warehouse.daily_sales(), after_in_months, touched_dates), run_id, "daily_sales"
-        )
-        pairs = inserted.select("city", F.trunc("order_date", "month").alias("order_month"))
-        staged_months = warehouse.stage(
-            refresh_city_month_revenue(warehouse.city_month_revenue(), after_in_months, pairs),
-            run_id,
-            "city_month_revenue",
-        )
-        staged_city = warehouse.stage(
-            refresh_city_revenue_from_months(warehouse.city_revenue(), staged_months, touched_cities),
-            run_id,
-            "city_revenue",
-        )
-        if fail_before_publish:
-            raise RuntimeError("failure injected before publish")
+            quarantined = warehouse.quarantine(rejected_lines(classified), label, run_id, by="batch_id")
+        if counters_row["loaded"]:
+            _stage_publish(warehouse, run_id, classified)
+            if fail_before_publish:
+                raise RuntimeError("failure injected before publish")
+            warehouse.append_log_rows(log_rows.withColumn("status", F.lit(PUBLISHING)))
+        with warehouse.published(run_id):
+            warehouse.append_log_rows(log_rows)
+    except HalfMovedError:
+        log.error("load %s stopped while publishing; the next load finishes it", label)
+        raise
     except Exception as exc:
-        warehouse.log(run_id, batch_key, counters_row, FAILED, message=str(exc))
+        warehouse.log(run_id, label, counters_row, FAILED, message=str(exc))
+        warehouse.drop_staging(run_id)
         log.error("load %s failed: %s", label, exc)
         raise
-
-    warehouse.log(run_id, batch_key, counters_row, PUBLISHING)
-    warehouse.append_orders(inserted)
-    warehouse.replace_daily_sales(staged_daily)
-    warehouse.replace_city_month_revenue(staged_months)
-    warehouse.replace_city_revenue(staged_city)
-    _log_counters(warehouse, run_id, batch_key, counters, sequential, LOADED)
-    return LoadResult(run_id, counters, quarantined, LOADED)
-
-
-def _log_counters(
-    warehouse: Warehouse, run_id: str, batch_key: str, counters: DataFrame, sequential: bool, status: str
-) -> None:
-    """Append the final run-log rows: one per batch for a sequential load, else one."""
-    batch_id = F.col("batch_id") if sequential else F.lit(None).cast("bigint")
-    key = F.concat(F.lit(f"{batch_key}/batch_id="), F.col("batch_id").cast("string")) if sequential else F.lit(batch_key)
-    row_status = F.col("status") if sequential else F.lit(status)
-    rows = counters.select(
+    warehouse.drop_staging(run_id)
+    status = LOADED if counters_row["loaded"] else NOTHING_TO_LOAD
+    return LoadResult(run_id, quarantined, status, stored_before + counters_row["loaded"])
+
+
+def _stage_publish(warehouse: Warehouse, run_id: str, classified: DataFrame) -> None:
+    """Stage the orders a load inserts and the summaries refreshed for what it touched."""
+    inserted = warehouse.stage_orders(inserted_orders(classified), run_id)
+    touched = valid_new_lines(classified)
+    # Every inserted order lies in a touched month, so the stored orders of
+    # those months plus the inserted ones hold every order that changes.
+    after_in_months = warehouse.orders(_months(touched.select("order_date"))).unionByName(inserted)
+    daily = refresh_daily_sales(warehouse.daily_sales(), after_in_months, touched.select("order_date"))
+    warehouse.stage_summary("daily_sales", daily, run_id)
+    pairs = inserted.select("city", F.trunc("order_date", "month").alias("order_month"))
+    months = refresh_city_month_revenue(warehouse.city_month_revenue(), after_in_months, pairs)
+    staged_months = warehouse.stage_summary("city_month_revenue", months, run_id)
+    city = refresh_city_revenue_from_months(warehouse.city_revenue(), staged_months, touched.select("city"))
+    warehouse.stage_summary("city_revenue", city, run_id)
+
+
+def _log_rows(
+    run_id: str, label: str, counters: DataFrame, sequential: bool, file_keys: dict[int, str] | None
+) -> DataFrame:
+    """The final run-log rows: one per batch for a sequential load, else one."""
+    if file_keys:
+        entries = [F.lit(v).cast(t) for batch_id, key in file_keys.items() for v, t in ((batch_id, "bigint"), (key, "string"))]
+        batch_key = F.create_map(*entries)[F.col("batch_id")]
+    elif sequential:
+        batch_key = F.concat(F.lit(f"{label}/batch_id="), F.col("batch_id").cast("string"))
+    else:
+        batch_key = F.lit(label)
+    return counters.select(
         F.lit(run_id).alias("run_id"),
-        key.alias("batch_key"),
-        batch_id.alias("batch_id"),
+        batch_key.alias("batch_key"),
+        "batch_id",
         *LOAD_COUNTERS,
-        row_status.alias("status"),
+        "status",
         F.current_timestamp().alias("logged_at"),
         F.lit(None).cast("string").alias("message"),
     )
-    warehouse.append_log_rows(rows)
 
 
 def run_log_counters(warehouse: Warehouse, run_id: str, by_batch: bool = False) -> DataFrame:

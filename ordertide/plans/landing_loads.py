@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.running import running_sum
 from ordertide.operators import keyed, quality, summaries
 from ordertide.plans.full_load import full_load as run_full_load
-from ordertide.plans.full_load import rebuild_stored_summaries, seed_summaries, stored_month_partitions
+from ordertide.plans.full_load import rebuild_stored_summaries, stored_month_partitions
 from ordertide.plans.incremental import (
     QUARANTINE_TEXT_SCHEMA,
     classify_lines,
@@ -117,7 +117,9 @@ def fresh_full_load(spark: SparkSession, folder: str, name: str, prior_summaries
     warehouse = Warehouse(spark, new_run_folder(spark, name))
     run = run_full_load(spark, warehouse, order_file(spark, folder))
     if prior_summaries:
-        seed_summaries(warehouse, daily_sales_prior(spark, folder), city_revenue_prior(spark, folder))
+        warehouse.replace_summaries(
+            daily_sales=daily_sales_prior(spark, folder), city_revenue=city_revenue_prior(spark, folder)
+        )
     return LoadedWarehouse(warehouse, run)
 
 
@@ -130,7 +132,7 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Replace stale summaries with a rebuild from stored orders; both tables as one long table."""
     loaded = fresh_full_load(spark, folder, "rebuild_summaries", prior_summaries=True)
-    rebuild_stored_summaries(spark, loaded.warehouse)
+    rebuild_stored_summaries(loaded.warehouse)
     return summaries.summaries_long(loaded.warehouse.daily_sales(), loaded.warehouse.city_revenue())
 
 
@@ -145,7 +147,7 @@ def stored_orders_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     loaded = fresh_full_load(spark, folder, "stored_orders_csv_export")
     target = f"{loaded.warehouse.root}/exports/orders_csv"
     write_csv(loaded.warehouse.orders(), target, mode="overwrite")
-    return read_csv(spark, target, ORDER_SCHEMA)
+    return read_csv(spark, target, ORDER_SCHEMA, exact_text=True)
 
 
 def _incremental(spark: SparkSession, folder: str, name: str, sequential: bool = False, prior_summaries: bool = False):

@@ -37,7 +37,7 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Generate orders, write them as a headered CSV folder and read them back."""
     target = f"{new_run_folder(spark, 'generate_orders')}/orders_csv"
     write_csv(generated(spark, folder), target, mode="overwrite")
-    return read_csv(spark, target, ORDER_SCHEMA)
+    return read_csv(spark, target, ORDER_SCHEMA, exact_text=True)
 
 
 def generated_product_share(spark: SparkSession, folder: str) -> DataFrame:

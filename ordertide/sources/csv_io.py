@@ -23,31 +23,38 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "multiLine": "true",
 }
 
-
-# Rejected lines keep their text exactly: an empty string is written as a
-# quoted empty field (``""``) and NULL as an empty field.
-EXACT_TEXT_CSV_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+# Files written keep text exactly: an empty string is a quoted empty field
+# (``""``), NULL an empty field. A file with quoted line breaks is read by one
+# task, so its length is limited.
+WRITE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"} | {
+    "dateFormat": "yyyy-MM-dd",
+    "maxRecordsPerFile": "1000000",
+}
 # Reading that text back: an unquoted empty field becomes the marker below,
 # which is then read as NULL, while a quoted empty field stays "".
-EXACT_TEXT_READ_OPTIONS = dict(EXACT_TEXT_CSV_OPTIONS, nullValue="\u0000", emptyValue="")
+EXACT_TEXT_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000"}
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    multi_line: bool = False,
+    multi_line: bool = True,
+    exact_text: bool = False,
 ) -> DataFrame:
     """Read headered CSV with ``schema``, failing on a file whose header differs from it.
 
     ``enforceSchema=false`` makes the reader compare each file's header with
     the schema's field names instead of binding columns by position.
-    ``multi_line`` allows quoted line breaks but stops a file from being split.
+    ``multi_line=False`` lets Spark split large files, for senders whose
+    fields never hold a line break. With ``exact_text`` a quoted empty field
+    is an empty text rather than NULL, as ``write_csv`` writes it.
     """
     return (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**(EXACT_TEXT_READ_OPTIONS if exact_text else CSV_OPTIONS))
         .option("enforceSchema", "false")
         .option("multiLine", str(multi_line).lower())
         .option("mode", "FAILFAST")
@@ -100,7 +107,7 @@ def landed_file_schema(numbered: bool) -> StructType:
 def read_landed_files(
     spark: SparkSession,
     path: str,
-    multi_line: bool = False,
+    multi_line: bool = True,
     numbered: bool = False,
 ) -> DataFrame:
     """Read landed order files laid out as ``<path>/batch_id=<n>/*.csv``.
@@ -133,14 +140,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     Dates are ``yyyy-MM-dd``; decimals keep their scale, so money has two
     places. ``mode="overwrite"`` replaces an earlier export at ``path``.
     """
-    (
-        df.write.mode(mode)
-        .options(**CSV_OPTIONS)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("quoteAll", "false")
-        .option("escapeQuotes", "true")
-        .csv(path)
-    )
+    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def write_csv_if_any(df: DataFrame, target: str, staging: str) -> int:
@@ -156,7 +156,7 @@ def write_csv_if_any(df: DataFrame, target: str, staging: str) -> int:
     if files.is_complete(spark, target):
         return 0
     write_csv(df, staging)
-    rows = spark.read.options(**CSV_OPTIONS).schema(df.schema).option("multiLine", "true").csv(staging).count()
+    rows = spark.read.options(**CSV_OPTIONS).schema(df.schema).csv(staging).count()
     if rows:
         files.move_into_place(spark, staging, target)
     return rows

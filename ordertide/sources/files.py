@@ -6,6 +6,9 @@ move a finished folder into place); data always moves through Spark.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -27,25 +30,62 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path``; empty when ``path`` does not exist."""
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files anywhere below ``path``, relative to it; empty when ``path`` does not exist."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    root = fs.getFileStatus(hpath).getPath().toUri().getPath()
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file.toUri().getPath()[len(root):].lstrip("/"))
+    return sorted(found)
 
 
-def move_into_place(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename ``source`` to ``target`` unless ``target`` exists. Returns True if moved."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist yet."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
     if fs.exists(dst):
-        return False
+        raise FileExistsError(target)
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file at ``path``."""
+def move_into_place(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename ``source`` to ``target`` unless ``target`` exists. Returns True if moved."""
+    if exists(spark, target):
+        return False
+    move(spark, source, target)
+    return True
+
+
+class HalfMovedError(RuntimeError):
+    """Some moves were made, another failed, and the ones made could not be reversed."""
+
+
+@contextmanager
+def moved_together(spark: SparkSession, moves: list[tuple[str, str]]) -> Iterator[None]:
+    """Make all moves; if one of them or the block that follows fails, reverse them and raise."""
+    done: list[tuple[str, str]] = []
+    try:
+        for source, target in moves:
+            move(spark, source, target)
+            done.append((source, target))
+        yield
+    except Exception as exc:
+        try:
+            for source, target in reversed(done):
+                move(spark, target, source)
+        except Exception as stuck:
+            raise HalfMovedError(f"{exc}; then {stuck}") from exc
+        raise
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the calling run made itself."""
     fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+    fs.delete(hpath, True)

@@ -9,27 +9,33 @@ Layout under ``root``:
 * ``city_month_revenue/``: revenue per city and order month, from which a
   load refreshes city revenue without reading months it did not touch.
 * ``run_log/``: one row per load attempt and phase.
-* ``quarantine/<batch>/``: rejected lines as sent, as headered CSV.
-* ``staging/<run>/``: a load's intermediate results before it publishes.
+* ``quarantine/<label>/rejects=<digest>/``: rejected lines as sent, as
+  headered CSV, one folder per load that rejected any.
+* ``staging/<run>/``: a load's intermediate results, removed when it ends.
+* ``previous/<run>/``: the summaries as they were before that run replaced
+  them. They are small; a storage lifecycle rule can expire them.
 
 Spark's Parquet tables have no multi-table transaction, so a load stages
-everything first and publishes last: orders are appended, then both
-summaries are replaced from their staged copies. A run log entry marks the
-publish; a later run that finds an unfinished publish rebuilds both
-summaries before it loads (see ``ordertide.plans.incremental``). The
-guarantee assumes one writer at a time.
+everything first and then publishes by renaming: its order files into their
+month folders, its summaries in place of the current ones. If any step
+fails, the renames are reversed. If the process dies midway, the run log
+shows a publish without an end, and the next load finishes it (see
+``ordertide.plans.incremental``). This assumes one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from ordertide.functions.digest import NO_ROWS, content_digest
+from ordertide.operators.summaries import all_summaries
 from ordertide.schema import (
     CITY_MONTH_REVENUE_SCHEMA,
     CITY_REVENUE_SCHEMA,
@@ -39,10 +45,15 @@ from ordertide.schema import (
     RUN_LOG_SCHEMA,
 )
 from ordertide.sources import files
-from ordertide.sources.csv_io import EXACT_TEXT_CSV_OPTIONS, EXACT_TEXT_READ_OPTIONS
+from ordertide.sources.csv_io import EXACT_TEXT_READ_OPTIONS, WRITE_OPTIONS
 
 PARTITION_COLUMN = "order_month"
 STORED_ORDER_SCHEMA = StructType(list(ORDER_SCHEMA.fields) + [StructField(PARTITION_COLUMN, DateType())])
+SUMMARIES = {
+    "daily_sales": DAILY_SALES_SCHEMA,
+    "city_revenue": CITY_REVENUE_SCHEMA,
+    "city_month_revenue": CITY_MONTH_REVENUE_SCHEMA,
+}
 
 
 @dataclass
@@ -84,26 +95,16 @@ class Warehouse:
 
         A path that exists is never written to, whether or not it holds a
         success marker: many clusters write none. Missing summaries are built
-        from the stored orders; one left half-written by a crash is rebuilt
-        by the repair of an unfinished publish.
+        from the stored orders.
         """
-        from ordertide.operators.summaries import city_revenue, daily_sales
-
         empty = self.spark.createDataFrame
         if not files.exists(self.spark, self.orders_path):
             empty([], STORED_ORDER_SCHEMA).write.partitionBy(PARTITION_COLUMN).parquet(self.orders_path)
-        if not files.exists(self.spark, self.daily_sales_path):
-            daily_sales(self.orders()).select(*DAILY_SALES_SCHEMA.fieldNames()).write.parquet(self.daily_sales_path)
-        if not files.exists(self.spark, self.city_revenue_path):
-            city_revenue(self.orders()).select(*CITY_REVENUE_SCHEMA.fieldNames()).write.parquet(self.city_revenue_path)
         if not files.exists(self.spark, self.run_log_path):
             empty([], RUN_LOG_SCHEMA).write.parquet(self.run_log_path)
-        if not files.exists(self.spark, self.city_month_revenue_path):
-            from ordertide.operators.summaries import city_month_revenue
-
-            # Built from whatever orders are already stored (none for a new warehouse).
-            staged = self.stage(city_month_revenue(self.orders()), "create", "city_month_revenue")
-            self.replace_city_month_revenue(staged)
+        for name, schema in SUMMARIES.items():
+            if not files.exists(self.spark, f"{self.root}/{name}"):
+                all_summaries(self.orders())[name].select(*schema.fieldNames()).write.parquet(f"{self.root}/{name}")
 
     def orders_with_month(self) -> DataFrame:
         """Stored orders with their ``order_month`` partition column."""
@@ -125,39 +126,9 @@ class Warehouse:
     def city_month_revenue(self) -> DataFrame:
         return self.spark.read.schema(CITY_MONTH_REVENUE_SCHEMA).parquet(self.city_month_revenue_path)
 
-    def replace_city_month_revenue(self, staged: DataFrame) -> None:
-        """Overwrite ``city_month_revenue``; ``staged`` must not be read from the table itself."""
-        staged.select(*CITY_MONTH_REVENUE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            self.city_month_revenue_path
-        )
-
     def run_log(self) -> DataFrame:
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
 
-    def append_orders(self, orders: DataFrame) -> None:
-        """Append orders into their month partitions.
-
-        Rows are grouped by month before the write so each month gets few
-        files; the rebalance lets adaptive execution split a month that holds
-        a large share of the rows over several writers.
-        """
-        (
-            orders.select(*ORDER_COLUMNS)
-            .withColumn(PARTITION_COLUMN, F.trunc("order_date", "month"))
-            .hint("rebalance", PARTITION_COLUMN)
-            .write.mode("append")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.orders_path)
-        )
-
-    def replace_daily_sales(self, staged: DataFrame) -> None:
-        """Overwrite ``daily_sales``; ``staged`` must not be read from the table itself."""
-        staged.select(*DAILY_SALES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self.daily_sales_path)
-
-    def replace_city_revenue(self, staged: DataFrame) -> None:
-        """Overwrite ``city_revenue``; ``staged`` must not be read from the table itself."""
-        staged.select(*CITY_REVENUE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(self.city_revenue_path)
-
     # --- staging ----------------------------------------------------------
 
     def stage(self, df: DataFrame, run_id: str, name: str) -> DataFrame:
@@ -170,6 +141,62 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def stage_orders(self, orders: DataFrame, run_id: str) -> DataFrame:
+        """Stage orders to append, in month folders like the table's, and read them back.
+
+        Rows are grouped by month before the write so each month gets few
+        files; the rebalance lets adaptive execution split a month that holds
+        a large share of the rows over several writers.
+        """
+        by_month = (
+            orders.select(*ORDER_COLUMNS)
+            .withColumn(PARTITION_COLUMN, F.trunc("order_date", "month"))
+            .hint("rebalance", PARTITION_COLUMN)
+        )
+        path = f"{self.staging_path(run_id)}/orders"
+        by_month.write.partitionBy(PARTITION_COLUMN).parquet(path)
+        return self.spark.read.schema(STORED_ORDER_SCHEMA).parquet(path).select(*ORDER_COLUMNS)
+
+    def stage_summary(self, name: str, rows: DataFrame, run_id: str) -> DataFrame:
+        """Stage the rows that are to replace the summary table ``name``."""
+        return self.stage(rows.select(*SUMMARIES[name].fieldNames()), run_id, name)
+
+    def drop_staging(self, run_id: str) -> None:
+        """Remove what this run staged, once nothing reads it any more."""
+        files.remove(self.spark, self.staging_path(run_id))
+
+    # --- publishing -------------------------------------------------------
+
+    def _order_moves(self, run_id: str) -> list[tuple[str, str]]:
+        staged = f"{self.staging_path(run_id)}/orders"
+        return [(f"{staged}/{f}", f"{self.orders_path}/{f}") for f in files.list_files(self.spark, staged)]
+
+    def _summary_moves(self, run_id: str) -> list[tuple[str, str]]:
+        moves = []
+        for name in SUMMARIES:
+            staged, table = f"{self.staging_path(run_id)}/{name}", f"{self.root}/{name}"
+            if files.exists(self.spark, staged):
+                moves += [(table, f"{self.root}/previous/{run_id}/{name}"), (staged, table)]
+        return moves
+
+    def published(self, run_id: str) -> AbstractContextManager[None]:
+        """Publish the run's staged orders and summaries; undone if the ``with`` block fails."""
+        return files.moved_together(self.spark, self._order_moves(run_id) + self._summary_moves(run_id))
+
+    def finish_orders(self, run_id: str) -> None:
+        """Publish the staged order files that an interrupted run had not moved yet."""
+        for source, target in self._order_moves(run_id):
+            files.move(self.spark, source, target)
+
+    def replace_summaries(self, **tables: DataFrame) -> None:
+        """Replace summary tables, given by name, all or none."""
+        run_id = new_run_id()
+        for name, rows in tables.items():
+            self.stage_summary(name, rows, run_id)
+        with self.published(run_id):
+            pass
+        self.drop_staging(run_id)
+
     # --- run log ----------------------------------------------------------
 
     def log(
@@ -204,46 +231,34 @@ class Warehouse:
         """Append prepared run-log rows (``RUN_LOG_SCHEMA``)."""
         rows.select(*RUN_LOG_SCHEMA.fieldNames()).coalesce(1).write.mode("append").parquet(self.run_log_path)
 
-    def unfinished_publishes(self) -> list[str]:
-        """Runs that logged ``publishing`` but never a final status."""
+    def unfinished_publishes(self) -> DataFrame:
+        """The ``publishing`` rows of runs that never logged a final status."""
         log = self.run_log()
-        started = log.filter(F.col("status") == "publishing").select("run_id").distinct()
-        finished = log.filter(F.col("status").isin("loaded", "nothing_to_load", "repaired")).select("run_id")
-        return [r["run_id"] for r in started.join(finished, "run_id", "left_anti").collect()]
+        ended = log.filter(F.col("status").isin("loaded", "nothing_to_load", "failed")).select("run_id")
+        return log.filter(F.col("status") == "publishing").join(ended, "run_id", "left_anti")
 
     # --- quarantine -------------------------------------------------------
 
     def quarantine_folder(self, label: str) -> str:
         return f"{self.quarantine_path}/{label}"
 
-    def quarantine(self, rejects: DataFrame, label: str, run_id: str, batch_column: str = "batch_id") -> list[str]:
-        """Save rejected lines as headered CSV, one folder ``<label>/batch_id=<n>`` per batch with rejects.
+    def quarantine(self, rejects: DataFrame, label: str, run_id: str, by: str | None = None) -> str | None:
+        """Save rejected lines as headered CSV in a folder of their own under ``label``.
 
-        All rejects are written in one partitioned job into the run's staging
-        folder; each batch folder is then moved into place unless a finished
-        earlier attempt of the same ``label`` already wrote it, which is left
-        as it is. Batches without rejects get no folder. Returns the batch
-        folders written.
+        The folder is named by a digest of the lines: a retry that rejects the
+        same lines leaves the finished folder alone, and other lines never
+        share it. With ``by`` it holds one folder ``<by>=<value>`` per value.
+        Returns the folder written, None when there was nothing to write.
         """
+        digest = content_digest(rejects)
+        target = f"{self.quarantine_folder(label)}/rejects={digest}"
+        if digest == NO_ROWS or files.exists(self.spark, target):
+            return None
         staged = f"{self.staging_path(run_id)}/quarantine"
-        (
-            rejects.hint("rebalance", batch_column)
-            .write.mode("overwrite")
-            .partitionBy(batch_column)
-            .options(**EXACT_TEXT_CSV_OPTIONS)
-            .csv(staged)
-        )
-        moved = []
-        for name in sorted(files.list_dirs(self.spark, staged)):
-            if not name.startswith(f"{batch_column}="):
-                continue
-            target = f"{self.quarantine_folder(label)}/{name}"
-            if files.is_complete(self.spark, target):
-                continue
-            if files.move_into_place(self.spark, f"{staged}/{name}", target):
-                files.write_marker(self.spark, f"{target}/{files.SUCCESS_MARKER}")
-                moved.append(name)
-        return moved
+        writer = (rejects.hint("rebalance", by) if by else rejects).write.options(**WRITE_OPTIONS)
+        (writer.partitionBy(by) if by else writer).csv(staged)
+        files.move(self.spark, staged, target)
+        return target
 
     def read_quarantine(self, label: str, schema: StructType) -> DataFrame:
         """Every line quarantined under ``label``; ``batch_id`` comes from the folder names."""

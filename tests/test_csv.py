@@ -5,8 +5,11 @@ from decimal import Decimal
 
 import pytest
 
+from ordertide.plans.incremental import QUARANTINE_TEXT_SCHEMA, incremental_load
 from ordertide.schema import ORDER_SCHEMA, TEXT_ORDER_SCHEMA
 from ordertide.sources.csv_io import read_csv, read_landed_files, write_csv
+from ordertide.sources.warehouse import Warehouse
+from tests.conftest import landing_df, text_row
 
 HEADER = ",".join(f.name for f in TEXT_ORDER_SCHEMA.fields)
 
@@ -28,11 +31,28 @@ def test_export_round_trip_keeps_quotes_spaces_nulls_and_decimals(spark, scratch
     assert sorted(back.collect()) == sorted(df.collect())
 
 
-def test_multiline_fields_need_the_multiline_option(spark, scratch):
-    df = spark.createDataFrame([(1, "line one\nline two")], "order_id bigint, customer_name string")
+def test_line_breaks_and_empty_text_survive_an_export(spark, scratch):
+    texts = ["line one\nline two", "a\r\nb", "a\rb", "", None, " ", '"', '\n', 'x"\n"y,']
+    df = spark.createDataFrame(list(enumerate(texts)), "order_id bigint, customer_name string")
     write_csv(df, f"{scratch}/ml")
-    back = read_csv(spark, f"{scratch}/ml", df.schema, multi_line=True)
-    assert back.collect() == df.collect()
+    back = read_csv(spark, f"{scratch}/ml", df.schema, exact_text=True)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_rejects_with_line_breaks_read_back_as_sent(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    sent = [text_row(1, 1, quantity="0", customer_name="two\nlines"), text_row(1, 2, quantity="0", city="")]
+    incremental_load(spark, warehouse, landing_df(spark, sent), label="lines")
+    saved = warehouse.read_quarantine("lines", QUARANTINE_TEXT_SCHEMA).orderBy("line_no").collect()
+    assert [(r["line_no"], r["customer_name"], r["city"]) for r in saved] == [
+        (1, "two\nlines", "Mumbai"), (2, "Test Customer", "")
+    ]
+
+
+def test_a_landed_field_may_hold_a_line_break(spark, scratch):
+    _land(scratch, 1, ['1,5,"Ann\nLee",Phone,Electronics,1,10,10,Pune,UPI,2026-07-01,3', "2,,,,,,,,,,,"])
+    rows = sorted(read_landed_files(spark, f"{scratch}/landing").collect(), key=lambda r: r["line_no"])
+    assert [(r["line_no"], r["order_id"], r["customer_name"]) for r in rows] == [(1, "1", "Ann\nLee"), (2, "2", None)]
 
 
 def _land(scratch, batch, lines, header=HEADER):
@@ -50,7 +70,7 @@ def test_landed_files_keep_text_and_line_order_across_splits(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     spark.conf.set("spark.sql.files.openCostInBytes", "1024")
     try:
-        df = read_landed_files(spark, f"{scratch}/landing")
+        df = read_landed_files(spark, f"{scratch}/landing", multi_line=False)
         rows = df.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")

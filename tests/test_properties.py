@@ -18,11 +18,11 @@ def test_a_retry_leaves_a_finished_reject_folder_alone(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     bad = landing_df(spark, [text_row(1, 1, order_id="1", quantity="0")])
     incremental_load(spark, warehouse, bad, label="retry")
-    folder = warehouse.quarantine_folder("retry").removeprefix("file:") + "/batch_id=1"
-    files_before = {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/*")}
+    folder = warehouse.quarantine_folder("retry").removeprefix("file:")
+    files_before = {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/**", recursive=True)}
     assert any(f.endswith(".csv") for f in files_before)
     incremental_load(spark, warehouse, bad, label="retry")
-    assert {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/*")} == files_before
+    assert {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/**", recursive=True)} == files_before
 
 
 def test_results_do_not_depend_on_partition_count(spark):

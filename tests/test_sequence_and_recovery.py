@@ -2,12 +2,19 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ordertide.operators.summaries import rebuild_summaries
+from ordertide.plans.full_load import full_load
 from ordertide.plans.incremental import incremental_load, run_log_counters
-from ordertide.schema import LOAD_COUNTERS
+from ordertide.schema import LOAD_COUNTERS, ORDER_SCHEMA
+from ordertide.sources import files
 from ordertide.sources.warehouse import Warehouse
-from tests.conftest import landing_df, text_row
+from tests.conftest import landing_df, order_file_df, order_row, text_row
+
+ORDER_FILE_REJECTS = StructType(
+    [StructField("line_no", LongType()), *ORDER_SCHEMA.fields, StructField("malformed_fields", StringType())]
+)
 
 
 def batches(spark):
@@ -74,22 +81,69 @@ def test_malformed_lines_can_fail_the_load(spark, scratch):
     assert warehouse.orders().count() == 0
 
 
-def test_unfinished_publish_is_repaired_by_the_next_load(spark, scratch):
+class Killed(BaseException):
+    """Ends the process, as far as the load can tell: nothing is undone or logged."""
+
+
+def failing_moves(monkeypatch, fail_at, error):
+    """Let the move with this number (from 1) raise; moves that undo others still work."""
+    count = iter(range(1, 1000))
+
+    def move(spark, source, target, real=files.move):
+        if next(count) == fail_at:
+            raise error
+        real(spark, source, target)
+
+    monkeypatch.setattr(files, "move", move)
+
+
+@pytest.mark.parametrize("fail_at", range(1, 9))
+def test_a_publish_that_fails_at_any_step_is_undone(spark, scratch, monkeypatch, fail_at):
+    """Two month files, then each of three summaries moved out and in."""
     warehouse = Warehouse(spark, scratch)
-    incremental_load(spark, warehouse, batches(spark).filter("batch_id = 1"), label="b1")
-    # Simulate a crash after the orders append: the summaries never got replaced.
-    warehouse.log("crashed", "b2", None, "publishing")
-    extra = landing_df(spark, [text_row(9, 1, order_id="77", city="Crash")])
-    from ordertide.plans.incremental import classify_lines, conform_landing, inserted_orders
-    from ordertide.schema import ORDER_COLUMNS
-
-    classified = classify_lines(conform_landing(extra), warehouse.orders().select("order_id"))
-    warehouse.append_orders(warehouse.stage(inserted_orders(classified).select(*ORDER_COLUMNS), "crash", "x"))
-    incremental_load(spark, warehouse, batches(spark).filter("batch_id = 1"), label="b1-replay")
+    incremental_load(spark, warehouse, landing_df(spark, [text_row(1, 1, order_id="1")]), label="b1")
+    before = table_rows(warehouse)
+    more = landing_df(spark, [text_row(2, 1, order_id="2"), text_row(2, 2, order_id="3", order_date="2025-03-01")])
+    with monkeypatch.context() as patch:
+        failing_moves(patch, fail_at, OSError("storage went away"))
+        with pytest.raises(OSError, match="went away"):
+            incremental_load(spark, warehouse, more, label="b2")
+    assert table_rows(warehouse) == before
+    log = warehouse.run_log().filter("batch_key = 'b2'").collect()
+    assert sorted(r["status"] for r in log) == ["failed", "publishing"]
+    assert warehouse.unfinished_publishes().isEmpty()
+    assert files.list_files(spark, f"{scratch}/staging") == []
+    incremental_load(spark, warehouse, more, label="b2")
+    assert [r["order_id"] for r in table_rows(warehouse)["orders"]] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("killed_at", [1, 2, 4, 8])
+def test_the_next_load_finishes_a_publish_cut_short(spark, scratch, monkeypatch, killed_at):
+    warehouse = Warehouse(spark, scratch)
+    incremental_load(spark, warehouse, landing_df(spark, [text_row(1, 1, order_id="1")]), label="b1")
+    more = landing_df(spark, [text_row(2, 1, order_id="2"), text_row(2, 2, order_id="3", order_date="2025-03-01")])
+    with monkeypatch.context() as patch:
+        failing_moves(patch, killed_at, Killed())
+        with pytest.raises(Killed):
+            incremental_load(spark, warehouse, more, label="b2")
+    incremental_load(spark, warehouse, more, label="replay")
+    assert [r["order_id"] for r in table_rows(warehouse)["orders"]] == [1, 2, 3]
     daily, city = rebuild_summaries(warehouse.orders())
-    assert sorted(warehouse.daily_sales().collect()) == sorted(daily.collect())
-    assert sorted(warehouse.city_revenue().collect()) == sorted(city.collect())
-    assert warehouse.unfinished_publishes() == []
+    assert table_rows(warehouse)["daily"] == sorted(daily.collect())
+    assert table_rows(warehouse)["city"] == sorted(city.collect())
+    ended = warehouse.run_log().filter("status in ('loaded', 'nothing_to_load')")
+    counts = {r["batch_key"]: (r["already_existing"], r["loaded"]) for r in ended.collect()}
+    assert counts == {"b1": (0, 1), "b2": (0, 2), "replay": (2, 0)}
+
+
+def test_a_second_full_load_keeps_orders_and_rejects_of_both(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    for first in (1, 11):
+        lines = [order_row(order_id=first), order_row(order_id=first + 1, city=None)]
+        full_load(spark, warehouse, order_file_df(spark, lines))
+    assert sorted(r["order_id"] for r in warehouse.orders().collect()) == [1, 11]
+    rejects = warehouse.read_quarantine("full_load", ORDER_FILE_REJECTS)
+    assert sorted((r["order_id"], r["malformed_fields"]) for r in rejects.collect()) == [(2, "city"), (12, "city")]
 
 
 def test_refresh_touches_only_loaded_keys(spark, scratch):
@@ -100,7 +154,7 @@ def test_refresh_touches_only_loaded_keys(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     warehouse.create_tables()
     wrong = spark.createDataFrame([("Mumbai", Decimal("1.00")), ("Untouched", Decimal("5.00"))], CITY_REVENUE_SCHEMA)
-    warehouse.replace_city_revenue(warehouse.stage(wrong, "seed", "city"))
+    warehouse.replace_summaries(city_revenue=wrong)
     incremental_load(spark, warehouse, landing_df(spark, [text_row(1, 1, order_id="1")]), label="one")
     city = {r["city"]: r["revenue"] for r in warehouse.city_revenue().collect()}
     assert city == {"Mumbai": Decimal("50000.00"), "Untouched": Decimal("5.00")}

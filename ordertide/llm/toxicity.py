@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.hashing import WHITE_SPACE, SpanHasher, text_chunks, word_spans
+from ordertide.llm.staging import staged
 
 TRAINING_ROWS = 10_000
 WORDS_PER_MODEL = 4_000
@@ -27,6 +28,14 @@ BEGINNINGS = (4, 5)  # bytes
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 
 
+def _look_up(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``words`` in sorted ``known``, and which of the words it holds."""
+    if len(known) == 0:
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return at, known[at] == words
+
+
 def _distinct_words(column: pa.Array, known: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Per run of texts: first and end row, and pairs of row and distinct word.
 
@@ -38,8 +47,7 @@ def _distinct_words(column: pa.Array, known: np.ndarray | None = None) -> Iterat
         rows = np.tile(np.searchsorted(offsets, starts, side="right") - 1, 1 + len(BEGINNINGS))
         words = np.concatenate([hasher.spans(starts, ends), *(hasher.spans(starts, np.minimum(ends, starts + n)) for n in BEGINNINGS)])
         if known is not None:
-            at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-            hit = known[at] == words if len(known) else np.zeros(len(words), bool)
+            at, hit = _look_up(known, words)
             pairs = np.unique(rows[hit] * len(known) + at[hit])
             yield first, end, pairs // max(len(known), 1), pairs % max(len(known), 1)
         else:
@@ -64,20 +72,24 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def _fit(rows: np.ndarray, words: np.ndarray, earlier: np.ndarray, truth: np.ndarray, steps: int = 1000) -> LinearModel:
-    """Fit on the words whose presence differs most between the classes."""
-    names, numbers = np.unique(words, return_inverse=True)
+def _fit(
+    rows: np.ndarray, words: np.ndarray, vocabulary: np.ndarray, earlier: np.ndarray, truth: np.ndarray, steps: int = 1000
+) -> LinearModel:
+    """Fit on the words whose presence differs most between the classes.
+
+    ``words`` are numbers in ``vocabulary``, each once per row.
+    """
     positives = truth.sum()
-    seen = np.bincount(numbers, minlength=len(names))
-    with_class = np.bincount(numbers, truth[rows], len(names))
+    seen = np.bincount(words, minlength=len(vocabulary))
+    with_class = np.bincount(words, truth[rows], len(vocabulary))
     expected = seen * positives / max(len(truth), 1)
-    strength = np.where(seen >= 3, np.abs(with_class - expected) / np.sqrt(expected + 1), 0)
+    strength = np.abs(with_class - expected) / np.sqrt(expected + 1)
     strongest = np.argsort(-strength, kind="stable")[:WORDS_PER_MODEL]
     chosen = np.sort(strongest[strength[strongest] >= MIN_DEVIATION])
-    number = np.full(len(names), -1)
+    number = np.full(len(vocabulary), -1)
     number[chosen] = np.arange(len(chosen))
-    used = number[numbers] >= 0
-    rows, columns = rows[used], number[numbers][used]
+    used = number[words] >= 0
+    rows, columns = rows[used].astype(np.int64), number[words[used]]
     size, extra = len(chosen), earlier.shape[1]
     values, mean, spread = np.zeros(size + extra + 1), np.zeros(size + extra + 1), np.zeros(size + extra + 1)
     rare = np.where(truth > 0, len(truth) / max(2 * positives, 1), len(truth) / max(2 * (len(truth) - positives), 1)) ** 0.5
@@ -88,15 +100,48 @@ def _fit(rows: np.ndarray, words: np.ndarray, earlier: np.ndarray, truth: np.nda
         slope[:-1] += 1e-4 * values[:-1]
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
-    return LinearModel(names[chosen], values[:size], values[size:-1], float(values[-1]))
+    return LinearModel(vocabulary[chosen], values[:size], values[size:-1], float(values[-1]))
 
 
 def _apply(model: LinearModel, rows: np.ndarray, words: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    at = np.minimum(np.searchsorted(model.words, words), max(len(model.words) - 1, 0))
-    hit = model.words[at] == words if len(model.words) else np.zeros(len(words), bool)
+    at, hit = _look_up(model.words, words)
     return model.probability(rows[hit], at[hit], earlier)
 
 
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``words``, the hashes of its distinct words."""
+    others = [f for f in texts.schema.fields if f.name != "text"]
+
+    def collect_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, rows, words in _distinct_words(batch.column("text")):
+                offsets = pa.array(np.searchsorted(rows, np.arange(end - first + 1)).astype(np.int32))
+                own = batch.slice(first, end - first)
+                yield pa.RecordBatch.from_pydict({
+                    **{f.name: own.column(f.name) for f in others},
+                    "words": pa.ListArray.from_arrays(offsets, pa.array(words.view(np.int64))),
+                })
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
+    return texts.mapInArrow(collect_words, f"{schema}, words array<bigint>")
+
+
+def _numbered_words(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Turn ``words`` into numbers in ``vocabulary``, leaving out those it lacks."""
+
+    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words")
+            at, hit = _look_up(vocabulary, words.flatten().to_numpy().view(np.uint64))
+            rows = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))[hit]
+            offsets = pa.array(np.searchsorted(rows, np.arange(len(words) + 1)).astype(np.int32))
+            numbers = pa.ListArray.from_arrays(offsets, pa.array(at[hit].astype(np.int32)))
+            yield batch.set_column(batch.schema.get_field_index("words"), "words", numbers)
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields if f.name != "words")
+    return texts.mapInArrow(number_words, f"{schema}, words array<int>")
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> list[LinearModel]:
     """One model per category of ``labels`` (``doc_id`` and 0/1 columns), in the order given.
 
@@ -106,29 +151,26 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> list
     """
     known = labels.select("doc_id", *(F.col(c).cast("double").alias(c) for c in categories)).dropna()
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy("doc_id").toArrow()
-    column = texts.column("text").combine_chunks() if texts.num_rows else pa.array([], pa.string())
-    if isinstance(column, pa.ChunkedArray):
-        column = pa.concat_arrays(column.chunks)
-    parts = [(rows + first, words) for first, _, rows, words in _distinct_words(column)]
-    rows = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int64)
-    words = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.uint64)
-    # No model uses words of fewer than three texts, which are most of them.
-    _, numbers, seen = np.unique(words, return_inverse=True, return_counts=True)
-    often = seen[numbers] >= 3
-    rows, words = rows[often], words[often]
-    fold = np.arange(texts.num_rows) % FOLDS
-    earlier, models = np.zeros((texts.num_rows, 0)), []
+    texts = staged(_word_sets(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")), "training-words")
+    # A word of fewer texts cannot deviate enough for any model to choose it.
+    common = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= MIN_DEVIATION)
+    vocabulary = np.sort(common.select("word").toArrow().column("word").to_numpy().view(np.uint64))
+    table = _numbered_words(texts, vocabulary).orderBy("doc_id").toArrow()
+    sets = table.column("words").combine_chunks()
+    words = sets.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(sets), dtype=np.int32), np.diff(sets.offsets.to_numpy()))
+    fold = np.arange(len(sets)) % FOLDS
+    earlier, models = np.zeros((len(sets), 0)), []
     for category in categories:
-        truth = texts.column(category).to_numpy()
-        unseen = np.zeros(texts.num_rows)
+        truth = table.column(category).to_numpy()
+        unseen = np.zeros(len(sets))
         for part in range(FOLDS):
             other = fold != part
             place = np.cumsum(other) - 1
             use = other[rows]
-            model = _fit(place[rows[use]], words[use], earlier[other], truth[other])
-            unseen[~other] = _apply(model, rows, words, earlier)[~other]
-        models.append(_fit(rows, words, earlier, truth))
+            model = _fit(place[rows[use]], words[use], vocabulary, earlier[other], truth[other])
+            unseen[~other] = _apply(model, rows[~use], vocabulary[words[~use]], earlier)[~other]
+        models.append(_fit(rows, words, vocabulary, earlier, truth))
         earlier = np.column_stack([earlier, unseen])
     return models
 

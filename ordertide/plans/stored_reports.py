@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators import analytics, keyed, quality, reports, summaries
-from ordertide.sources.tables import city_revenue_prior, daily_sales_prior, order_file
+from ordertide.operators import analytics, catalog, keyed, quality, reports, summaries
+from ordertide.sources.tables import city_revenue_prior, daily_sales_prior, order_file, product_catalog
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,3 +131,13 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Stored cities that differ only by case or surrounding spaces, per spelling."""
     return quality.city_name_variants(stored(spark, folder))
+
+
+def category_share_vs_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of stored orders next to its share of catalog weight."""
+    return catalog.category_mix(stored(spark, folder), product_catalog(spark, folder))
+
+
+def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog product, stored orders below, at and above the list price, and the mean discount."""
+    return catalog.price_drift(stored(spark, folder), product_catalog(spark, folder))

@@ -9,7 +9,7 @@ models that had not seen the text.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,6 +72,21 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
+def _summing(groups: np.ndarray, items: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that sums the values of each group's items, for groups 0 to ``size`` - 1."""
+    order = np.argsort(groups, kind="stable")
+    items = items[order]
+    present, starts = np.unique(groups[order], return_index=True)
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        total = np.zeros(size)
+        if len(starts):
+            total[present] = np.add.reduceat(values.take(items, mode="clip"), starts)
+        return total
+
+    return sums
+
+
 def _fit(
     rows: np.ndarray, words: np.ndarray, vocabulary: np.ndarray, earlier: np.ndarray, truth: np.ndarray, steps: int = 1000
 ) -> LinearModel:
@@ -93,10 +108,11 @@ def _fit(
     size, extra = len(chosen), earlier.shape[1]
     values, mean, spread = np.zeros(size + extra + 1), np.zeros(size + extra + 1), np.zeros(size + extra + 1)
     rare = np.where(truth > 0, len(truth) / max(2 * positives, 1), len(truth) / max(2 * (len(truth) - positives), 1)) ** 0.5
+    of_text, of_word = _summing(rows, columns, len(truth)), _summing(columns, rows, size)
     for step in range(1, steps + 1):
-        margin = np.bincount(rows, values[columns], len(truth)) + earlier @ values[size:-1] + values[-1]
+        margin = of_text(values) + earlier @ values[size:-1] + values[-1]
         error = rare * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - truth) / len(truth)
-        slope = np.r_[np.bincount(columns, error[rows], size), earlier.T @ error, error.sum()]
+        slope = np.r_[of_word(error), earlier.T @ error, error.sum()]
         slope[:-1] += 1e-4 * values[:-1]
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)

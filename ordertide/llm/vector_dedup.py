@@ -1,15 +1,17 @@
 """Near-duplicate embeddings by NN-descent.
 
-A first neighbour graph comes from blocks of vectors on the same side of
-random planes. Each round then compares the neighbours of every vector with
-one another and keeps the best. Links above the threshold form components; as
-a list may be full of links, members of a component are finally compared with
-all of it, so that no link is missed for want of room.
+Identical vectors are searched as one and counted by their number. A first
+neighbour graph comes from vectors on the same side of random planes. Each
+round then compares the neighbours of every vector with one another. Vectors
+linked within a comparison are joined at once, and a list full of links is
+enlarged by places for vectors not linked, so no link is lost for want of room.
+Members of a component are finally compared with all of it to count links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,30 @@ NEIGHBOURS = 8
 BLOCK_ROWS = 500
 TABLES = 8
 AUDIT_ROWS = 200
-MAX_ROUNDS = 12
+ROUNDING = 1e-9
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _compare_groups(tasks: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` most similar others of each row within its ``task``: ``id, other, cosine``."""
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row reaches over links."""
+    reached = np.arange(len(linked))
+    while True:
+        lower = np.minimum(reached, np.where(linked, reached, len(reached)).min(axis=1, initial=len(reached)))
+        lower = lower[lower]
+        if (lower == reached).all():
+            return reached
+        reached = lower
+
+
+def _compare_groups(tasks: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """Compare all rows of each ``task``: ``id, other, cosine, linked``.
+
+    Gives the ``keep`` most similar linked and unlinked others of each row, and
+    joins all rows that links connect, with a null ``cosine``.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in sorted_groups(batches, "task"):
@@ -42,64 +59,84 @@ def _compare_groups(tasks: DataFrame, keep: int) -> DataFrame:
                 continue
             cosines = units @ units.T
             np.fill_diagonal(cosines, -2)
-            count = min(keep, len(ids) - 1)
-            best = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
+            places = min(keep, len(ids) - 1)
+            linked = cosines >= threshold
+            some = np.flatnonzero(linked.any(axis=1))
+            found = []
+            for own, scores in ((np.arange(len(ids)), np.where(linked, -2, cosines)), (some, np.where(linked[some], cosines[some], -2))):
+                best = np.argpartition(-scores, places - 1, axis=1)[:, :places]
+                values = np.take_along_axis(scores, best, axis=1)
+                row, column = np.nonzero(values > -2)
+                found.append((ids[own[row]], ids[best[row, column]], values[row, column]))
+            joined = ids[some[_first_reached(linked[np.ix_(some, some)])]]
+            found.append((ids[some], joined, np.full(len(some), np.nan)))
+            one, other, cosine = map(np.concatenate, zip(*found))
             yield pa.RecordBatch.from_pydict({
-                "id": pa.array(np.repeat(ids, count)), "other": pa.array(ids[best].ravel()),
-                "cosine": pa.array(np.take_along_axis(cosines, best, axis=1).ravel()),
+                "id": pa.array(one), "other": pa.array(other), "cosine": pa.array(cosine, from_pandas=True),
+                "linked": pa.array(~(cosine < threshold)),
             })
 
     return tasks.select("task", "id", "vector").repartition("task").sortWithinPartitions("task").mapInArrow(
-        compare, "id long, other long, cosine double"
+        compare, "id long, other long, cosine double, linked boolean"
     )
 
 
 def _nearest(graph: DataFrame) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "other"))
-    best = graph.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
-    return staged(best.withColumn("place", place).where(F.col("place") <= NEIGHBOURS).drop("place"), "neighbours")
+    """The best linked and as many unlinked neighbours of each vector."""
+    place = F.row_number().over(Window.partitionBy("id", "linked").orderBy(F.desc("cosine"), "other"))
+    best = graph.where("cosine is not null").groupBy("id", "other", "linked").agg(F.max("cosine").alias("cosine"))
+    best = best.withColumn("place", place).where(F.col("place") <= NEIGHBOURS)
+    return staged(best.select("id", "other", "cosine", "linked"), "neighbours")
 
 
-def _first_graph(rows: DataFrame, dimension: int) -> DataFrame:
-    """Neighbours among vectors with equal labels on the same side of random planes."""
+def _compare_sides(rows: DataFrame, dimension: int, threshold: float, turn: int) -> DataFrame:
+    """Compare vectors with equal labels on the same side of random planes."""
     largest = rows.groupBy("label").count().agg(F.max("count")).first()[0]
     planes = max(0, int(np.ceil(np.log2(max(largest / 100, 1)))))
-    normals = np.random.default_rng(0).standard_normal((dimension, TABLES * planes))
+    normals = np.random.default_rng(turn).standard_normal((dimension, TABLES * planes))
     weights = (1 << np.arange(planes, dtype=np.int64))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signs = (matrix(batch.column("vector")) @ normals > 0).reshape(batch.num_rows, TABLES, planes) if batch.num_rows else np.zeros((0, TABLES, planes))
-            yield batch.append_column("sides", pa.array(list((signs @ weights).astype(np.int64)), pa.list_(pa.int64())))
+            if batch.num_rows:
+                signs = (matrix(batch.column("vector")) @ normals > 0).reshape(batch.num_rows, TABLES, planes)
+                yield batch.append_column("sides", pa.array(list((signs @ weights).astype(np.int64)), pa.list_(pa.int64())))
 
     schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, label int, sides array<long>"
     placed = staged(rows.select("id", "vector", "label").mapInArrow(sides, schema), "plane-sides").select(
         "id", "vector", "label", F.posexplode("sides").alias("table", "side")
     )
-    sizes = placed.groupBy("label", "table", "side").count()
-    dealt = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / BLOCK_ROWS))
-    tasks = placed.join(sizes, ["label", "table", "side"]).withColumn("task", F.xxhash64("label", "table", "side", dealt))
-    return _nearest(_compare_groups(tasks, NEIGHBOURS))
+    sizes = placed.groupBy("label", "table", "side").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    tasks = (
+        placed.join(sizes, ["label", "table", "side"])
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("task", F.xxhash64("label", "table", "side", "own"))
+    )
+    return staged(_compare_groups(tasks, NEIGHBOURS, threshold), "compared-sides")
 
 
-def _refine(graph: DataFrame, vectors: DataFrame) -> DataFrame:
+def _compare_neighbours(graph: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Compare the neighbours of every vector, either way, with one another."""
     both = graph.select("id", "other").union(graph.select("other", "id")).distinct()
     popular = both.groupBy("id").count()
-    lists = both.join(popular, "id").withColumn("part", F.pmod(F.xxhash64("other"), F.ceil(F.col("count") / 64)))
+    part = F.pmod(F.xxhash64("other"), F.ceil(F.col("count") / 64))
+    lists = both.join(popular, "id").withColumn("part", part)
     tasks = lists.select(F.xxhash64("id", "part").alias("task"), F.col("other").alias("id")).join(vectors, "id")
-    return _nearest(graph.union(_compare_groups(tasks, NEIGHBOURS // 2)))
+    return staged(_compare_groups(tasks, NEIGHBOURS // 2, threshold), "compared-neighbours")
 
 
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Links of each member to all others of its component, in pairs of bounded blocks."""
+    """Links of each member to all others of its component, in pairs of bounded blocks.
+
+    A member stands for ``copies`` identical vectors, which are linked too.
+    """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     tasks = (
         members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"),
-            "id", "vector", (F.col("own") > F.col("other")).alias("second"), (F.col("own") == F.col("other")).alias("same"),
+            "id", "vector", "copies", (F.col("own") > F.col("other")).alias("second"), (F.col("own") == F.col("other")).alias("same"),
         )
     )
 
@@ -111,31 +148,56 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
             if not rows.column("same")[0].as_py():
                 second = rows.column("second").to_numpy()
                 linked &= second[:, None] != second[None, :]
-            yield pa.RecordBatch.from_pydict({"id": pa.array(ids), "links": pa.array(linked.sum(axis=1).astype(np.int64))})
+            yield pa.RecordBatch.from_pydict({"id": pa.array(ids), "links": pa.array(linked @ rows.column("copies").to_numpy())})
 
     return (
         tasks.repartition("task").sortWithinPartitions("task").mapInArrow(count, "id long, links long")
-        .groupBy("id").agg(F.sum("links").alias("n_links"))
+        .groupBy("id").agg(F.sum("links").alias("links")).join(members.select("id", "component", "copies"), "id")
+        .select("id", "component", (F.col("links") + F.col("copies") - 1).alias("n_links"))
     )
 
 
-def _audit(vectors: DataFrame, parts: DataFrame, threshold: float) -> tuple[int, int]:
-    """Links of a bounded sample found by brute force, and how many of them the components hold."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDIT_ROWS).toArrow()
+def _audit(vectors: DataFrame, parts: DataFrame, threshold: float, turn: int) -> bool:
+    """Whether the components hold all links of a bounded sample, found by brute force."""
+    sample = vectors.orderBy(F.xxhash64("id", F.lit(turn)), "id").limit(AUDIT_ROWS).toArrow()
     ids, labels, units = sample.column("id").to_numpy(), sample.column("label").to_numpy(), _unit(matrix(sample.column("vector")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 own = batch.column("id").to_numpy()
-                hit = _unit(matrix(batch.column("vector"))) @ units.T >= threshold
+                hit = _unit(matrix(batch.column("vector"))) @ units.T >= threshold + ROUNDING
                 hit &= (batch.column("label").to_numpy()[:, None] == labels) & (own[:, None] != ids)
                 row, column = np.nonzero(hit)
                 yield pa.RecordBatch.from_pydict({"id": pa.array(own[row]), "other": pa.array(ids[column])})
 
-    links = vectors.mapInArrow(search, "id long, other long")
-    found = links.join(parts.toDF("id", "a"), "id", "left").join(parts.toDF("other", "b"), "other", "left")
-    return found.agg(F.count("*"), F.count(F.expr("case when a = b then 1 end"))).first()
+    links = vectors.select("id", "vector", "label").mapInArrow(search, "id long, other long")
+    return not _between_parts(links, parts).count()
+
+
+def _between_parts(links: DataFrame, parts: DataFrame) -> DataFrame:
+    """Links whose ends are not in one component yet."""
+    placed = links.join(parts.toDF("id", "a"), "id", "left").join(parts.toDF("other", "b"), "other", "left")
+    return placed.where("id <> other and coalesce(a, id) <> coalesce(b, other)").select("id", "other")
+
+
+def _components(vectors: DataFrame, dimension: int, threshold: float) -> DataFrame:
+    """``node, component`` of linked vectors, searched until an audit misses none of its links."""
+    graph = parts = None
+    for turn in count():
+        found = _compare_sides(vectors, dimension, threshold, turn)
+        while True:
+            links = _same_label(found.where("linked"), vectors)
+            if parts is not None:
+                links = staged(_between_parts(links, parts), "new-links")
+                if links.isEmpty():
+                    break
+                links = links.union(parts)
+            parts = staged(connected_components(links), "components")
+            graph = _nearest(found if graph is None else graph.union(found))
+            found = _compare_neighbours(graph, vectors, threshold)
+        if _audit(vectors, parts, threshold, turn):
+            return parts
 
 
 def near_duplicate_vectors(df: DataFrame, threshold: float, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -144,29 +206,24 @@ def near_duplicate_vectors(df: DataFrame, threshold: float, id_column: str = "ve
     Returns ``id, n_links, component_id, kept`` for every row: how many others
     it is linked with, the smallest id it reaches, and whether that is its own.
     Vectors that are null, zero, of another length or not finite, and rows
-    without a label, have no links. Rounds go on until they change little and
-    a brute-force audit of ``AUDIT_ROWS`` vectors misses none of their links.
+    without a label, have no links. The search goes on with new planes until a
+    brute-force audit of ``AUDIT_ROWS`` vectors misses none of their links.
     """
     every = df.select(F.col(id_column).alias("id"))
-    vectors = staged(usable_vectors(df, id_column, vector_column).where("label is not null").withColumn("label", F.col("label").cast("int")), "vectors")
-    one = vectors.select(F.size("vector")).first()
+    rows = staged(usable_vectors(df, id_column, vector_column).where("label is not null").withColumn("label", F.col("label").cast("int")), "vectors")
+    one = rows.select(F.size("vector")).first()
     if one is None:
         return every.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    graph = _first_graph(vectors, one[0])
-    for _ in range(MAX_ROUNDS):
-        refined = _refine(graph, vectors)
-        changed = refined.join(graph, ["id", "other"], "left_anti").where(F.col("cosine") >= threshold - 0.1).count()
-        graph = refined
-        if changed <= 0.01 * graph.where(F.col("cosine") >= threshold).count():
-            parts = connected_components(_same_label(graph.where(F.col("cosine") >= threshold), vectors))
-            links, held = _audit(vectors, parts, threshold)
-            if held == links:
-                break
-    else:
-        parts = connected_components(_same_label(graph.where(F.col("cosine") >= threshold), vectors))
-    members = vectors.join(parts.toDF("id", "component"), "id")
-    linked = _count_links(members.select("id", "vector", "component"), threshold).join(parts.toDF("id", "component"), "id")
-    return every.join(linked, "id", "left").select(
+    vectors = staged(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    parts = _components(vectors, one[0], threshold)
+    members = (
+        vectors.join(parts.toDF("id", "component"), "id", "left").where("component is not null or copies > 1")
+        .withColumn("component", F.coalesce("component", "id"))
+    )
+    repeated = vectors.where("copies > 1").select("label", "vector", F.col("id").alias("first"))
+    copies = rows.join(repeated, ["label", "vector"]).groupBy("id").agg(F.min("first").alias("first"))
+    linked = _count_links(members, threshold).withColumnRenamed("id", "first")
+    return every.join(copies, "id", "left").withColumn("first", F.coalesce("first", "id")).join(linked, "first", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.expr("id = component"), F.lit(True)).alias("kept"),
     )

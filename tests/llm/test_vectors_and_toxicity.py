@@ -59,6 +59,35 @@ def test_near_duplicate_vectors_of_large_groups_and_odd_rows(spark):
     assert vector_dedup.near_duplicate_vectors(spark.createDataFrame([], SCHEMA), 0.93).count() == 0
 
 
+def at_cosine(vectors, cosine, rng):
+    """A random vector at the given cosine to each of the unit vectors."""
+    other = rng.standard_normal(vectors.shape)
+    other -= (other * vectors).sum(axis=1, keepdims=True) * vectors
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    cosine = np.reshape(cosine, (-1, 1))
+    return cosine * vectors + np.sqrt(1 - cosine**2) * other
+
+
+def unit_vectors(count, rng):
+    vectors = rng.standard_normal((count, 32))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def found_links(spark, vectors):
+    rows = [(i, v, 1) for i, v in enumerate(vectors.tolist())]
+    got = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.93).collect()
+    return {r.id: tuple(r)[1:] for r in got}
+
+
+@pytest.mark.parametrize("spread", [0, 0.001])
+def test_two_groups_of_copies_under_one_label_are_linked(spark, spread):
+    rng = np.random.default_rng(1)
+    one = unit_vectors(1, rng)
+    vectors = np.repeat(np.concatenate([one, at_cosine(one, 0.95, rng)]), 40, axis=0)
+    got = found_links(spark, vectors + spread * rng.standard_normal(vectors.shape))
+    assert got == {i: (79, 0, i == 0) for i in range(80)}
+
+
 def check_neighbours(found, rows, k, least_recall):
     good = [(i, np.asarray(v, np.float32).astype(float)) for i, v, _ in rows if usable(v)]
     ids, vectors = np.array([g[0] for g in good]), np.stack([g[1] for g in good])

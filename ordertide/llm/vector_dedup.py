@@ -107,19 +107,21 @@ def _compare_sides(rows: DataFrame, dimension: int, threshold: float, turn: int)
         "id", "vector", "label", F.posexplode("sides").alias("table", "side")
     )
     sizes = placed.groupBy("label", "table", "side").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # A crowded side is dealt into blocks, and every two blocks meet in a task.
     tasks = (
         placed.join(sizes, ["label", "table", "side"])
-        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("task", F.xxhash64("label", "table", "side", "own"))
+        .withColumn("own", F.pmod(F.xxhash64("id", "table", F.lit(turn)), F.col("blocks")).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("with <> own or blocks = 1")
+        .withColumn("task", F.xxhash64("label", "table", "side", F.least("own", "with"), F.greatest("own", "with")))
     )
     return staged(_compare_groups(tasks, NEIGHBOURS, threshold), "compared-sides")
 
 
-def _compare_neighbours(graph: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _compare_neighbours(graph: DataFrame, vectors: DataFrame, threshold: float, turn: int) -> DataFrame:
     """Compare the neighbours of every vector, either way, with one another."""
     both = graph.select("id", "other").union(graph.select("other", "id")).distinct()
     popular = both.groupBy("id").count()
-    part = F.pmod(F.xxhash64("other"), F.ceil(F.col("count") / 64))
+    part = F.pmod(F.xxhash64("other", "id", F.lit(turn)), F.ceil(F.col("count") / 64))
     lists = both.join(popular, "id").withColumn("part", part)
     tasks = lists.select(F.xxhash64("id", "part").alias("task"), F.col("other").alias("id")).join(vectors, "id")
     return staged(_compare_groups(tasks, NEIGHBOURS // 2, threshold), "compared-neighbours")
@@ -195,7 +197,7 @@ def _components(vectors: DataFrame, dimension: int, threshold: float) -> DataFra
                 links = links.union(parts)
             parts = staged(connected_components(links), "components")
             graph = _nearest(found if graph is None else graph.union(found))
-            found = _compare_neighbours(graph, vectors, threshold)
+            found = _compare_neighbours(graph, vectors, threshold, turn)
         if _audit(vectors, parts, threshold, turn):
             return parts
 

@@ -88,6 +88,14 @@ def test_two_groups_of_copies_under_one_label_are_linked(spark, spread):
     assert got == {i: (79, 0, i == 0) for i in range(80)}
 
 
+@pytest.mark.parametrize("spread", [0, 0.001])
+def test_a_large_group_of_copies_stays_whole(spark, spread):
+    rng = np.random.default_rng(2)
+    copies = np.repeat(unit_vectors(1, rng), 3000, axis=0)
+    got = found_links(spark, np.concatenate([copies + spread * rng.standard_normal(copies.shape), unit_vectors(5000, rng)]))
+    assert all(got[i] == (2999, 0, i == 0) for i in range(3000))
+
+
 def check_neighbours(found, rows, k, least_recall):
     good = [(i, np.asarray(v, np.float32).astype(float)) for i, v, _ in rows if usable(v)]
     ids, vectors = np.array([g[0] for g in good]), np.stack([g[1] for g in good])

@@ -25,7 +25,7 @@ from ordertide.llm.vectors import matrix, usable_vectors
 
 NEIGHBOURS = 8
 BLOCK_ROWS = 500
-TABLES = 8
+MISSED_SHARE = 1e-5
 AUDIT_ROWS = 200
 ROUNDING = 1e-9
 
@@ -90,16 +90,22 @@ def _nearest(graph: DataFrame) -> DataFrame:
 
 
 def _compare_sides(rows: DataFrame, dimension: int, threshold: float, turn: int) -> DataFrame:
-    """Compare vectors with equal labels on the same side of random planes."""
+    """Compare vectors with equal labels on the same side of random planes.
+
+    There are as many tables of planes as it takes for a pair at the threshold
+    to meet in one of them but for a share of ``MISSED_SHARE``.
+    """
     largest = rows.groupBy("label").count().agg(F.max("count")).first()[0]
-    planes = max(0, int(np.ceil(np.log2(max(largest / 100, 1)))))
-    normals = np.random.default_rng(turn).standard_normal((dimension, TABLES * planes))
+    planes = max(0, int(np.ceil(np.log2(max(largest / BLOCK_ROWS, 1)))))
+    together = (1 - np.arccos(np.clip(threshold, -0.99, 1)) / np.pi) ** planes
+    tables = 1 if together == 1 else int(np.ceil(np.log(MISSED_SHARE) / np.log1p(-together)))
+    normals = np.random.default_rng(turn).standard_normal((dimension, tables * planes))
     weights = (1 << np.arange(planes, dtype=np.int64))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                signs = (matrix(batch.column("vector")) @ normals > 0).reshape(batch.num_rows, TABLES, planes)
+                signs = (matrix(batch.column("vector")) @ normals > 0).reshape(batch.num_rows, tables, planes)
                 yield batch.append_column("sides", pa.array(list((signs @ weights).astype(np.int64)), pa.list_(pa.int64())))
 
     schema = f"id long, vector {rows.schema['vector'].dataType.simpleString()}, label int, sides array<long>"

@@ -96,6 +96,14 @@ def test_a_large_group_of_copies_stays_whole(spark, spread):
     assert all(got[i] == (2999, 0, i == 0) for i in range(3000))
 
 
+def test_separate_pairs_in_a_large_label_are_all_found(spark):
+    rng = np.random.default_rng(3)
+    vectors = unit_vectors(38_000, rng)
+    pairs = at_cosine(vectors[:2000], rng.uniform(0.931, 0.96, 2000), rng)
+    got = found_links(spark, np.concatenate([vectors, pairs]))
+    assert all(got[i][0] >= 1 and got[i][1] == got[38_000 + i][1] for i in range(2000))
+
+
 def check_neighbours(found, rows, k, least_recall):
     good = [(i, np.asarray(v, np.float32).astype(float)) for i, v, _ in rows if usable(v)]
     ids, vectors = np.array([g[0] for g in good]), np.stack([g[1] for g in good])

@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product through an inverted multi-index.
 
 Both halves of the vectors are quantised separately, which gives a fine grid
-of cells from few centroids. A query visits centroid pairs in order of summed
-distance, kept in a heap, until the visited cells hold enough entries, and
-ranks those by the exact measure.
+of cells from few centroids. A query visits centroid pairs in order of the
+summed inner products that their cells can reach, kept in a heap, until the
+visited cells hold enough entries, and ranks those by the exact measure.
 """
 
 from __future__ import annotations
@@ -41,8 +41,24 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
+def _spreads(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Typical deviation from each centre in any one direction."""
+    nearest = _distances(points, centres).argmin(axis=1)
+    squares = ((points - centres[nearest]) ** 2).mean(axis=1) if points.shape[1] else np.zeros(len(points))
+    sizes = np.bincount(nearest, minlength=len(centres))
+    return np.sqrt(np.bincount(nearest, weights=squares, minlength=len(centres)) / np.maximum(sizes, 1))
+
+
+def _reach(queries: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> np.ndarray:
+    """Negative inner products that entries near each centre reach, two deviations above its own.
+
+    Distances would put long vectors last, which have the largest products.
+    """
+    return -(queries @ centres.T) - 2 * np.linalg.norm(queries, axis=1, keepdims=True) * spreads
+
+
 def _visited(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough: float) -> np.ndarray:
-    """Cells in order of summed distance until they hold ``enough`` entries."""
+    """Cells in order of the summed halves until they hold ``enough`` entries."""
     a, b = np.argsort(first), np.argsort(second)
     near, far = first[a], second[b]
     heap, out, held = [(near[0] + far[0], 0, 0)], [], 0
@@ -89,6 +105,7 @@ def nearest_neighbours(
     points = matrix(sample.column("vector"))
     half = max(points.shape[1] // 2, 1)
     left, right = _centroids(points[:, :half], CENTROIDS), _centroids(points[:, half:], CENTROIDS)
+    left_spreads, right_spreads = _spreads(points[:, :half], left), _spreads(points[:, half:], right)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +136,7 @@ def nearest_neighbours(
             if not batch.num_rows:
                 continue
             own = matrix(batch.column("vector"))
-            near, far = _distances(own[:, :half], left), _distances(own[:, half:], right)
+            near, far = _reach(own[:, :half], left, left_spreads), _reach(own[:, half:], right, right_spreads)
             cells = [_visited(a, b, sizes, enough) for a, b in zip(near, far)]
             blocks = [np.unique(np.concatenate([first_block[c] + p for p in range(int(parts[c].max()))])) for c in cells]
             yield batch.select(["id", "vector"]).append_column("cells", pa.array(cells, pa.list_(pa.int32()))).append_column(

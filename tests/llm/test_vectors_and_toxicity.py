@@ -131,6 +131,15 @@ def test_nearest_vectors_reach_their_recall(spark, folder):
     check_neighbours(found, list(zip(rows.vec_id, rows.embedding, rows.label)), 20, 0.93)
 
 
+@pytest.mark.parametrize("sigma", [0.7, 1])
+def test_nearest_vectors_of_very_different_lengths(spark, sigma):
+    rng = np.random.default_rng(4)
+    vectors = unit_vectors(4000, rng) * rng.lognormal(0, sigma, (4000, 1))
+    rows = [(i, v, 1) for i, v in enumerate(vectors.tolist())]
+    found = vector_index.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "id % 20 = 0").collect()
+    check_neighbours(found, rows, 20, 0.95)
+
+
 def test_nearest_vectors_with_ties_blocks_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(vector_index, "BLOCK_ROWS", 100)
     monkeypatch.setattr(vector_index, "QUERY_ROWS", 10)

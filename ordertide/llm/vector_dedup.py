@@ -11,6 +11,7 @@ Members of a component are finally compared with all of it to count links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ordertide.llm.components import connected_components
 from ordertide.llm.grouped import sorted_groups
 from ordertide.llm.staging import staged
-from ordertide.llm.vectors import matrix, usable_vectors
+from ordertide.llm.vectors import by_length, matrix, usable_vectors
 
 NEIGHBOURS = 8
 BLOCK_ROWS = 500
@@ -208,29 +209,36 @@ def _components(vectors: DataFrame, dimension: int, threshold: float) -> DataFra
             return parts
 
 
+def _linked_vectors(rows: DataFrame, dimension: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """``id, first`` of copies, and ``first, component, n_links`` of distinct vectors with links."""
+    vectors = staged(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    parts = _components(vectors, dimension, threshold)
+    members = (
+        vectors.join(parts.toDF("id", "component"), "id", "left").where("component is not null or copies > 1")
+        .withColumn("component", F.coalesce("component", "id"))
+    )
+    repeated = vectors.where("copies > 1").select("label", "vector", F.col("id").alias("first"))
+    copies = rows.join(repeated, ["label", "vector"]).select("id", "first")
+    return copies, _count_links(members, threshold).withColumnRenamed("id", "first")
+
+
 def near_duplicate_vectors(df: DataFrame, threshold: float, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Link vectors of equal ``label`` whose cosine is at least ``threshold``.
 
     Returns ``id, n_links, component_id, kept`` for every row: how many others
     it is linked with, the smallest id it reaches, and whether that is its own.
-    Vectors that are null, zero, of another length or not finite, and rows
-    without a label, have no links. The search goes on with new planes until a
+    Vectors of each length are searched by themselves. Those that are null,
+    zero or not finite, and rows without a label, have no links. The search goes on with new planes until a
     brute-force audit of ``AUDIT_ROWS`` vectors misses none of their links.
     """
     every = df.select(F.col(id_column).alias("id"))
     rows = staged(usable_vectors(df, id_column, vector_column).where("label is not null").withColumn("label", F.col("label").cast("int")), "vectors")
-    one = rows.select(F.size("vector")).first()
-    if one is None:
+    found = [_linked_vectors(own, length, threshold) for length, own in by_length(rows)]
+    if not found:
         return every.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    vectors = staged(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    parts = _components(vectors, one[0], threshold)
-    members = (
-        vectors.join(parts.toDF("id", "component"), "id", "left").where("component is not null or copies > 1")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
-    repeated = vectors.where("copies > 1").select("label", "vector", F.col("id").alias("first"))
-    copies = rows.join(repeated, ["label", "vector"]).groupBy("id").agg(F.min("first").alias("first"))
-    linked = _count_links(members, threshold).withColumnRenamed("id", "first")
+    copies, linked = (reduce(DataFrame.union, tables) for tables in zip(*found))
+    copies = copies.groupBy("id").agg(F.min("first").alias("first"))
+    linked = linked.groupBy("first").agg(F.min("component").alias("component"), F.max("n_links").alias("n_links"))
     return every.join(copies, "id", "left").withColumn("first", F.coalesce("first", "id")).join(linked, "first", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.expr("id = component"), F.lit(True)).alias("kept"),

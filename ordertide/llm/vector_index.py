@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordertide.llm.grouped import sorted_groups
 from ordertide.llm.staging import staged
-from ordertide.llm.vectors import matrix, usable_vectors
+from ordertide.llm.vectors import by_length, matrix, usable_vectors
 
 CENTROIDS = 32
 SAMPLE_ROWS = 20_000
@@ -95,13 +96,18 @@ def nearest_neighbours(
     ``is_query`` is a SQL condition on ``id``. Returns ``query_id, rank, id,
     score``. Centroids are fitted on at most ``SAMPLE_ROWS`` rows, and every
     row is indexed. ``visited_share`` is the share of entries a query ranks:
-    more finds more. Vectors that are null, zero, of another length or not
-    finite take no part; a lone vector has no neighbours.
+    more finds more. Vectors of each length are searched by themselves. Those
+    that are null, zero or not finite take no part; a lone one has no neighbours.
     """
     rows = usable_vectors(df, id_column, vector_column).select("id", "vector")
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()
-    if not sample.num_rows:
+    found = [_nearest_of_one_length(own, is_query, k, visited_share) for _, own in by_length(rows)]
+    if not found:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    return reduce(DataFrame.union, found)
+
+
+def _nearest_of_one_length(rows: DataFrame, is_query: str, k: int, visited_share: float) -> DataFrame:
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()
     points = matrix(sample.column("vector"))
     half = max(points.shape[1] // 2, 1)
     left, right = _centroids(points[:, :half], CENTROIDS), _centroids(points[:, half:], CENTROIDS)

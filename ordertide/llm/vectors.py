@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``id, vector`` of rows with an id and a finite, non-zero vector of the most common length."""
+    """``id, vector`` of rows with an id and a finite, non-zero vector."""
     rows = df.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"), *(c for c in df.columns if c == "label"))
-    rows = rows.where(
+    return rows.where(
         "id is not null and exists(vector, x -> x <> 0) and "
         "forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
-    common = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (common["n"] if common else 0))
+
+
+def by_length(rows: DataFrame) -> list[tuple[int, DataFrame]]:
+    """Each length that at least two vectors have, with its rows; others cannot be compared."""
+    lengths = rows.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect()
+    return [(n, rows.where(F.size("vector") == n)) for n, _ in lengths]
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:

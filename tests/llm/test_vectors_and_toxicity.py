@@ -104,6 +104,19 @@ def test_separate_pairs_in_a_large_label_are_all_found(spark):
     assert all(got[i][0] >= 1 and got[i][1] == got[38_000 + i][1] for i in range(2000))
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    long, short = unit_vectors(60, rng), unit_vectors(40, rng)[:, :16]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate([*long, *short, *short, np.ones(3)])]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.id: tuple(r)[1:] for r in vector_dedup.near_duplicate_vectors(df, 0.93).collect()}
+    alone = {i: (0, i, True) for i in [*range(60), 140]}
+    assert got == alone | {i: (1, 60 + (i - 60) % 40, i < 100) for i in range(60, 140)}
+    near = vector_index.nearest_neighbours(df, "id % 20 = 0", 5, visited_share=1.0).collect()
+    assert {r.query_id for r in near} == {0, 20, 40, 60, 80, 100, 120}
+    assert all((r.query_id < 60) == (r.id < 60) for r in near) and len(near) == 35
+
+
 def check_neighbours(found, rows, k, least_recall):
     good = [(i, np.asarray(v, np.float32).astype(float)) for i, v, _ in rows if usable(v)]
     ids, vectors = np.array([g[0] for g in good]), np.stack([g[1] for g in good])

@@ -56,8 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_common_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without 200-byte strings that repeat; characters cut in half go too."""
-    text = F.expr(r"replace(make_valid_utf8(cast(kept as string)), '�', '')")
-    return _with_new_text(remove_repeated_passages(_carrying(docs), length=200), text, docs)
+    kept = remove_repeated_passages(_carrying(docs), length=200, whole_characters=True)
+    return _with_new_text(kept, F.col("kept").cast("string"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -138,14 +138,25 @@ def _repeats(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     )
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def _whole_characters(raw: bytes, first: int, stop: int) -> tuple[int, int]:
+    """A span of UTF-8 bytes, widened to the characters that it cuts in half."""
+    while 0 < first < len(raw) and raw[first] & 0xC0 == 0x80:
+        first -= 1
+    while stop < len(raw) and raw[stop] & 0xC0 == 0x80:
+        stop += 1
+    return first, stop
+
+
+def remove_repeated_passages(
+    docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_BYTES, whole_characters: bool = False
+) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that starts anywhere else too.
 
     Texts are UTF-8 bytes, null counting as empty; strings never cross texts,
     may overlap, and are judged on the input. Returns ``doc_id, n_bytes,
     n_removed, n_spans, kept`` and, if ``docs`` has a column ``carried``, that
     too. ``kept`` holds the remaining bytes, which may start or end inside a
-    character. Rows without a ``doc_id`` are unchanged and
+    character; with ``whole_characters``, those cut in half are removed too. Rows without a ``doc_id`` are unchanged and
     give no copies.
     """
     carried = [f for f in docs.schema.fields if f.name == "carried"]
@@ -176,9 +187,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, shard_bytes: in
                     for first, stop in zip(spans.values.field("first").to_pylist(), spans.values.field("stop").to_pylist()):
                         if first > last:
                             runs += 1
+                        last = max(last, stop)
+                        if whole_characters:
+                            first, stop = _whole_characters(raw, first, stop)
                         if first > upto:
                             kept.append(raw[upto:first])
-                        upto = last = max(upto, stop)
+                        upto = max(upto, stop)
                 kept.append(raw[upto:])
                 out = b"".join(kept)
                 rows.append((len(raw), len(raw) - len(out), runs, out))

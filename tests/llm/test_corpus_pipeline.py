@@ -31,6 +31,14 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark):
     assert {r.doc_id for r in packed.collect()} == set(left)
 
 
+def test_only_characters_cut_by_removed_passages_go(spark):
+    # Made-up texts with U+FFFD of their own. é and ũ end with the same byte, è and é begin with the same.
+    texts = {1: own("a") + " �é" + PASSAGE + "è� end", 2: own("b") + " �ũ" + PASSAGE + "é� end", 3: "clean � text"}
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in texts.items()], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_common_passages(spark, docs, "").collect()}
+    assert left == {1: own("a") + " �� end", 2: own("b") + " �� end", 3: texts[3]}
+
+
 def test_pipeline_runs_over_tables_and_nothing(spark):
     for folder in ("sf0.01", "odd"):
         assert corpus_pipeline.run(spark, f"{data_dir()}/{folder}").count() > 500

@@ -75,20 +75,31 @@ def _best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
 
 
 def _drain(lengths: np.ndarray, bins: np.ndarray, count: int, capacity: int) -> np.ndarray:
-    """Empty as many bins as exchanges with fuller bins allow."""
+    """Empty as many bins as exchanges with fuller bins allow.
+
+    A bin without an exchange is tried again once others have changed, so the
+    search ends only where no bin has one.
+    """
     fill = np.bincount(bins, weights=lengths, minlength=count).astype(np.int64)
     fewest = -(-int(lengths.sum()) // capacity)
-    stuck = np.zeros(count, bool)
+    stuck, moved_since = np.zeros(count, bool), False
     while np.count_nonzero(fill) > fewest:
         candidates = np.flatnonzero((fill > 0) & (fill < capacity) & ~stuck)
-        if len(candidates) < 2:
-            break
+        if not len(candidates):
+            if not moved_since:
+                break
+            stuck[:], moved_since = False, False
+            continue
         source = candidates[np.argmin(fill[candidates])]
         own = np.flatnonzero(bins == source)
         room = np.where((fill >= fill[source]) & (fill < capacity), capacity - fill, 0)
         room[source] = 0
         singles = [((int(i),), int(lengths[i])) for i in own]
-        pairs = [((int(i), int(j)), int(lengths[i] + lengths[j])) for k, i in enumerate(own) for j in own[k + 1:k + 33]]
+        a, b = np.triu_indices(len(own), 1)
+        sums, at = np.unique(lengths[own[a]] + lengths[own[b]], return_index=True)  # equal sums allow the same exchanges
+        pairs = [((int(own[a[k]]), int(own[b[k]])), int(size)) for k, size in zip(at, sums)]
+        open_pieces = np.flatnonzero(room[bins] > 0)
+        open_lengths, open_rooms = lengths[open_pieces], room[bins[open_pieces]]
         best: tuple = (0,)
         for movers, size in singles + pairs:
             if len(movers) == 1:
@@ -96,12 +107,11 @@ def _drain(lengths: np.ndarray, bins: np.ndarray, count: int, capacity: int) ->
                 if len(fits):
                     best = (capacity + size, movers, None, fits[np.argmin(room[fits])])
                     break
-            gain = size - lengths
-            good = np.flatnonzero((gain > 0) & (gain <= room[bins]))
-            if len(good):
-                other = good[np.argmax(gain[good])]
-                if gain[other] > best[0]:
-                    best = (gain[other], movers, other, bins[other])
+            gain = size - open_lengths
+            gain[gain > open_rooms] = 0
+            if len(gain) and (most := gain.max()) > best[0]:
+                other = open_pieces[gain.argmax()]
+                best = (most, movers, other, bins[other])
         if len(best) == 1:
             stuck[source] = True
             continue
@@ -112,6 +122,7 @@ def _drain(lengths: np.ndarray, bins: np.ndarray, count: int, capacity: int) ->
             bins[other] = source
         fill[target] += moved
         fill[source] -= moved
+        moved_since = True
     return bins
 
 

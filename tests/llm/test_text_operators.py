@@ -147,6 +147,27 @@ def test_exchanges_empty_sequences_that_best_fit_leaves():
     assert len(set(packing.pack_lengths(lengths, 2048)[0].tolist())) < greedy
 
 
+def has_exchange(lengths, bins, capacity):
+    """Whether one or two pieces of a sequence could move to, or for a shorter piece of, one at least as full."""
+    fill = np.bincount(bins, weights=lengths).astype(int)
+    for source in np.flatnonzero((fill > 0) & (fill < capacity)):
+        own = lengths[bins == source]
+        room = np.where((fill >= fill[source]) & (np.arange(len(fill)) != source), capacity - fill, 0)
+        sizes = np.unique(np.r_[own, [a + b for k, a in enumerate(own) for b in own[k + 1:]]].astype(int))
+        gains = sizes[:, None] - lengths
+        if (room >= own.min()).any() or ((gains > 0) & (gains <= room[bins])).any():
+            return True
+    return False
+
+
+def test_packing_ends_where_no_exchange_is_left():
+    for seed in range(40):
+        lengths = np.random.default_rng(seed).integers(20, 70, 60)
+        bins, _ = packing.pack_lengths(lengths, 100)
+        fewest = -(-lengths.sum() // 100)
+        assert len(set(bins.tolist())) == fewest or not has_exchange(lengths, bins, 100)
+
+
 def test_pieces_equal_the_library(spark, odd_documents, no_documents, vocabulary):
     file = vocabulary("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=file)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm import (
+    fill_middle,
     line_dedup,
     near_duplicates,
     packing,
@@ -21,6 +22,7 @@ from ordertide.llm import (
     sharding,
     token_files,
     toxicity,
+    url_rules,
     vector_dedup,
     vector_index,
 )
@@ -30,6 +32,15 @@ from ordertide.sources.tables import table_path
 SEQUENCE_TOKENS = 2048
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+FILL_MIDDLE_SEED = 7
+# Verdict, host and path of the rules that pages are judged by.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def _vocabulary(name: str) -> str:
@@ -108,3 +119,14 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     found = vector_index.nearest_neighbours(spark.read.parquet(table_path(folder, "embeddings")), "id % 20 = 0", k=20)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def fill_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents rearranged so that their middle comes last, and of the texts restored from that."""
+    return fill_middle.rearranged_digests(_documents(spark, folder), FILL_MIDDLE_SEED)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_rules.url_verdicts(spark.read.parquet(table_path(folder, "pages")), rules)

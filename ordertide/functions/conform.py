@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.schema import MONEY, ORDER_COLUMNS, REQUIRED_FIELDS, TEXT_LIMITS
+from ordertide.schema import ORDER_COLUMNS, REQUIRED_FIELDS, TEXT_LIMITS
 
 # Text patterns of the numeric and date fields.
 # They end with \z, as $ would also accept a line break at the end of a date.
@@ -79,7 +79,7 @@ def type_money(token: Column) -> Column:
 
     The third decimal digit alone decides the rounding, so later ones are cut from the text.
     """
-    return F.round(F.regexp_replace(token, r"(\.[0-9]{3})[0-9]+", "$1").try_cast("decimal(38,3)"), 2).try_cast(MONEY)
+    return F.round(F.regexp_replace(token, r"(\.[0-9]{3})[0-9]+", "$1").try_cast("decimal(38,3)"), 2).try_cast("decimal(10,2)")
 
 
 def type_iso_date(token: Column) -> Column:

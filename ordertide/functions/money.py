@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordertide.schema import MONEY, MONEY_SUM
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -19,12 +17,12 @@ def line_total(quantity: Column | str = "quantity", unit_price: Column | str = "
 
 def money_sum(column: Column | str = "total_amount") -> Column:
     """Sum of money as ``decimal(20,2)``; NULL when every input is NULL."""
-    return F.sum(column).cast(MONEY_SUM)
+    return F.sum(column).cast("decimal(20,2)")
 
 
 def money_sum_or_zero(column: Column | str = "total_amount") -> Column:
     """Sum of money that is 0 rather than NULL over no values."""
-    return F.coalesce(F.sum(column), F.lit(0)).cast(MONEY_SUM)
+    return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(20,2)")
 
 
 def average_in_cents(total: Column, count: Column) -> Column:
@@ -33,7 +31,7 @@ def average_in_cents(total: Column, count: Column) -> Column:
     Dividing the exact sum avoids the double rounding of ``round(avg(x), 2)``:
     Spark's decimal ``avg`` already rounds to six places.
     """
-    return F.round(F.try_divide(total, count.cast("decimal(20,0)")), 2).cast(MONEY)
+    return F.round(F.try_divide(total, count.cast("decimal(20,0)")), 2).cast("decimal(10,2)")
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:

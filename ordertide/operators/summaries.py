@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import average_in_cents, exact_ratio, money_sum
-from ordertide.operators.keyed import upsert
 from ordertide.schema import CITY_MONTH_REVENUE_SCHEMA, CITY_REVENUE_SCHEMA, DAILY_SALES_SCHEMA
 
 
@@ -102,23 +101,50 @@ def summaries_long(daily: DataFrame, city: DataFrame) -> DataFrame:
     return d.unionByName(c)
 
 
+def replace_touched(prior: DataFrame, fresh: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
+    """``prior`` with the rows of touched keys taken from ``fresh``; touched keys without a fresh row keep theirs.
+
+    All three meet in one aggregation instead of joins, so the work is a
+    single shuffle of summary rows and touched keys, combined map-side.
+    """
+    types = {f.name: f.dataType.simpleString() for f in prior.schema.fields}
+    values = [c for c in types if c not in keys]
+
+    def side(df: DataFrame, old: bool, new: bool) -> DataFrame:
+        def value(c: str, given: bool):
+            return (F.col(c) if given else F.lit(None)).cast(types[c])
+
+        return df.select(
+            *keys, F.lit(old).alias("_old"), F.lit(new).alias("_new"), F.lit(not old and not new).alias("_touched"),
+            *(value(c, old).alias(f"_old_{c}") for c in values), *(value(c, new).alias(f"_new_{c}") for c in values),
+        )
+
+    met = (
+        side(prior, True, False).unionByName(side(fresh, False, True)).unionByName(side(touched, False, False))
+        .groupBy(*keys)
+        .agg(*(F.max(c).alias(c) for c in ("_old", "_new", "_touched")),
+             *(F.max(f"{s}{c}").alias(f"{s}{c}") for c in values for s in ("_old_", "_new_")))
+    )
+    replaced = F.col("_touched") & F.col("_new")
+    return met.where(replaced | F.col("_old")).select(
+        *(c if c in keys else F.when(replaced, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in prior.columns)
+    )
+
+
 def refresh_daily_sales(prior: DataFrame, stored: DataFrame, touched_dates: DataFrame) -> DataFrame:
-    """Recompute the touched dates from all stored orders and upsert them into ``prior``.
+    """Recompute the touched dates from all stored orders and put them into ``prior``.
 
     A touched date with no stored orders keeps its prior row. ``stored``
     should already be narrowed to the touched months when the table is
     partitioned by month, so only those partitions are read.
     """
-    dates = touched_dates.select("order_date").distinct()
-    fresh = daily_sales(stored.join(dates, "order_date", "left_semi"))
-    return upsert(prior.select(*DAILY_SALES_SCHEMA.fieldNames()), fresh, "order_date")
+    prior = prior.select(*DAILY_SALES_SCHEMA.fieldNames())
+    return replace_touched(prior, daily_sales(stored), touched_dates, ["order_date"])
 
 
 def refresh_city_revenue(prior: DataFrame, stored: DataFrame, touched_cities: DataFrame) -> DataFrame:
-    """Recompute the touched cities from all stored orders and upsert them into ``prior``."""
-    cities = touched_cities.select("city").distinct()
-    fresh = city_revenue(stored.select("city", "total_amount").join(cities, "city", "left_semi"))
-    return upsert(prior.select(*CITY_REVENUE_SCHEMA.fieldNames()), fresh, "city")
+    """Recompute the touched cities from all stored orders and put them into ``prior``."""
+    return replace_touched(prior.select(*CITY_REVENUE_SCHEMA.fieldNames()), city_revenue(stored), touched_cities, ["city"])
 
 
 def city_month_revenue(orders: DataFrame) -> DataFrame:
@@ -129,35 +155,23 @@ def city_month_revenue(orders: DataFrame) -> DataFrame:
 
 
 def refresh_city_month_revenue(prior: DataFrame, stored_in_months: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Recompute the given (city, order_month) pairs from stored orders and upsert them into ``prior``.
+    """Recompute the given (city, order_month) pairs from stored orders and put them into ``prior``.
 
     ``stored_in_months`` needs to hold only the stored orders of the months
     in ``pairs``: an order belongs to exactly one month.
     """
-    keys = pairs.select("city", "order_month").distinct()
-    month = F.trunc("order_date", "month")
-    fresh = city_month_revenue(
-        stored_in_months.select("city", "order_date", "total_amount")
-        .withColumn("order_month", month)
-        .join(keys, ["city", "order_month"], "left_semi")
-        .drop("order_month")
-    )
-    return upsert(prior.select(*CITY_MONTH_REVENUE_SCHEMA.fieldNames()), fresh, ["city", "order_month"])
+    prior = prior.select(*CITY_MONTH_REVENUE_SCHEMA.fieldNames())
+    return replace_touched(prior, city_month_revenue(stored_in_months), pairs, ["city", "order_month"])
 
 
 def refresh_city_revenue_from_months(prior: DataFrame, city_months: DataFrame, touched_cities: DataFrame) -> DataFrame:
-    """Recompute touched cities as the sum of their month rows and upsert them into ``prior``.
+    """Recompute touched cities as the sum of their month rows and put them into ``prior``.
 
     Equal to ``refresh_city_revenue`` over all stored orders when
     ``city_months`` is current, but reads only the small per-month table.
     """
-    cities = touched_cities.select("city").distinct()
-    fresh = (
-        city_months.join(cities, "city", "left_semi")
-        .groupBy("city")
-        .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
-    )
-    return upsert(prior.select(*CITY_REVENUE_SCHEMA.fieldNames()), fresh, "city")
+    fresh = city_months.groupBy("city").agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+    return replace_touched(prior.select(*CITY_REVENUE_SCHEMA.fieldNames()), fresh, touched_cities, ["city"])
 
 
 def summary_drift(prior_daily: DataFrame, prior_city: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,12 +10,15 @@ drops orphan keys.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.operators.keyed import known_keys, malformed_lines, stored_orders
 from ordertide.operators.summaries import all_summaries
 from ordertide.schema import ORDER_COLUMNS
+from ordertide.session import run_together
 from ordertide.sources.files import HalfMovedError
 from ordertide.sources.warehouse import Warehouse, new_run_id
 
@@ -34,14 +37,21 @@ def full_load(spark: SparkSession, warehouse: Warehouse, order_file: DataFrame,
     counters = None
     try:
         bad = malformed_lines(order_file).select("line_no", *ORDER_COLUMNS, "malformed_fields")
-        warehouse.quarantine(warehouse.stage(bad, run_id, "malformed"), label, run_id)
         candidates = stored_orders(order_file)
-        stored_keys = warehouse.orders().select("order_id")
-        unknown = candidates.join(known_keys(stored_keys, candidates), "order_id", "left_anti")
-        inserted = warehouse.stage_orders(unknown, run_id)
-        counters = {"received": order_file.count(), "loaded": inserted.count()}
-        for name, rows in all_summaries(warehouse.orders().unionByName(inserted)).items():
-            warehouse.stage_summary(name, rows, run_id)
+        unknown = candidates.join(known_keys(warehouse.order_ids(), candidates), "order_id", "left_anti")
+        _, inserted, received = run_together(
+            spark,
+            lambda: warehouse.quarantine(warehouse.stage(bad, run_id, "malformed"), label, run_id),
+            lambda: warehouse.stage_orders(unknown, run_id),
+            order_file.count,
+        )
+        counters = {"received": received, "loaded": inserted.count()}
+        summaries = all_summaries(warehouse.orders().unionByName(inserted))
+        run_together(
+            spark,
+            lambda: warehouse.stage_order_ids(inserted, run_id),
+            *(partial(warehouse.stage_summary, name, rows, run_id) for name, rows in summaries.items()),
+        )
         warehouse.log(run_id, label, counters, PUBLISHING)
         with warehouse.published(run_id):
             warehouse.log(run_id, label, counters, LOADED if counters["loaded"] else NOTHING_TO_LOAD)

@@ -16,7 +16,8 @@ stored by the first batch holding a valid copy of it, this gives exactly the
 per-batch results of a loop over batches, in one set-based plan whose work
 does not grow with the number of batches.
 
-The job stages the classified lines, writes rejects, stages the orders to
+The job stages the typed lines, looks their ids up in the folders of stored ids
+that they fall into, stages the classified lines, writes rejects, stages the orders to
 append and the refreshed summaries, and only then publishes; see ``ordertide.sources.warehouse``.
 """
 
@@ -26,14 +27,14 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ordertide.functions.conform import conform
 from ordertide.functions.rules import Rule
 from ordertide.functions.running import running_sum
-from ordertide.operators.keyed import first_per_key, flag_existing
+from ordertide.operators.keyed import first_per_key, known_keys
 from ordertide.operators.quality import rejection_reason
 from ordertide.operators.summaries import (
     all_summaries,
@@ -42,8 +43,9 @@ from ordertide.operators.summaries import (
     refresh_daily_sales,
 )
 from ordertide.schema import LOAD_COUNTERS, ORDER_COLUMNS, TEXT_ORDER_SCHEMA
+from ordertide.session import run_together
 from ordertide.sources.files import HalfMovedError
-from ordertide.sources.warehouse import Warehouse, new_run_id
+from ordertide.sources.warehouse import Warehouse, id_block, log_row, new_run_id
 
 log = logging.getLogger(__name__)
 
@@ -69,27 +71,37 @@ def conform_landing(landing: DataFrame) -> DataFrame:
     return conform(landing, keep=keep)
 
 
-def flag_lines(conformed: DataFrame, stored_keys: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
-    """Conformed lines plus ``_stored`` (the id is stored) and ``_reason`` (why the line would be rejected)."""
-    flagged = flag_existing(conformed, stored_keys, out="_stored")
-    return flagged.withColumn("_reason", rejection_reason(rules))
+def judged_alone(conformed: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    """Conformed lines plus ``_reason``: why a line would be rejected if its id is new, ``""`` if it would not."""
+    return conformed.withColumn("_reason", rejection_reason(rules))
 
 
-def judge_lines(flagged: DataFrame, sequential: bool = False) -> DataFrame:
-    """Add ``outcome``, ``error_reason``, ``first_batch`` and ``is_first`` to flagged lines.
+def classify_lines(judged: DataFrame, stored_keys: DataFrame, sequential: bool = False) -> DataFrame:
+    """Add ``outcome`` (existing, rejected, valid), ``error_reason``, ``first_batch`` and ``is_first`` to judged lines.
+
+    ``is_first`` marks the line whose copy is inserted for its ``order_id``
+    (both copies of a line delivered twice carry it). ``first_batch`` is the
+    batch that stores the id, NULL when none does. ``judged`` is read several
+    times, so it should be a written table.
 
     The first valid arrival per id is found with a partial-then-final group
     limit and joined back on the id, so a hot id is trimmed map-side and its
-    join partition can be split by adaptive execution.
+    join partition can be split by adaptive execution. Lines without an id
+    match nothing and stay out of the joins, where they would share one task.
     """
-    candidates = flagged.filter(~F.col("_stored") & (F.col("_reason") == ""))
-    firsts = first_per_key(candidates.select("order_id", *ARRIVAL), "order_id", ARRIVAL).select(
-        "order_id", F.col("batch_id").alias("first_batch"), F.col("line_no").alias("_first_line")
+    with_id = judged.filter(F.col("order_id").isNotNull())
+    known = known_keys(stored_keys, with_id).withColumn("_stored", F.lit(True))
+    valid = with_id.filter(F.col("_reason") == "").select("order_id", *ARRIVAL)
+    firsts = first_per_key(valid, "order_id", ARRIVAL).select(
+        "order_id", F.col("batch_id").alias("_first_batch"), F.col("line_no").alias("_first_line")
     )
-    joined = flagged.join(firsts, "order_id", "left")
-    existing = F.col("_stored")
+    joined = with_id.join(known, "order_id", "left").join(firsts, "order_id", "left").unionByName(
+        judged.filter(F.col("order_id").isNull()), allowMissingColumns=True
+    )
+    stored = F.coalesce("_stored", F.lit(False))
+    existing = stored
     if sequential:
-        existing = existing | F.coalesce(F.col("first_batch") < F.col("batch_id"), F.lit(False))
+        existing = stored | F.coalesce(F.col("_first_batch") < F.col("batch_id"), F.lit(False))
     outcome = F.when(existing, F.lit(EXISTING)).when(F.col("_reason") == "", F.lit(VALID)).otherwise(F.lit(REJECTED))
     is_first = (
         (F.col("outcome") == VALID)
@@ -97,28 +109,15 @@ def judge_lines(flagged: DataFrame, sequential: bool = False) -> DataFrame:
         & (F.col("line_no") == F.col("_first_line"))
     )
     return (
-        joined.withColumn("outcome", outcome)
-        .withColumn("error_reason", F.when(F.col("outcome") == REJECTED, F.col("_reason")))
-        .withColumn("is_first", F.coalesce(is_first, F.lit(False)))
-        .drop("_stored", "_reason", "_first_line")
+        joined.withColumns({"outcome": outcome, "first_batch": F.when(~stored, F.col("_first_batch"))})
+        .withColumns({
+            "error_reason": F.when(F.col("outcome") == REJECTED, F.col("_reason")),
+            "is_first": F.coalesce(is_first, F.lit(False)),
+        })
+        .drop("_stored", "_reason", "_first_batch", "_first_line")
     )
 
 
-def classify_lines(
-    conformed: DataFrame,
-    stored_keys: DataFrame,
-    sequential: bool = False,
-    rules: list[Rule] | None = None,
-) -> DataFrame:
-    """Add ``outcome`` (existing, rejected, valid), ``error_reason`` and ``is_first`` to conformed lines.
-
-    ``is_first`` marks the line whose copy is inserted for its ``order_id``
-    (both copies of a line delivered twice carry it). ``first_batch`` is the
-    batch that stores the id, NULL when none does.
-    """
-    return judge_lines(flag_lines(conformed, stored_keys, rules), sequential)
-
-
 def inserted_orders(classified: DataFrame) -> DataFrame:
     """One row per inserted ``order_id`` with its twelve typed columns and its ``batch_id``."""
     return classified.filter(F.col("is_first")).dropDuplicates(["order_id"]).select(*ORDER_COLUMNS, "batch_id")
@@ -140,19 +139,24 @@ def _status(loaded: F.Column) -> F.Column:
     return F.when(loaded > 0, F.lit(LOADED)).otherwise(F.lit(NOTHING_TO_LOAD))
 
 
-def _counter_aggregates() -> list[F.Column]:
+def _line_counts() -> list[F.Column]:
     return [
         F.count(F.lit(1)).alias("received"),
         F.count_if(F.col("outcome") == EXISTING).alias("already_existing"),
         F.count_if(F.col("outcome") == VALID).alias("valid"),
         F.count_if(F.col("outcome") == REJECTED).alias("rejected"),
-        # Copies of a line delivered twice share the id, so count ids, not rows.
-        F.count_distinct(F.when(F.col("is_first"), F.col("order_id"))).alias("loaded"),
     ]
 
 
-def _counter_columns() -> list:
-    return [
+def counters_by_batch(classified: DataFrame, stored_before: int) -> DataFrame:
+    """Per ``batch_id`` counters of a sequential load; ``stored_before`` grows by each batch's loads."""
+    # Copies of a line delivered twice share the id, so count ids, not rows.
+    loaded = F.count_distinct(F.when(F.col("is_first"), F.col("order_id"))).alias("loaded")
+    per = classified.groupBy("batch_id").agg(*_line_counts(), loaded)
+    per = running_sum(per, ["batch_id"], "loaded", "_loaded_before", inclusive=False)
+    return per.select(
+        "batch_id",
+        (F.lit(stored_before) + F.col("_loaded_before")).cast("bigint").alias("stored_before"),
         "received",
         "already_existing",
         (F.col("received") - F.col("already_existing")).alias("new"),
@@ -160,32 +164,14 @@ def _counter_columns() -> list:
         "rejected",
         "loaded",
         _status(F.col("loaded")).alias("status"),
-    ]
-
-
-def load_counters(classified: DataFrame, stored_before: int) -> DataFrame:
-    """One row of counters over all lines, and a status."""
-    counts = classified.agg(*_counter_aggregates())
-    return counts.select(F.lit(stored_before).cast("bigint").alias("stored_before"), *_counter_columns())
-
-
-def counters_by_batch(classified: DataFrame, stored_before: int) -> DataFrame:
-    """Per ``batch_id`` counters of a sequential load; ``stored_before`` grows by each batch's loads."""
-    per = classified.groupBy("batch_id").agg(*_counter_aggregates())
-    per = running_sum(per, ["batch_id"], "loaded", "_loaded_before", inclusive=False)
-    return per.select(
-        "batch_id",
-        (F.lit(stored_before) + F.col("_loaded_before")).cast("bigint").alias("stored_before"),
-        *_counter_columns(),
     )
 
 
 @dataclass
 class LoadResult:
-    """What an incremental load did: its run id, the folder of its rejects, and the orders stored since."""
+    """What an incremental load did: its run id, how it ended, and the orders stored since."""
 
     run_id: str
-    quarantined: str | None
     status: str
     stored_after: int
 
@@ -212,12 +198,6 @@ def finish_interrupted_publishes(warehouse: Warehouse) -> bool:
     return True
 
 
-def _months(dates: DataFrame) -> list[dt.date]:
-    """Distinct months of a set of dates: one per calendar month, so the list is small."""
-    rows = dates.select(F.trunc("order_date", "month").alias("m")).distinct().collect()
-    return [r["m"] for r in rows if r["m"] is not None]
-
-
 def incremental_load(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -249,32 +229,41 @@ def incremental_load(
         finish_interrupted_publishes(warehouse)
         stored_before = warehouse.orders().count()
     run_id = new_run_id()
-    counters_row: dict | None = None
+    counters: dict | None = None
     try:
-        stored_keys = warehouse.orders().select("order_id")
-        flagged = warehouse.stage(flag_lines(conform_landing(landing), stored_keys, rules), run_id, "flagged")
-        classified = warehouse.stage(judge_lines(flagged, sequential=sequential), run_id, "lines")
-        if sequential:
-            # One row per batch: kept as a staged table, only the totals reach the driver.
-            counters = warehouse.stage(counters_by_batch(classified, stored_before), run_id, "counters")
-            totals = counters.agg(*[F.sum(c).alias(c) for c in LOAD_COUNTERS if c != "stored_before"]).first()
-        else:
-            one_row = load_counters(classified, stored_before)
-            totals = one_row.first()
-            batch_id = next(iter(file_keys)) if file_keys else None
-            counters = spark.createDataFrame([totals], one_row.schema).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        counters_row = {c: int(totals[c] or 0) for c in LOAD_COUNTERS if c != "stored_before"}
-        counters_row["stored_before"] = stored_before
-        log_rows = _log_rows(run_id, label, counters, sequential, file_keys)
-        if on_malformed == "fail":
-            bad = classified.filter((F.col("outcome") == REJECTED) & (F.col("malformed_fields") != ""))
-            if not bad.isEmpty():
-                raise MalformedBatchError(f"malformed new lines in load {label}")
-        quarantined = None
-        if counters_row["rejected"]:
-            quarantined = warehouse.quarantine(rejected_lines(classified), label, run_id, by="batch_id")
-        if counters_row["loaded"]:
-            _stage_publish(warehouse, run_id, classified)
+        seen, found = Observation(), Observation()
+        judged = warehouse.stage(judged_alone(conform_landing(landing), rules).observe(
+            # At most as many folders as the table of stored ids has.
+            seen, F.collect_set(id_block(F.col("order_id")).cast("string")).alias("blocks"),
+        ), run_id, "judged")
+        stored_keys = warehouse.order_ids([int(b) for b in seen.get["blocks"]])
+        classified = warehouse.stage(classify_lines(judged, stored_keys, sequential).observe(
+            found, *_line_counts(),
+            F.count_if((F.col("outcome") == REJECTED) & (F.col("malformed_fields") != "")).alias("malformed"),
+            # One per calendar month.
+            F.collect_set(F.when(F.col("outcome") == VALID, F.date_format("order_date", "yyyy-MM-01"))).alias("months"),
+        ), run_id, "lines")
+        counters = {**found.get, "stored_before": stored_before, "loaded": 0}
+        counters["new"] = counters["received"] - counters["already_existing"]
+        if on_malformed == "fail" and counters["malformed"]:
+            raise MalformedBatchError(f"malformed new lines in load {label}")
+
+        def save_rejects() -> None:
+            if counters["rejected"] and file_keys:
+                names = {batch_id: key.rsplit("/", 1)[-1] for batch_id, key in file_keys.items()}
+                warehouse.quarantine_files(rejected_lines(classified), label, run_id, names)
+            elif counters["rejected"]:
+                warehouse.quarantine(rejected_lines(classified), label, run_id)
+
+        def stage_inserted() -> None:
+            if counters["valid"]:
+                months = [dt.date.fromisoformat(m) for m in counters["months"]]
+                counters["loaded"] = _stage_publish(warehouse, run_id, classified, months)
+
+        run_together(spark, save_rejects, stage_inserted)
+        status = LOADED if counters["loaded"] else NOTHING_TO_LOAD
+        log_rows = _log_rows(warehouse, run_id, label, classified, {**counters, "status": status}, sequential, file_keys)
+        if counters["loaded"]:
             if fail_before_publish:
                 raise RuntimeError("failure injected before publish")
             warehouse.append_log_rows(log_rows.withColumn("status", F.lit(PUBLISHING)))
@@ -284,43 +273,54 @@ def incremental_load(
         log.error("load %s stopped while publishing; the next load finishes it", label)
         raise
     except Exception as exc:
-        warehouse.log(run_id, label, counters_row, FAILED, message=str(exc))
+        warehouse.log(run_id, label, counters, FAILED, message=str(exc))
         warehouse.drop_staging(run_id)
         log.error("load %s failed: %s", label, exc)
         raise
     warehouse.drop_staging(run_id)
-    status = LOADED if counters_row["loaded"] else NOTHING_TO_LOAD
-    return LoadResult(run_id, quarantined, status, stored_before + counters_row["loaded"])
+    return LoadResult(run_id, status, stored_before + counters["loaded"])
 
 
-def _stage_publish(warehouse: Warehouse, run_id: str, classified: DataFrame) -> None:
-    """Stage the orders a load inserts and the summaries refreshed for what it touched."""
-    inserted = warehouse.stage_orders(inserted_orders(classified), run_id)
+def _stage_publish(warehouse: Warehouse, run_id: str, classified: DataFrame, months: list[dt.date]) -> int:
+    """Stage the orders a load inserts and the summaries refreshed for what it touched; return how many orders."""
+    count = Observation()
+    inserted = warehouse.stage_orders(inserted_orders(classified).observe(count, F.count(F.lit(1)).alias("rows")), run_id)
     touched = valid_new_lines(classified)
     # Every inserted order lies in a touched month, so the stored orders of
     # those months plus the inserted ones hold every order that changes.
-    after_in_months = warehouse.orders(_months(touched.select("order_date"))).unionByName(inserted)
-    daily = refresh_daily_sales(warehouse.daily_sales(), after_in_months, touched.select("order_date"))
-    warehouse.stage_summary("daily_sales", daily, run_id)
-    pairs = inserted.select("city", F.trunc("order_date", "month").alias("order_month"))
-    months = refresh_city_month_revenue(warehouse.city_month_revenue(), after_in_months, pairs)
-    staged_months = warehouse.stage_summary("city_month_revenue", months, run_id)
-    city = refresh_city_revenue_from_months(warehouse.city_revenue(), staged_months, touched.select("city"))
-    warehouse.stage_summary("city_revenue", city, run_id)
+    after_in_months = warehouse.orders(months).unionByName(inserted)
+
+    def refresh_days() -> None:
+        daily = refresh_daily_sales(warehouse.daily_sales(), after_in_months, touched.select("order_date"))
+        warehouse.stage_summary("daily_sales", daily, run_id)
+
+    def refresh_cities() -> None:
+        pairs = inserted.select("city", F.trunc("order_date", "month").alias("order_month"))
+        refreshed = refresh_city_month_revenue(warehouse.city_month_revenue(), after_in_months, pairs)
+        staged = warehouse.stage_summary("city_month_revenue", refreshed, run_id)
+        city = refresh_city_revenue_from_months(warehouse.city_revenue(), staged, touched.select("city"))
+        warehouse.stage_summary("city_revenue", city, run_id)
+
+    run_together(warehouse.spark, refresh_days, refresh_cities, lambda: warehouse.stage_order_ids(inserted, run_id))
+    return count.get["rows"]
 
 
 def _log_rows(
-    run_id: str, label: str, counters: DataFrame, sequential: bool, file_keys: dict[int, str] | None
+    warehouse: Warehouse, run_id: str, label: str, classified: DataFrame, counters: dict,
+    sequential: bool, file_keys: dict[int, str] | None,
 ) -> DataFrame:
     """The final run-log rows: one per batch for a sequential load, else one."""
+    if not sequential:
+        batch_id, key = next(iter(file_keys.items())) if file_keys else (None, label)
+        return log_row(warehouse.spark, {**counters, "run_id": run_id, "batch_key": key, "batch_id": batch_id})
     if file_keys:
         entries = [F.lit(v).cast(t) for batch_id, key in file_keys.items() for v, t in ((batch_id, "bigint"), (key, "string"))]
         batch_key = F.create_map(*entries)[F.col("batch_id")]
-    elif sequential:
-        batch_key = F.concat(F.lit(f"{label}/batch_id="), F.col("batch_id").cast("string"))
     else:
-        batch_key = F.lit(label)
-    return counters.select(
+        batch_key = F.concat(F.lit(f"{label}/batch_id="), F.col("batch_id").cast("string"))
+    # One row per batch, so it is kept as a staged table and not collected.
+    per_batch = warehouse.stage(counters_by_batch(classified, counters["stored_before"]), run_id, "counters")
+    return per_batch.select(
         F.lit(run_id).alias("run_id"),
         batch_key.alias("batch_key"),
         "batch_id",

@@ -25,11 +25,12 @@ from ordertide.plans.incremental import (
     conform_landing,
     incremental_load as run_incremental_load,
     inserted_orders,
+    judged_alone,
     run_log_counters,
     valid_new_lines,
 )
 from ordertide.schema import ORDER_COLUMNS, ORDER_SCHEMA
-from ordertide.session import new_run_folder
+from ordertide.session import new_run_folder, written_once
 from ordertide.sources.csv_io import read_csv, write_csv
 from ordertide.sources.tables import city_revenue_prior, daily_sales_prior, landing_orders, order_file
 from ordertide.sources.warehouse import Warehouse
@@ -77,14 +78,18 @@ def new_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed unknown landing lines to append, earliest arrival per id; no rule applies."""
-    lines = conformed_landing(spark, folder).filter(F.col("malformed_fields") == "")
+    lines = written_once(conformed_landing(spark, folder).filter(F.col("malformed_fields") == ""), "well-formed-lines")
     chosen = keyed.insert_if_absent(_stored_keys(spark, folder), lines, ["batch_id", "line_no"])
     return chosen.select(*ORDER_COLUMNS)
 
 
 def classified_landing(spark: SparkSession, folder: str, sequential: bool = False) -> DataFrame:
-    """Every landing row judged against stored orders: existing, rejected or valid."""
-    return classify_lines(conformed_landing(spark, folder), _stored_keys(spark, folder), sequential=sequential)
+    """Every landing row judged against stored orders: existing, rejected or valid.
+
+    The typed lines and the result are each written once, since what follows reads them several times.
+    """
+    judged = written_once(judged_alone(conformed_landing(spark, folder)), "judged-lines")
+    return written_once(classify_lines(judged, _stored_keys(spark, folder), sequential), "classified-lines")
 
 
 def affected_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,10 @@ CITY_MONTH_REVENUE_SCHEMA = StructType(
     ]
 )
 
+# Stored order ids, sorted in folders of neighbouring ids, so that a load reads
+# only the folders its own ids fall into.
+ORDER_ID_SCHEMA = StructType([StructField("order_id", LongType()), StructField("id_block", IntegerType())])
+
 LOAD_COUNTERS = [
     "stored_before",
     "received",
@@ -169,3 +173,8 @@ REQUIRED_FIELDS = [
     "total_amount",
     "delivery_days",
 ]
+
+
+def ddl(schema: StructType) -> str:
+    """A schema as text, which Spark takes much faster than the object when jobs are short."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

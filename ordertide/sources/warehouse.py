@@ -5,6 +5,8 @@ Layout under ``root``:
 * ``orders/order_month=<yyyy-MM-01>/``: stored orders, Parquet, partitioned
   by the first day of the order month so that a refresh of a few dates
   reads only their months.
+* ``order_ids/id_block=<n>/``: the stored ids alone, sorted. Neighbouring ids
+  share a folder, so a load reads only the folders its own ids fall into.
 * ``daily_sales/`` and ``city_revenue/``: the summaries, small Parquet tables.
 * ``city_month_revenue/``: revenue per city and order month, from which a
   load refreshes city revenue without reading months it did not touch.
@@ -30,7 +32,7 @@ import uuid
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -41,8 +43,10 @@ from ordertide.schema import (
     CITY_REVENUE_SCHEMA,
     DAILY_SALES_SCHEMA,
     ORDER_COLUMNS,
+    ORDER_ID_SCHEMA,
     ORDER_SCHEMA,
     RUN_LOG_SCHEMA,
+    ddl,
 )
 from ordertide.sources import files
 from ordertide.sources.csv_io import EXACT_TEXT_READ_OPTIONS, WRITE_OPTIONS
@@ -55,6 +59,14 @@ SUMMARIES = {
     "city_month_revenue": CITY_MONTH_REVENUE_SCHEMA,
 }
 
+# 2**20 neighbouring ids lie together; the folders are used in turn, so there are never more than these.
+ID_BLOCK_BITS, ID_BLOCKS = 20, 4096
+
+
+def id_block(order_id: Column) -> Column:
+    """The folder of ``order_ids`` that an id belongs to."""
+    return F.shiftright(order_id, ID_BLOCK_BITS).bitwiseAND(F.lit(ID_BLOCKS - 1)).cast("int")
+
 
 @dataclass
 class Warehouse:
@@ -65,6 +77,10 @@ class Warehouse:
     def orders_path(self) -> str:
         return f"{self.root}/orders"
 
+    @property
+    def order_ids_path(self) -> str:
+        return f"{self.root}/order_ids"
+
     @property
     def daily_sales_path(self) -> str:
         return f"{self.root}/daily_sales"
@@ -94,21 +110,23 @@ class Warehouse:
         """Create any of the tables that does not exist yet, with its schema.
 
         A path that exists is never written to, whether or not it holds a
-        success marker: many clusters write none. Missing summaries are built
-        from the stored orders.
+        success marker: many clusters write none. Missing summaries and ids
+        are built from the stored orders.
         """
         empty = self.spark.createDataFrame
         if not files.exists(self.spark, self.orders_path):
             empty([], STORED_ORDER_SCHEMA).write.partitionBy(PARTITION_COLUMN).parquet(self.orders_path)
         if not files.exists(self.spark, self.run_log_path):
             empty([], RUN_LOG_SCHEMA).write.parquet(self.run_log_path)
+        if not files.exists(self.spark, self.order_ids_path):
+            self._write_order_ids(self.orders(), self.order_ids_path)
         for name, schema in SUMMARIES.items():
             if not files.exists(self.spark, f"{self.root}/{name}"):
                 all_summaries(self.orders())[name].select(*schema.fieldNames()).write.parquet(f"{self.root}/{name}")
 
     def orders_with_month(self) -> DataFrame:
         """Stored orders with their ``order_month`` partition column."""
-        return self.spark.read.schema(STORED_ORDER_SCHEMA).parquet(self.orders_path)
+        return self.spark.read.schema(ddl(STORED_ORDER_SCHEMA)).parquet(self.orders_path)
 
     def orders(self, months: list[dt.date] | None = None) -> DataFrame:
         """Stored orders; ``months`` limits the read to those month partitions."""
@@ -117,17 +135,22 @@ class Warehouse:
             df = df.filter(F.col(PARTITION_COLUMN).isin(months))
         return df.select(*ORDER_COLUMNS)
 
+    def order_ids(self, blocks: list[int] | None = None) -> DataFrame:
+        """Ids of all stored orders; ``blocks`` limits the read to those folders."""
+        df = self.spark.read.schema(ddl(ORDER_ID_SCHEMA)).parquet(self.order_ids_path)
+        return (df if blocks is None else df.filter(F.col("id_block").isin(blocks))).select("order_id")
+
     def daily_sales(self) -> DataFrame:
-        return self.spark.read.schema(DAILY_SALES_SCHEMA).parquet(self.daily_sales_path)
+        return self.spark.read.schema(ddl(DAILY_SALES_SCHEMA)).parquet(self.daily_sales_path)
 
     def city_revenue(self) -> DataFrame:
-        return self.spark.read.schema(CITY_REVENUE_SCHEMA).parquet(self.city_revenue_path)
+        return self.spark.read.schema(ddl(CITY_REVENUE_SCHEMA)).parquet(self.city_revenue_path)
 
     def city_month_revenue(self) -> DataFrame:
-        return self.spark.read.schema(CITY_MONTH_REVENUE_SCHEMA).parquet(self.city_month_revenue_path)
+        return self.spark.read.schema(ddl(CITY_MONTH_REVENUE_SCHEMA)).parquet(self.city_month_revenue_path)
 
     def run_log(self) -> DataFrame:
-        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path)
+        return self.spark.read.schema(ddl(RUN_LOG_SCHEMA)).parquet(self.run_log_path)
 
     # --- staging ----------------------------------------------------------
 
@@ -139,7 +162,7 @@ class Warehouse:
         """
         path = f"{self.staging_path(run_id)}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(ddl(df.schema)).parquet(path)
 
     def stage_orders(self, orders: DataFrame, run_id: str) -> DataFrame:
         """Stage orders to append, in month folders like the table's, and read them back.
@@ -155,7 +178,15 @@ class Warehouse:
         )
         path = f"{self.staging_path(run_id)}/orders"
         by_month.write.partitionBy(PARTITION_COLUMN).parquet(path)
-        return self.spark.read.schema(STORED_ORDER_SCHEMA).parquet(path).select(*ORDER_COLUMNS)
+        return self.spark.read.schema(ddl(STORED_ORDER_SCHEMA)).parquet(path).select(*ORDER_COLUMNS)
+
+    def _write_order_ids(self, orders: DataFrame, path: str) -> None:
+        ids = orders.select("order_id", id_block(F.col("order_id")).alias("id_block"))
+        ids.hint("rebalance", "id_block").sortWithinPartitions("id_block", "order_id").write.partitionBy("id_block").parquet(path)
+
+    def stage_order_ids(self, orders: DataFrame, run_id: str) -> None:
+        """Stage the ids of orders to append."""
+        self._write_order_ids(orders, f"{self.staging_path(run_id)}/order_ids")
 
     def stage_summary(self, name: str, rows: DataFrame, run_id: str) -> DataFrame:
         """Stage the rows that are to replace the summary table ``name``."""
@@ -168,8 +199,14 @@ class Warehouse:
     # --- publishing -------------------------------------------------------
 
     def _order_moves(self, run_id: str) -> list[tuple[str, str]]:
-        staged = f"{self.staging_path(run_id)}/orders"
-        return [(f"{staged}/{f}", f"{self.orders_path}/{f}") for f in files.list_files(self.spark, staged)]
+        return [
+            (f"{staged}/{f}", f"{table}/{f}")
+            for staged, table in (
+                (f"{self.staging_path(run_id)}/orders", self.orders_path),
+                (f"{self.staging_path(run_id)}/order_ids", self.order_ids_path),
+            )
+            for f in files.list_files(self.spark, staged)
+        ]
 
     def _summary_moves(self, run_id: str) -> list[tuple[str, str]]:
         moves = []
@@ -209,23 +246,10 @@ class Warehouse:
         message: str | None = None,
     ) -> None:
         """Append one row to the run log."""
-        counters = counters or {}
-        row = {
-            "run_id": run_id,
-            "batch_key": batch_key,
-            "batch_id": batch_id,
-            "stored_before": counters.get("stored_before"),
-            "received": counters.get("received"),
-            "already_existing": counters.get("already_existing"),
-            "new": counters.get("new"),
-            "valid": counters.get("valid"),
-            "rejected": counters.get("rejected"),
-            "loaded": counters.get("loaded"),
-            "status": status,
-            "logged_at": dt.datetime.now(dt.timezone.utc),
-            "message": message,
+        values = {
+            **(counters or {}), "run_id": run_id, "batch_key": batch_key, "batch_id": batch_id, "status": status, "message": message,
         }
-        self.spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log_path)
+        self.append_log_rows(log_row(self.spark, values))
 
     def append_log_rows(self, rows: DataFrame) -> None:
         """Append prepared run-log rows (``RUN_LOG_SCHEMA``)."""
@@ -242,23 +266,37 @@ class Warehouse:
     def quarantine_folder(self, label: str) -> str:
         return f"{self.quarantine_path}/{label}"
 
-    def quarantine(self, rejects: DataFrame, label: str, run_id: str, by: str | None = None) -> str | None:
+    def quarantine(self, rejects: DataFrame, label: str, run_id: str) -> None:
         """Save rejected lines as headered CSV in a folder of their own under ``label``.
 
         The folder is named by a digest of the lines: a retry that rejects the
         same lines leaves the finished folder alone, and other lines never
-        share it. With ``by`` it holds one folder ``<by>=<value>`` per value.
-        Returns the folder written, None when there was nothing to write.
+        share it. Lines with a ``batch_id`` are kept in a folder per batch.
         """
         digest = content_digest(rejects)
         target = f"{self.quarantine_folder(label)}/rejects={digest}"
-        if digest == NO_ROWS or files.exists(self.spark, target):
-            return None
+        if digest != NO_ROWS and not files.exists(self.spark, target):
+            files.move(self.spark, self._staged_rejects(rejects, run_id), target)
+
+    def quarantine_files(self, rejects: DataFrame, label: str, run_id: str, names: dict[int, str]) -> None:
+        """Save the rejected lines of landed files, one for each ``batch_id`` in ``names``.
+
+        A file's name sets its folder, so files that hold the same rejected
+        line keep one each, and a file loaded again adds nothing.
+        """
+        staged = self._staged_rejects(rejects, run_id)
+        for batch_id, name in names.items():
+            batch = f"batch_id={batch_id}"
+            if files.exists(self.spark, f"{staged}/{batch}"):
+                target = f"{self.quarantine_folder(label)}/rejects={name}/{batch}"
+                files.move_into_place(self.spark, f"{staged}/{batch}", target)
+
+    def _staged_rejects(self, rejects: DataFrame, run_id: str) -> str:
         staged = f"{self.staging_path(run_id)}/quarantine"
-        writer = (rejects.hint("rebalance", by) if by else rejects).write.options(**WRITE_OPTIONS)
-        (writer.partitionBy(by) if by else writer).csv(staged)
-        files.move(self.spark, staged, target)
-        return target
+        by_batch = "batch_id" in rejects.columns
+        writer = (rejects.hint("rebalance", "batch_id") if by_batch else rejects).write.options(**WRITE_OPTIONS)
+        (writer.partitionBy("batch_id") if by_batch else writer).csv(staged)
+        return staged
 
     def read_quarantine(self, label: str, schema: StructType) -> DataFrame:
         """Every line quarantined under ``label``; ``batch_id`` comes from the folder names."""
@@ -268,5 +306,13 @@ class Warehouse:
         return self.spark.read.options(**EXACT_TEXT_READ_OPTIONS).schema(schema).csv(folder).select(*schema.fieldNames())
 
 
+def log_row(spark: SparkSession, values: dict) -> DataFrame:
+    """One run-log row; columns not in ``values`` are null, and ``logged_at`` is now."""
+    return spark.range(1).select(*(
+        (F.current_timestamp() if f.name == "logged_at" else F.lit(values.get(f.name)).cast(f.dataType.simpleString())).alias(f.name)
+        for f in RUN_LOG_SCHEMA.fields
+    ))
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex[:16]

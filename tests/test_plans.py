@@ -65,3 +65,38 @@ def test_city_refresh_reads_only_touched_months(spark, scratch):
     assert "PartitionFilters: [isnotnull(order_month" in plan
     rebuilt = summaries.city_month_revenue(warehouse.orders())
     assert sorted(warehouse.city_month_revenue().collect()) == sorted(rebuilt.collect())
+
+
+def test_a_load_reads_only_the_stored_ids_near_its_own(spark, scratch):
+    """A file that cannot be read lies among the ids that the load has no need of."""
+    import os
+
+    from ordertide.plans.incremental import incremental_load, run_log_counters
+    from ordertide.sources.warehouse import ID_BLOCK_BITS, Warehouse
+    from tests.conftest import landing_df, text_row
+
+    warehouse = Warehouse(spark, scratch)
+    far = 3 << ID_BLOCK_BITS
+    incremental_load(spark, warehouse, landing_df(spark, [text_row(1, n, str(i)) for n, i in enumerate((7, far, -5))]))
+    assert sorted(r[0] for r in warehouse.order_ids().collect()) == [-5, 7, far]
+    assert sorted(f for f in os.listdir(warehouse.order_ids_path) if "=" in f) == ["id_block=0", "id_block=3", "id_block=4095"]
+    with open(f"{warehouse.order_ids_path}/id_block=3/broken.parquet", "w") as f:
+        f.write("not a table")
+    result = incremental_load(spark, warehouse, landing_df(spark, [text_row(2, n, i) for n, i in enumerate(("7", "8", "x"))]))
+    counters = run_log_counters(warehouse, result.run_id).first()
+    assert (counters["already_existing"], counters["loaded"], counters["rejected"]) == (1, 1, 1)
+
+
+def test_ids_of_a_warehouse_without_an_index_are_collected_first(spark, scratch):
+    import shutil
+
+    from ordertide.plans.incremental import incremental_load
+    from ordertide.sources.warehouse import Warehouse
+    from tests.conftest import landing_df, text_row
+
+    warehouse = Warehouse(spark, scratch)
+    incremental_load(spark, warehouse, landing_df(spark, [text_row(1, 1, "7")]))
+    shutil.rmtree(warehouse.order_ids_path)
+    incremental_load(spark, warehouse, landing_df(spark, [text_row(2, 1, "7"), text_row(2, 2, "9")]))
+    assert sorted(r["order_id"] for r in warehouse.orders().collect()) == [7, 9]
+    assert sorted(r["order_id"] for r in warehouse.order_ids().collect()) == [7, 9]

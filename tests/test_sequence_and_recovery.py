@@ -97,9 +97,9 @@ def failing_moves(monkeypatch, fail_at, error):
     monkeypatch.setattr(files, "move", move)
 
 
-@pytest.mark.parametrize("fail_at", range(1, 9))
+@pytest.mark.parametrize("fail_at", range(1, 10))
 def test_a_publish_that_fails_at_any_step_is_undone(spark, scratch, monkeypatch, fail_at):
-    """Two month files, then each of three summaries moved out and in."""
+    """Two month files, one file of ids, then each of three summaries moved out and in."""
     warehouse = Warehouse(spark, scratch)
     incremental_load(spark, warehouse, landing_df(spark, [text_row(1, 1, order_id="1")]), label="b1")
     before = table_rows(warehouse)
@@ -117,7 +117,7 @@ def test_a_publish_that_fails_at_any_step_is_undone(spark, scratch, monkeypatch,
     assert [r["order_id"] for r in table_rows(warehouse)["orders"]] == [1, 2, 3]
 
 
-@pytest.mark.parametrize("killed_at", [1, 2, 4, 8])
+@pytest.mark.parametrize("killed_at", [1, 2, 3, 5, 9])
 def test_the_next_load_finishes_a_publish_cut_short(spark, scratch, monkeypatch, killed_at):
     warehouse = Warehouse(spark, scratch)
     incremental_load(spark, warehouse, landing_df(spark, [text_row(1, 1, order_id="1")]), label="b1")

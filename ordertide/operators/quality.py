@@ -145,3 +145,18 @@ def city_name_variants(orders: DataFrame) -> DataFrame:
     )
     spellings = per.groupBy("city_key").agg(F.count(F.lit(1)).alias("spellings")).filter(F.col("spellings") > 1)
     return per.join(spellings, "city_key").select("city_key", "city", "orders", "revenue", "spellings")
+
+
+def reject_followup(classified: DataFrame) -> DataFrame:
+    """Per rejected order: how often and when it was rejected, why last, and which batch stored it, if any.
+
+    ``classified`` holds lines judged batch after batch. Lines without a usable id can't be followed.
+    """
+    rejected = classified.filter((F.col("outcome") == "rejected") & F.col("order_id").isNotNull())
+    return rejected.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rejections"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.max("batch_id").alias("last_batch_id"),
+        F.max_by("error_reason", F.struct("batch_id", "line_no")).alias("last_reason"),
+        F.max("first_batch").alias("resolved_batch_id"),
+    )

@@ -101,8 +101,12 @@ def summaries_long(daily: DataFrame, city: DataFrame) -> DataFrame:
     return d.unionByName(c)
 
 
-def replace_touched(prior: DataFrame, fresh: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
-    """``prior`` with the rows of touched keys taken from ``fresh``; touched keys without a fresh row keep theirs.
+def replace_touched(
+    prior: DataFrame, fresh: DataFrame, touched: DataFrame, keys: list[str], keep_orphans: bool = True
+) -> DataFrame:
+    """``prior`` with the rows of touched keys taken from ``fresh``.
+
+    A touched key without a fresh row keeps its prior one, or loses it if ``keep_orphans`` is false.
 
     All three meet in one aggregation instead of joins, so the work is a
     single shuffle of summary rows and touched keys, combined map-side.
@@ -126,20 +130,23 @@ def replace_touched(prior: DataFrame, fresh: DataFrame, touched: DataFrame, keys
              *(F.max(f"{s}{c}").alias(f"{s}{c}") for c in values for s in ("_old_", "_new_")))
     )
     replaced = F.col("_touched") & F.col("_new")
-    return met.where(replaced | F.col("_old")).select(
+    stays = F.col("_old") if keep_orphans else F.col("_old") & ~F.col("_touched")
+    return met.where(replaced | stays).select(
         *(c if c in keys else F.when(replaced, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c) for c in prior.columns)
     )
 
 
-def refresh_daily_sales(prior: DataFrame, stored: DataFrame, touched_dates: DataFrame) -> DataFrame:
+def refresh_daily_sales(
+    prior: DataFrame, stored: DataFrame, touched_dates: DataFrame, keep_orphans: bool = True
+) -> DataFrame:
     """Recompute the touched dates from all stored orders and put them into ``prior``.
 
-    A touched date with no stored orders keeps its prior row. ``stored``
+    A touched date with no stored orders keeps its prior row unless ``keep_orphans`` is false. ``stored``
     should already be narrowed to the touched months when the table is
     partitioned by month, so only those partitions are read.
     """
     prior = prior.select(*DAILY_SALES_SCHEMA.fieldNames())
-    return replace_touched(prior, daily_sales(stored), touched_dates, ["order_date"])
+    return replace_touched(prior, daily_sales(stored), touched_dates, ["order_date"], keep_orphans)
 
 
 def refresh_city_revenue(prior: DataFrame, stored: DataFrame, touched_cities: DataFrame) -> DataFrame:
@@ -154,24 +161,28 @@ def city_month_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def refresh_city_month_revenue(prior: DataFrame, stored_in_months: DataFrame, pairs: DataFrame) -> DataFrame:
+def refresh_city_month_revenue(
+    prior: DataFrame, stored_in_months: DataFrame, pairs: DataFrame, keep_orphans: bool = True
+) -> DataFrame:
     """Recompute the given (city, order_month) pairs from stored orders and put them into ``prior``.
 
     ``stored_in_months`` needs to hold only the stored orders of the months
     in ``pairs``: an order belongs to exactly one month.
     """
     prior = prior.select(*CITY_MONTH_REVENUE_SCHEMA.fieldNames())
-    return replace_touched(prior, city_month_revenue(stored_in_months), pairs, ["city", "order_month"])
+    return replace_touched(prior, city_month_revenue(stored_in_months), pairs, ["city", "order_month"], keep_orphans)
 
 
-def refresh_city_revenue_from_months(prior: DataFrame, city_months: DataFrame, touched_cities: DataFrame) -> DataFrame:
+def refresh_city_revenue_from_months(
+    prior: DataFrame, city_months: DataFrame, touched_cities: DataFrame, keep_orphans: bool = True
+) -> DataFrame:
     """Recompute touched cities as the sum of their month rows and put them into ``prior``.
 
     Equal to ``refresh_city_revenue`` over all stored orders when
     ``city_months`` is current, but reads only the small per-month table.
     """
     fresh = city_months.groupBy("city").agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
-    return replace_touched(prior.select(*CITY_REVENUE_SCHEMA.fieldNames()), fresh, touched_cities, ["city"])
+    return replace_touched(prior.select(*CITY_REVENUE_SCHEMA.fieldNames()), fresh, touched_cities, ["city"], keep_orphans)
 
 
 def summary_drift(prior_daily: DataFrame, prior_city: DataFrame, stored: DataFrame) -> DataFrame:

@@ -45,7 +45,16 @@ from ordertide.operators.summaries import (
 from ordertide.schema import LOAD_COUNTERS, ORDER_COLUMNS, TEXT_ORDER_SCHEMA
 from ordertide.session import run_together
 from ordertide.sources.files import HalfMovedError
-from ordertide.sources.warehouse import Warehouse, id_block, log_row, new_run_id
+from ordertide.sources.warehouse import (
+    FAILED,
+    LOADED,
+    NOTHING_TO_LOAD,
+    PUBLISHING,
+    Warehouse,
+    id_block,
+    log_row,
+    new_run_id,
+)
 
 log = logging.getLogger(__name__)
 
@@ -53,11 +62,6 @@ EXISTING = "existing"
 REJECTED = "rejected"
 VALID = "valid"
 
-LOADED = "loaded"
-NOTHING_TO_LOAD = "nothing_to_load"
-FAILED = "failed"
-PUBLISHING = "publishing"
-
 ARRIVAL = ["batch_id", "line_no"]
 
 
@@ -187,7 +191,7 @@ def finish_interrupted_publishes(warehouse: Warehouse) -> bool:
     if not run_ids:
         return False
     for run_id in run_ids:
-        warehouse.finish_orders(run_id)
+        warehouse.finish_moves(run_id)
     warehouse.replace_summaries(**all_summaries(warehouse.orders()))
     ended = {
         "status": _status(F.coalesce("loaded", F.lit(0))),

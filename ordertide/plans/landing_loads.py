@@ -29,7 +29,10 @@ from ordertide.plans.incremental import (
     run_log_counters,
     valid_new_lines,
 )
-from ordertide.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from ordertide.plans.maintenance import apply_corrections as run_corrections
+from ordertide.plans.maintenance import compact_orders as run_compaction
+from ordertide.plans.reconciliation import reconcile
+from ordertide.schema import FILE_REJECTS_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from ordertide.session import new_run_folder, written_once
 from ordertide.sources.csv_io import read_csv, write_csv
 from ordertide.sources.tables import city_revenue_prior, daily_sales_prior, landing_orders, order_file
@@ -262,3 +265,37 @@ def late_order_share_by_batch(spark: SparkSession, folder: str, late_after_days:
         F.count_if(days_late > F.lit(late_after_days)).alias("late"),
     )
     return per.withColumn("late_share", (F.col("late") / F.col("valid_new")).cast("double"))
+
+
+def reject_followup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected order followed across the landed batches, up to the resend that settled it."""
+    return quality.reject_followup(classified_landing(spark, folder, sequential=True))
+
+
+def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """After all loads, bring stored orders up to their latest valid resend; the orders that changed."""
+    warehouse, _ = _incremental(spark, folder, "apply_corrections")
+    exported = order_file(spark, folder).select(*ORDER_COLUMNS, F.lit(0).cast("bigint").alias("batch_id"), "line_no", F.lit(False).alias("landed"))
+    conformed = conformed_landing(spark, folder).filter(F.col("malformed_fields") == "")
+    landed = conformed.select(*ORDER_COLUMNS, "batch_id", "line_no", F.lit(True).alias("landed"))
+    return run_corrections(warehouse, exported.unionByName(landed), ["landed", "batch_id", "line_no"])
+
+
+def compact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed batch by itself, then merge the small files that leaves in each month."""
+    loaded = fresh_full_load(spark, folder, "compact_orders")
+    landing = landing_orders(spark, folder)
+    # One per landed file.
+    for batch in sorted(r["batch_id"] for r in landing.select("batch_id").distinct().collect()):
+        run_incremental_load(spark, loaded.warehouse, landing.filter(F.col("batch_id") == batch), label=f"batch-{batch}")
+    return run_compaction(loaded.warehouse)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """After all loads, what the tables, run log and quarantine hold, checked against each other."""
+    warehouse, _ = _incremental(spark, folder, "load_reconciliation", sequential=True)
+    return reconcile(
+        warehouse, order_file(spark, folder), landing_orders(spark, folder),
+        warehouse.read_quarantine("full_load", FILE_REJECTS_SCHEMA), warehouse.read_quarantine("load", QUARANTINE_TEXT_SCHEMA),
+        file_label="full_load", landing_label="load",
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators import analytics, catalog, keyed, quality, reports, summaries
+from ordertide.operators import analytics, catalog, customers, keyed, quality, reports, summaries
 from ordertide.sources.tables import city_revenue_prior, daily_sales_prior, order_file, product_catalog
 
 
@@ -141,3 +141,18 @@ def category_share_vs_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog product, stored orders below, at and above the list price, and the mean discount."""
     return catalog.price_drift(stored(spark, folder), product_catalog(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that at least 1% of customers bought both of, with their lift."""
+    return customers.products_bought_together(stored(spark, folder))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of first order, the share of customers that order again in each later month."""
+    return customers.customer_retention(stored(spark, folder))
+
+
+def customer_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer: settled name, first and last order day, orders and revenue."""
+    return customers.customer_directory(stored(spark, folder))

@@ -62,6 +62,11 @@ ORDER_FILE_SCHEMA = StructType(list(ORDER_SCHEMA.fields) + [StructField("line_no
 # A landed order file as text, one string per field, as a CSV reader sees it.
 TEXT_ORDER_SCHEMA = StructType([StructField(c, StringType()) for c in ORDER_COLUMNS])
 
+# Order file lines that could not be stored, as a full load saves them.
+FILE_REJECTS_SCHEMA = StructType(
+    [StructField("line_no", LongType()), *ORDER_SCHEMA.fields, StructField("malformed_fields", StringType())]
+)
+
 # Landed batches kept as a table: the text fields plus where they came from.
 LANDING_SCHEMA = StructType(
     [

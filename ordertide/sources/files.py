@@ -30,18 +30,41 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files anywhere below ``path``, relative to it; empty when ``path`` does not exist."""
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Size in bytes of each data file anywhere below ``path``, by its name relative to it."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
-        return []
+        return {}
     root = fs.getFileStatus(hpath).getPath().toUri().getPath()
-    found, files = [], fs.listFiles(hpath, True)
+    found, files = {}, fs.listFiles(hpath, True)
     while files.hasNext():
-        file = files.next().getPath()
+        status = files.next()
+        file = status.getPath()
         if not file.getName().startswith(("_", ".")):
-            found.append(file.toUri().getPath()[len(root):].lstrip("/"))
-    return sorted(found)
+            found[file.toUri().getPath()[len(root):].lstrip("/")] = status.getLen()
+    return dict(sorted(found.items()))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files anywhere below ``path``, relative to it; empty when ``path`` does not exist."""
+    return list(file_sizes(spark, path))
+
+
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """``<table>/<column>=<value>`` of every partition of the tables below ``path``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    folders = []
+    for table in fs.listStatus(hpath):
+        names = [f.getPath().getName() for f in fs.listStatus(table.getPath()) if f.isDirectory()]
+        folders += [f"{table.getPath().getName()}/{name}" for name in names if "=" in name]
+    return sorted(folders)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

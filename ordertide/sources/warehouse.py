@@ -14,8 +14,10 @@ Layout under ``root``:
 * ``quarantine/<label>/rejects=<digest>/``: rejected lines as sent, as
   headered CSV, one folder per load that rejected any.
 * ``staging/<run>/``: a load's intermediate results, removed when it ends.
-* ``previous/<run>/``: the summaries as they were before that run replaced
-  them. They are small; a storage lifecycle rule can expire them.
+* ``corrections/<run>/``: the orders that a correction replaced, with what
+  they held before.
+* ``previous/<run>/``: the summaries, and month partitions of orders, as they
+  were before that run replaced them; a storage lifecycle rule can expire them.
 
 Spark's Parquet tables have no multi-table transaction, so a load stages
 everything first and then publishes by renaming: its order files into their
@@ -52,6 +54,7 @@ from ordertide.sources import files
 from ordertide.sources.csv_io import EXACT_TEXT_READ_OPTIONS, WRITE_OPTIONS
 
 PARTITION_COLUMN = "order_month"
+REPLACED = "replaced"
 STORED_ORDER_SCHEMA = StructType(list(ORDER_SCHEMA.fields) + [StructField(PARTITION_COLUMN, DateType())])
 SUMMARIES = {
     "daily_sales": DAILY_SALES_SCHEMA,
@@ -59,6 +62,10 @@ SUMMARIES = {
     "city_month_revenue": CITY_MONTH_REVENUE_SCHEMA,
 }
 
+# How a run ended, or that it is moving files into place.
+LOADED, NOTHING_TO_LOAD, REWRITTEN, FAILED = "loaded", "nothing_to_load", "rewritten", "failed"
+PUBLISHING = "publishing"
+
 # 2**20 neighbouring ids lie together; the folders are used in turn, so there are never more than these.
 ID_BLOCK_BITS, ID_BLOCKS = 20, 4096
 
@@ -188,6 +195,43 @@ class Warehouse:
         """Stage the ids of orders to append."""
         self._write_order_ids(orders, f"{self.staging_path(run_id)}/order_ids")
 
+    def stage_months(
+        self, orders: DataFrame, months: list[dt.date], run_id: str, most_files: dict[dt.date, int] | None = None
+    ) -> DataFrame:
+        """Stage orders that are to replace everything stored in ``months``, and read them back.
+
+        ``most_files`` sets how many files a month may get; without it, large months are split as needed.
+        """
+        path = f"{self.staging_path(run_id)}/{REPLACED}/orders"
+        # Months that end up empty are replaced too.
+        for month in months:
+            files.make_folder(self.spark, f"{path}/{PARTITION_COLUMN}={month}")
+        by_month = orders.select(*ORDER_COLUMNS).withColumn(PARTITION_COLUMN, F.trunc("order_date", "month"))
+        if most_files is None:
+            by_month = by_month.hint("rebalance", PARTITION_COLUMN)
+        else:
+            most = F.create_map(*(F.lit(v) for entry in most_files.items() for v in entry))[F.col(PARTITION_COLUMN)]
+            by_month = by_month.repartition(PARTITION_COLUMN, F.pmod(F.xxhash64("order_id"), most)).sortWithinPartitions(
+                PARTITION_COLUMN, "order_id"
+            )
+        by_month.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+        return self.spark.read.schema(ddl(STORED_ORDER_SCHEMA)).parquet(path).select(*ORDER_COLUMNS)
+
+    def stage_merged_ids(self, run_id: str) -> None:
+        """Stage all folders of stored ids again, with their small files merged."""
+        self._write_order_ids(self.order_ids(), f"{self.staging_path(run_id)}/{REPLACED}/order_ids")
+
+    def corrections(self, run_id: str, schema: StructType) -> DataFrame:
+        """The orders that a correction replaced."""
+        return self.spark.read.schema(ddl(schema)).parquet(f"{self.root}/corrections/{run_id}")
+
+    def month_files(self) -> dict[dt.date, list[int]]:
+        """Sizes in bytes of the data files of each month that has any."""
+        months: dict[dt.date, list[int]] = {}
+        for name, size in files.file_sizes(self.spark, self.orders_path).items():
+            months.setdefault(dt.date.fromisoformat(name.split("/")[0].split("=")[1]), []).append(size)
+        return months
+
     def stage_summary(self, name: str, rows: DataFrame, run_id: str) -> DataFrame:
         """Stage the rows that are to replace the summary table ``name``."""
         return self.stage(rows.select(*SUMMARIES[name].fieldNames()), run_id, name)
@@ -208,6 +252,18 @@ class Warehouse:
             for f in files.list_files(self.spark, staged)
         ]
 
+    def _replacing_moves(self, run_id: str) -> list[tuple[str, str]]:
+        """Exchange partitions of orders and ids; right also when some were exchanged already."""
+        staged, previous, moves = f"{self.staging_path(run_id)}/{REPLACED}", f"{self.root}/previous/{run_id}", []
+        for folder in files.partition_folders(self.spark, staged):
+            if files.exists(self.spark, f"{self.root}/{folder}"):
+                moves.append((f"{self.root}/{folder}", f"{previous}/{folder}"))
+            moves.append((f"{staged}/{folder}", f"{self.root}/{folder}"))
+        corrections = f"{self.staging_path(run_id)}/corrections"
+        if files.exists(self.spark, corrections):
+            moves.append((corrections, f"{self.root}/corrections/{run_id}"))
+        return moves
+
     def _summary_moves(self, run_id: str) -> list[tuple[str, str]]:
         moves = []
         for name in SUMMARIES:
@@ -218,11 +274,12 @@ class Warehouse:
 
     def published(self, run_id: str) -> AbstractContextManager[None]:
         """Publish the run's staged orders and summaries; undone if the ``with`` block fails."""
-        return files.moved_together(self.spark, self._order_moves(run_id) + self._summary_moves(run_id))
+        moves = self._order_moves(run_id) + self._replacing_moves(run_id) + self._summary_moves(run_id)
+        return files.moved_together(self.spark, moves)
 
-    def finish_orders(self, run_id: str) -> None:
-        """Publish the staged order files that an interrupted run had not moved yet."""
-        for source, target in self._order_moves(run_id):
+    def finish_moves(self, run_id: str) -> None:
+        """Publish the staged orders and ids that an interrupted run had not moved yet."""
+        for source, target in self._order_moves(run_id) + self._replacing_moves(run_id):
             files.move(self.spark, source, target)
 
     def replace_summaries(self, **tables: DataFrame) -> None:
@@ -258,8 +315,8 @@ class Warehouse:
     def unfinished_publishes(self) -> DataFrame:
         """The ``publishing`` rows of runs that never logged a final status."""
         log = self.run_log()
-        ended = log.filter(F.col("status").isin("loaded", "nothing_to_load", "failed")).select("run_id")
-        return log.filter(F.col("status") == "publishing").join(ended, "run_id", "left_anti")
+        ended = log.filter(F.col("status").isin(LOADED, NOTHING_TO_LOAD, REWRITTEN, FAILED)).select("run_id")
+        return log.filter(F.col("status") == PUBLISHING).join(ended, "run_id", "left_anti")
 
     # --- quarantine -------------------------------------------------------
 

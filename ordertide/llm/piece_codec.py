@@ -1,15 +1,15 @@
 """Encoding and decoding with a SentencePiece byte-pair vocabulary.
 
-Words of a batch lie in flat numpy symbol arrays. In each round every word
-merges the leftmost of its best-ranked pairs, all words at once, and the
-arrays are compacted; a word is done when none of its pairs is in the
-vocabulary.
+Spaces become marks first, and texts are cut wherever no piece holds the two
+characters side by side. The parts lie in flat numpy symbol arrays. In each
+round every part merges its best-ranked pair wherever it stands, from the
+left, all parts at once, and the arrays are compacted; a part is done when none
+of its pairs is in the vocabulary.
 """
 
 from __future__ import annotations
 
 import codecs
-import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,11 +19,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-REMEMBERED_WORDS = 500_000
+# Words are remembered up to about this much memory, then forgotten together.
+REMEMBERED_BYTES = 1 << 27
 SPACE = "▁"
-_LONG_WORD = 256
 _NONE = np.iinfo(np.int32).max
-_SPACED_WORD = re.compile(" *[^ ]+| +")
+_SPACED_WORD = re.compile("▁*[^▁]+|▁+")
 
 codecs.register_error("replace_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -51,7 +51,6 @@ class PieceCodec:
         for text, i in self._symbols.items():
             if len(text) == 1:
                 self._symbol_of[ord(text)] = i
-        self._symbol_of[ord(" ")] = self._symbols[SPACE]
         ranked = sorted(pieces, key=lambda i: (-model.get_score(i), i))
         rank_of = {i: r for r, i in enumerate(ranked)}
         pairs = {}
@@ -74,46 +73,31 @@ class PieceCodec:
                 self._raw[i] = " ⁇ ".encode()
         self._special = special
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+        # Characters that stand side by side in some piece; nothing merges across other neighbours.
+        self._neighbours = np.array(sorted({
+            self._symbols[a] << 32 | self._symbols[b] for piece in pieces.values() for a, b in zip(piece, piece[1:])
+        }), np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
         at = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._pair_keys) - 1)
         return np.where(self._pair_keys[at] == keys, self._pair_ranks[at], _NONE)
 
-    def _merge_long(self, symbols: list[int]) -> list[int]:
-        """The same merges for one long word, with a heap of pairs."""
-        count = len(symbols)
-        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-        heap: list[tuple[int, int, int, int]] = []
-
-        def offer(i: int) -> None:
-            j = after[i]
-            rank = self._pairs.get(symbols[i] << 32 | symbols[j]) if i >= 0 and j < count and symbols[i] >= 0 <= symbols[j] else None
-            if rank is not None:
-                heapq.heappush(heap, (rank, i, symbols[i], symbols[j]))
-
-        for i in range(count - 1):
-            offer(i)
-        gone = [False] * count
-        while heap:
-            rank, i, left, right = heapq.heappop(heap)
-            j = after[i]
-            if gone[i] or j >= count or symbols[i] != left or symbols[j] != right:
-                continue
-            symbols[i] = int(self._by_rank[rank])
-            gone[j] = True
-            after[i] = after[j]
-            if after[i] < count:
-                before[after[i]] = i
-            offer(i)
-            if before[i] >= 0:
-                offer(before[i])
-        return [s for s, dead in zip(symbols, gone) if not dead]
+    def _parts(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Sizes of the parts that words fall into."""
+        pairs = symbols[:-1] << 32 | symbols[1:]
+        at = np.minimum(np.searchsorted(self._neighbours, pairs), len(self._neighbours) - 1)
+        cut = np.r_[self._neighbours[at] != pairs, True]
+        cut[np.cumsum(sizes) - 1] = True
+        return np.diff(np.r_[-1, np.flatnonzero(cut)])
 
     def _merge_rounds(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Final symbols of all words in a row, and how many each word has."""
-        words = len(sizes)
-        owner = np.repeat(np.arange(words), sizes)
+        words = np.repeat(np.arange(len(sizes)), sizes)
+        parts = self._parts(symbols, sizes)
+        word_of = words[np.cumsum(parts) - 1]
+        owner = np.repeat(np.arange(len(parts)), parts)
         last = np.r_[owner[1:] != owner[:-1], True][:len(owner)]
         ranks = np.full(len(symbols), _NONE, np.int32)
         inner = np.flatnonzero(~last)
@@ -132,8 +116,7 @@ class PieceCodec:
                 best, sizes = best[~finished], sizes[~finished]
                 if not len(symbols):
                     break
-            hits = np.flatnonzero(ranks == np.repeat(best, sizes))
-            at = hits[np.r_[True, owner[hits[1:]] != owner[hits[:-1]]]]  # leftmost of each word
+            at = self._merged_at(symbols, owner, last, np.flatnonzero(ranks == np.repeat(best, sizes)), ranks)
             symbols[at] = self._by_rank[ranks[at]]
             last[at] = last[at + 1]
             keep = np.ones(len(symbols), bool)
@@ -146,7 +129,35 @@ class PieceCodec:
             ranks[at[last[at]]] = _NONE
         all_owners = np.concatenate(owners)
         order = np.argsort(all_owners, kind="stable")
-        return np.concatenate(done)[order], np.bincount(all_owners, minlength=words)
+        return np.concatenate(done)[order], np.bincount(word_of[all_owners], minlength=words[-1] + 1)
+
+    def _merged_at(
+        self, symbols: np.ndarray, owner: np.ndarray, last: np.ndarray, hits: np.ndarray, ranks: np.ndarray
+    ) -> np.ndarray:
+        """Which of the best pairs, at ``hits``, can merge in one round.
+
+        Of pairs that overlap every second one merges, from the left. Where a
+        merge makes a still better pair, that one is next, so the part merges
+        only its leftmost pair.
+        """
+        first = np.r_[True, owner[hits[1:]] != owner[hits[:-1]]]
+        if first.all():
+            return hits
+        new_run = first | np.r_[True, np.diff(hits) > 1]
+        run_start = np.flatnonzero(new_run)
+        place = np.arange(len(hits)) - np.repeat(run_start, np.diff(np.r_[run_start, len(hits)]))
+        chosen = place % 2 == 0
+        hits, first = hits[chosen], first[chosen]
+        rank, made = ranks[hits], self._by_rank[ranks[hits]]
+        better = np.zeros(len(hits), bool)
+        after = np.flatnonzero(~last[hits + 1])
+        better[after] = self._ranks(made[after], symbols[hits[after] + 2]) < rank[after]
+        before = np.flatnonzero((hits > 0) & (owner[hits - 1] == owner[hits]))
+        touching = np.r_[False, np.diff(hits) == 2] & ~first
+        left = np.where(touching, np.r_[made[:1], made[:-1]], symbols[hits - 1])
+        better[before] |= self._ranks(left[before], made[before]) < rank[before]
+        part = np.cumsum(first) - 1
+        return hits[first | ~np.bincount(part, better).astype(bool)[part]]
 
     def _spell(self, symbols: np.ndarray) -> bytes:
         """Ids of one word; characters outside the vocabulary become their bytes."""
@@ -161,12 +172,6 @@ class PieceCodec:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, each including its leading space marks."""
-        long = [w for w in words if len(w) > _LONG_WORD]
-        if long:
-            words = [w for w in words if len(w) <= _LONG_WORD]
-            for word in long:
-                symbols = self._symbol_of[np.frombuffer(word.encode("utf-32-le"), "<u4")].tolist()
-                self._known[word] = self._spell(np.array(self._merge_long(symbols), np.int64))
         characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         symbols, sizes = self._merge_rounds(self._symbol_of[characters], np.array([len(w) for w in words], np.int64))
         ids = symbols.astype("<u4").tobytes()
@@ -175,15 +180,17 @@ class PieceCodec:
         unknown = np.flatnonzero((symbols < 0) | (symbols >= self._pieces))
         for i in np.unique(np.searchsorted(ends, unknown, side="right")).tolist():
             self._known[words[i]] = self._spell(symbols[ends[i] - sizes[i]:ends[i]])
+        self._known_bytes += sum(300 + 4 * len(w) + len(self._known[w]) for w in words)
 
     def encode_batch(self, texts: list[str | None]) -> list[bytes]:
         """Ids with begin and end ids, as little-endian unsigned 32-bit integers."""
         # No piece has a space mark after another character, so words are independent.
-        split = [_SPACED_WORD.findall(" " + t) if t else [] for t in texts]
+        split = [_SPACED_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         known = self._known
         new = {w for words in split for w in words if w not in known}
-        if len(known) + len(new) > REMEMBERED_WORDS:
+        if self._known_bytes > REMEMBERED_BYTES:
             known.clear()
+            self._known_bytes = 0
             new = {w for words in split for w in words}
         if new:
             self._learn(list(new))

@@ -98,6 +98,7 @@ def nearest_neighbours(
     row is indexed. ``visited_share`` is the share of entries a query ranks:
     more finds more. Vectors of each length are searched by themselves. Those
     that are null, zero or not finite take no part; a lone one has no neighbours.
+    Repeated rows count once.
     """
     rows = usable_vectors(df, id_column, vector_column).select("id", "vector")
     found = [_nearest_of_one_length(own, is_query, k, visited_share) for _, own in by_length(rows)]
@@ -121,7 +122,8 @@ def _nearest_of_one_length(rows: DataFrame, is_query: str, k: int, visited_share
                 yield batch.append_column("cell", pa.array(cells.astype(np.int32)))
 
     kind = rows.schema["vector"].dataType.simpleString()
-    index = staged(rows.mapInArrow(assign, f"id long, vector {kind}, cell int"), "vector-index")
+    # A repeated row is one entry and asks once.
+    index = staged(rows.mapInArrow(assign, f"id long, vector {kind}, cell int").dropDuplicates(["id", "vector"]), "vector-index")
     sizes = np.zeros(len(left) * len(right), np.int64)
     for cell, count in index.groupBy("cell").count().collect():  # at most CENTROIDS squared rows
         sizes[cell] = count

@@ -14,7 +14,8 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-REMEMBERED_WORDS = 1_000_000
+# Words are remembered up to about this much memory, then forgotten together.
+REMEMBERED_BYTES = 1 << 28
 # Control characters that str.split() takes for white space but the vocabulary
 # does not, and the first characters of special tokens.
 _UNSAFE = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
@@ -32,6 +33,7 @@ class WordTokens:
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._spelling = {i: spell(chr(i))[0][0] for i in range(0xDF, 0x100)}
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -47,6 +49,7 @@ class WordTokens:
             spelled = word if word.isascii() else word.translate(self._spelling)
             self._known[word] = array("I", [t.id for t in merge(spelled)]).tobytes()
         self._known.update(zip(other, self._encode(other)))
+        self._known_bytes += sum(250 + 4 * len(w) + len(self._known[w]) for w in words)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -69,8 +72,9 @@ class WordTokens:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
             new = {w for w in words if w not in known}
-            if len(known) + len(new) > REMEMBERED_WORDS:
+            if self._known_bytes > REMEMBERED_BYTES:
                 known.clear()
+                self._known_bytes = 0
                 new = set(words)
             self._learn(list(new))
             return b"".join(map(known.__getitem__, words))

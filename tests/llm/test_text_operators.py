@@ -1,6 +1,7 @@
 """Whole-table operators against plain single-process versions."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -10,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from ordertide.llm import line_dedup, packing, piece_codec, queries, sharding, token_files
+from ordertide.llm import line_dedup, packing, piece_codec, queries, sharding, token_files, word_tokens
 from tests.conftest import data_dir
 from tests.llm.conftest import ODD_DOCUMENTS, table
 
@@ -187,9 +188,28 @@ def test_odd_words_and_ids_match_the_library(vocabulary):
     file = vocabulary("piece_bpe_32k.model")
     library, codec = sentencepiece.SentencePieceProcessor(model_file=file), piece_codec.PieceCodec(file)
     texts = ["  a  b ", "a" * 700, "ababab" * 100 + " x", "▁x ▁▁ y", "<s> a </s> <0x0A>", " " * 300 + "a", "日本 ﬁ½"]
+    draw = random.Random(3)
+    parts = ["▁", " ", "  ", "a", "aa", "the", "ing", "2%", "▇", "中", "国", "的", "\n", "=", "==", "é", "😀", "st", "tion"]
+    texts += ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(5000)]
+    texts += ["".join(chr(draw.randrange(0x4E00, 0x6000)) for _ in range(3000)), "=" * 3001, "whatstandstogether" * 500]
     for text, ids in zip(texts, codec.encode_batch(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
     rng = np.random.default_rng(1)
     for top in [300, 32000] * 100:
         ids = rng.integers(0, top, 8)
         assert codec.decode(ids.astype("<u4").tobytes()) == library.decode(ids.tolist())
+
+
+def test_encoders_remember_words_by_size(vocabulary, monkeypatch):
+    """Texts without spaces are one long word each, which would fill the memory soon."""
+    draw = random.Random(4)
+    texts = ["".join(chr(draw.randrange(0x4E00, 0x6000)) for _ in range(500)) for _ in range(60)]
+    monkeypatch.setattr(piece_codec, "REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(word_tokens, "REMEMBERED_BYTES", 20_000)
+    codec = piece_codec.PieceCodec(vocabulary("piece_bpe_32k.model"))
+    words = word_tokens.WordTokens(vocabulary("word_bpe_49k.json"))
+    fresh = piece_codec.PieceCodec(vocabulary("piece_bpe_32k.model")).encode_batch(texts)
+    assert [codec.encode_batch([t])[0] for t in texts] == fresh
+    for text in texts:
+        assert len(words.encode(text)) % 4 == 0
+    assert len(codec._known) < 15 and len(words._known) < 15

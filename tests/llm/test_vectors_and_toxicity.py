@@ -162,6 +162,13 @@ def test_nearest_vectors_with_ties_blocks_and_odd_rows(spark, monkeypatch):
     assert vector_index.nearest_neighbours(spark.createDataFrame([], SCHEMA), "id % 20 = 0").count() == 0
 
 
+def test_repeated_rows_are_one_query_and_one_neighbour(spark):
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(unit_vectors(60, np.random.default_rng(6)))]
+    once = vector_index.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "id % 20 = 0", 20, visited_share=1.0)
+    twice = vector_index.nearest_neighbours(spark.createDataFrame(rows + rows[:45], SCHEMA), "id % 20 = 0", 20, visited_share=1.0)
+    assert once.count() == 60 and sorted(twice.collect()) == sorted(once.collect())
+
+
 def test_toxic_documents_are_found_on_held_out_rows(spark):
     folder = f"{data_dir()}/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))

@@ -90,10 +90,22 @@ def insert_if_absent(
 
 
 def upsert(target: DataFrame, updates: DataFrame, key: list[str] | str) -> DataFrame:
-    """Replace target rows that have an update, add new keys, keep the rest. Updates are unique on ``key``."""
+    """Replace target rows that have an update, add new keys, keep the rest.
+
+    Both are unique on ``key``. They meet in one aggregation, so ``updates``
+    is computed once, however costly it is.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
+    values = [c for c in target.columns if c not in keys]
+    both = target.withColumn("_new", F.lit(False)).unionByName(updates.select(*target.columns).withColumn("_new", F.lit(True)))
+    met = both.groupBy(*keys).agg(
+        F.max("_new").alias("_new"),
+        *(F.max(F.when(F.col("_new") == new, F.col(c))).alias(f"_{new}_{c}") for c in values for new in (False, True)),
+    )
+    return met.select(*(
+        c if c in keys else F.when(F.col("_new"), F.col(f"_True_{c}")).otherwise(F.col(f"_False_{c}")).alias(c)
+        for c in target.columns
+    ))
 
 
 def affected_keys(valid_new: DataFrame) -> DataFrame:

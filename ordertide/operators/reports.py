@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import average_in_cents, exact_ratio, money_sum, money_sum_or_zero
 from ordertide.functions.running import rank_rows
-from ordertide.schema import MONEY_SUM, ORDER_COLUMNS
+from ordertide.schema import ORDER_COLUMNS
+from ordertide.session import written_once
 
 
 def total_revenue(orders: DataFrame) -> DataFrame:
@@ -147,36 +148,38 @@ def delivery_days_distribution(orders: DataFrame) -> DataFrame:
 def business_report(orders: DataFrame, k: int = 5) -> DataFrame:
     """The six sales results as one long ``(section, item, value)`` table.
 
-    Totals come from one aggregation; the grouped sections each aggregate
-    map-side before their shuffle.
+    Orders are read once, into sums per product, city and payment method,
+    from which all sections are built.
     """
+    sums = written_once(
+        orders.groupBy("product", "city", "payment_method").agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("total_amount").alias("totals"),
+            F.sum("total_amount").alias("revenue"),
+            F.sum("quantity").alias("units"),
+        ),
+        "order-sums",
+    )
 
-    def value(c: str):
-        return F.col(c).cast(MONEY_SUM)
+    def section(name: str, item: str, measure: str) -> DataFrame:
+        value = F.coalesce(F.sum(measure), F.lit(0)).cast("decimal(20,2)").alias("value")
+        return sums.filter(F.col(item).isNotNull()).groupBy(F.col(item).alias("item")).agg(value).select(
+            F.lit(name).alias("section"), "item", "value"
+        )
 
-    totals = orders.agg(
-        money_sum_or_zero("total_amount").alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_orders"),
-        average_in_cents(F.sum("total_amount"), F.count("total_amount")).alias("average_order_value"),
+    totals = sums.agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("total_revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        average_in_cents(F.sum("revenue"), F.sum("totals")).alias("average_order_value"),
     )
     scalar = totals.selectExpr(
         "stack(3, 'total_revenue', cast(total_revenue as decimal(20,2)), "
         "'total_orders', cast(total_orders as decimal(20,2)), "
         "'average_order_value', cast(average_order_value as decimal(20,2))) as (section, value)"
     ).select("section", F.lit("").alias("item"), "value")
-    products = top_products(orders, k).select(
-        F.lit("top_products").alias("section"), F.col("product").alias("item"), value("quantity").alias("value")
-    )
-    cities = (
-        orders.filter(F.col("city").isNotNull())
-        .groupBy("city")
-        .agg(money_sum_or_zero("total_amount").alias("revenue"))
-        .select(F.lit("city_revenue").alias("section"), F.col("city").alias("item"), value("revenue").alias("value"))
-    )
-    methods = (
-        orders.filter(F.col("payment_method").isNotNull())
-        .groupBy("payment_method")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("payment_methods").alias("section"), F.col("payment_method").alias("item"), value("n").alias("value"))
+    products = section("top_products", "product", "units").orderBy(F.desc("value"), "item").limit(k)
+    return (
+        scalar.unionByName(products)
+        .unionByName(section("city_revenue", "city", "revenue"))
+        .unionByName(section("payment_methods", "payment_method", "orders"))
     )
-    return scalar.unionByName(products).unionByName(cities).unionByName(methods)

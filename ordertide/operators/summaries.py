@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.money import average_in_cents, exact_ratio, money_sum
 from ordertide.schema import CITY_MONTH_REVENUE_SCHEMA, CITY_REVENUE_SCHEMA, DAILY_SALES_SCHEMA
+from ordertide.session import written_once
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
@@ -186,8 +187,15 @@ def refresh_city_revenue_from_months(
 
 
 def summary_drift(prior_daily: DataFrame, prior_city: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stored summary rows that disagree with a rebuild: ``orphan``, ``missing`` or ``stale``."""
-    daily, city = rebuild_summaries(stored)
+    """Stored summary rows that disagree with a rebuild: ``orphan``, ``missing`` or ``stale``.
+
+    Orders are read once, into sums per city and day, from which both summaries are rebuilt.
+    """
+    sums = written_once(city_daily_sales(stored), "city-day-sums")
+    revenue = F.sum("total_revenue").cast("decimal(20,2)")
+    city = sums.groupBy("city").agg(revenue.alias("revenue"))
+    daily = sums.groupBy("order_date").agg(F.sum("total_orders").alias("total_orders"), revenue.alias("total_revenue"))
+    daily = daily.withColumn("average_order_value", average_in_cents(F.col("total_revenue"), F.col("total_orders")))
 
     def compare(prior: DataFrame, rebuilt: DataFrame, key: str, values: list[str], revenue: str, name: str, item):
         p = prior.select(key, *[F.col(v).alias(f"p_{v}") for v in values])

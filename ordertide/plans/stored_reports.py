@@ -81,8 +81,10 @@ def stored_business_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The five orders with the smallest ids."""
-    return reports.preview_orders(stored(spark, folder), 5)
+    """The five orders with the smallest ids; only their lines are read in full."""
+    lines = order_file(spark, folder)
+    first = [r["order_id"] for r in keyed.stored_order_ids(lines).orderBy("order_id").limit(5).collect()]
+    return reports.preview_orders(keyed.stored_orders(lines.filter(F.col("order_id").isin(first))), 5)
 
 
 def upsert_daily_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,23 +69,21 @@ def number_lines(df: DataFrame, file_col: str = "_file", block_col: str = "_bloc
     ``df`` comes straight from a file scan and carries each record's file
     path and split start (``_metadata.file_path``, ``_metadata.file_block_start``).
     Within one split, ``monotonically_increasing_id`` grows by one per record
-    read, so a record's index in its split is its id minus the split's first
-    id. Splits are then offset by the records of the earlier splits of the
-    same file. Each window covers one split, or the split list of one file,
-    never a whole file's rows in one group.
+    read, so a record's place is its id less the split's first id, plus the
+    records of the file's earlier splits. An aggregation finds both per split;
+    its result has one row per split, so records are joined to it where they
+    were read and no file is gathered in one group.
     """
     tagged = df.withColumn("_rid", F.monotonically_increasing_id())
-    split = Window.partitionBy(file_col, block_col)
-    tagged = tagged.withColumn("_in_split", F.col("_rid") - F.min("_rid").over(split) + 1)
-    sizes = tagged.groupBy(file_col, block_col).agg(F.count(F.lit(1)).alias("_split_rows"))
+    splits = tagged.groupBy(file_col, block_col).agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        file_col, block_col, F.coalesce(F.sum("_split_rows").over(earlier), F.lit(0)).alias("_offset")
+    shifts = splits.select(
+        file_col, block_col, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift")
     )
     return (
-        tagged.join(offsets, [file_col, block_col])
-        .withColumn(out, (F.col("_offset") + F.col("_in_split")).cast("bigint"))
-        .drop("_rid", "_in_split", "_offset")
+        tagged.join(shifts, [file_col, block_col])
+        .withColumn(out, (F.col("_rid") + F.col("_shift")).cast("bigint"))
+        .drop("_rid", "_shift")
     )
 
 

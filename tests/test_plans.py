@@ -1,5 +1,7 @@
 """The physical plans we rely on for scale."""
 
+import os
+
 from ordertide.operators import keyed, summaries
 from ordertide.plans import landing_loads, stored_reports
 from ordertide.sources.tables import order_file
@@ -100,3 +102,34 @@ def test_ids_of_a_warehouse_without_an_index_are_collected_first(spark, scratch)
     incremental_load(spark, warehouse, landing_df(spark, [text_row(2, 1, "7"), text_row(2, 2, "9")]))
     assert sorted(r["order_id"] for r in warehouse.orders().collect()) == [7, 9]
     assert sorted(r["order_id"] for r in warehouse.order_ids().collect()) == [7, 9]
+
+
+def test_reports_read_their_orders_once(spark):
+    """What several parts of a report share is written once, so its plan holds no scan of the orders."""
+    folder = f"{data_dir()}/sf0.001"
+    for query in (stored_reports.stored_business_report, stored_reports.summary_drift_audit):
+        assert "order_file.parquet" not in _plan(query(spark, folder))
+    assert _plan(stored_reports.upsert_daily_sales(spark, folder)).count("order_file.parquet") == 1
+    # The five ids are known before their lines are read, and pushed into the scan.
+    assert "In(order_id" in _plan(stored_reports.preview_orders(spark, folder))
+
+
+def test_numbering_lines_gathers_no_file(spark, scratch):
+    from ordertide.schema import TEXT_ORDER_SCHEMA
+    from ordertide.sources.csv_io import read_landed_files
+
+    header = ",".join(TEXT_ORDER_SCHEMA.fieldNames())
+    os.makedirs(f"{scratch}/batch_id=1")
+    with open(f"{scratch}/batch_id=1/a.csv", "w") as f:
+        f.write("\n".join([header, *(f"{i},,,,,,,,,,," for i in range(1, 5001))]))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = read_landed_files(spark, scratch, multi_line=False)
+        # The only window runs over one row per split, after the aggregation.
+        plan = _plan(lines)
+        assert plan.count("Window [") == 1 and plan.index("Window [") < plan.index("HashAggregate")
+        assert lines.rdd.getNumPartitions() > 1
+        assert all(int(r["order_id"]) == r["line_no"] for r in lines.collect()) and lines.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)

@@ -3,7 +3,9 @@
 Both halves of the vectors are quantised separately, which gives a fine grid
 of cells from few centroids. A query visits centroid pairs in order of the
 summed inner products that their cells can reach, kept in a heap, until the
-visited cells hold enough entries, and ranks those by the exact measure.
+visited cells hold enough entries, and ranks those by the exact measure. How
+many are enough is measured: a few queries are answered by brute force, which
+shows the share of entries that finds their neighbours.
 """
 
 from __future__ import annotations
@@ -21,8 +23,9 @@ from ordertide.llm.grouped import sorted_groups
 from ordertide.llm.staging import staged
 from ordertide.llm.vectors import by_length, matrix, usable_vectors
 
+# Centroids per half: at least this many, growing with the fourth root of the table.
 CENTROIDS = 32
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 256
 BLOCK_ROWS, QUERY_ROWS = 20_000, 4_000
 
 
@@ -87,31 +90,79 @@ def _best(scores: np.ndarray, query: np.ndarray, entries: np.ndarray, ids: np.nd
     return ids[allowed[order]], exact[order]
 
 
+def _layout(sizes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """First block of each cell, and over how many blocks of at most ``rows`` it is dealt; small cells share one."""
+    parts = np.maximum(1, -(-sizes // rows))
+    first, filled, block = np.zeros(len(sizes), np.int64), 0, 0
+    for cell in np.flatnonzero(sizes):
+        if filled and filled + sizes[cell] > rows:
+            filled, block = 0, block + 1
+        first[cell] = block
+        filled += sizes[cell]
+        if parts[cell] > 1:
+            filled, block = 0, block + int(parts[cell])
+    return first, parts
+
+
+def _share_needed(index: DataFrame, queries: DataFrame, order, sizes: np.ndarray, k: int, recall: float) -> float:
+    """Share of entries that sampled queries must rank to find ``recall`` of their ``k`` nearest."""
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES).toArrow()
+    if not sample.num_rows:
+        return 1.0
+    ids, wanted = sample.column("id").to_numpy(), matrix(sample.column("vector"))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                scores = wanted @ matrix(batch.column("vector")).T
+                scores[ids[:, None] == batch.column("id").to_numpy()] = -np.inf
+                places = min(k, batch.num_rows)
+                best = np.argpartition(-scores, places - 1, axis=1)[:, :places]
+                yield pa.RecordBatch.from_pydict({
+                    "query": np.repeat(np.arange(len(ids)), places), "cell": batch.column("cell").to_numpy()[best.ravel()],
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                })
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    nearest = (
+        index.mapInArrow(search, "query long, cell int, score double").withColumn("place", place).where(F.col("place") <= k)
+        .select("query", "cell").toPandas()  # at most k rows for each sampled query
+    )
+    needed = []
+    for i, cells in nearest.groupby("query")["cell"]:
+        visited = order(wanted[i:i + 1])[0]
+        held = np.zeros(len(sizes))
+        held[visited] = np.cumsum(sizes[visited])
+        needed.append(held[cells.to_numpy()])
+    return float(np.quantile(np.concatenate(needed), recall)) / sizes.sum()
+
+
 def nearest_neighbours(
     df: DataFrame, is_query: str, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding",
-    visited_share: float = 0.6,
+    visited_share: float | None = None, recall: float = 0.96,
 ) -> DataFrame:
     """The ``k`` largest inner products of every query with the other rows.
 
     ``is_query`` is a SQL condition on ``id``. Returns ``query_id, rank, id,
     score``. Centroids are fitted on at most ``SAMPLE_ROWS`` rows, and every
-    row is indexed. ``visited_share`` is the share of entries a query ranks:
-    more finds more. Vectors of each length are searched by themselves. Those
+    row is indexed. A query ranks the share of entries that found ``recall`` of
+    the neighbours of ``SAMPLE_QUERIES`` queries, or ``visited_share`` if given. Vectors of each length are searched by themselves. Those
     that are null, zero or not finite take no part; a lone one has no neighbours.
     Repeated rows count once.
     """
     rows = usable_vectors(df, id_column, vector_column).select("id", "vector")
-    found = [_nearest_of_one_length(own, is_query, k, visited_share) for _, own in by_length(rows)]
+    found = [_nearest_of_one_length(own, is_query, k, visited_share, recall) for _, own in by_length(rows)]
     if not found:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
     return reduce(DataFrame.union, found)
 
 
-def _nearest_of_one_length(rows: DataFrame, is_query: str, k: int, visited_share: float) -> DataFrame:
+def _nearest_of_one_length(rows: DataFrame, is_query: str, k: int, visited_share: float | None, recall: float) -> DataFrame:
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()
     points = matrix(sample.column("vector"))
     half = max(points.shape[1] // 2, 1)
-    left, right = _centroids(points[:, :half], CENTROIDS), _centroids(points[:, half:], CENTROIDS)
+    count = max(CENTROIDS, round(2 * rows.count() ** 0.25))
+    left, right = _centroids(points[:, :half], count), _centroids(points[:, half:], count)
     left_spreads, right_spreads = _spreads(points[:, :half], left), _spreads(points[:, half:], right)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,48 +176,53 @@ def _nearest_of_one_length(rows: DataFrame, is_query: str, k: int, visited_share
     # A repeated row is one entry and asks once.
     index = staged(rows.mapInArrow(assign, f"id long, vector {kind}, cell int").dropDuplicates(["id", "vector"]), "vector-index")
     sizes = np.zeros(len(left) * len(right), np.int64)
-    for cell, count in index.groupBy("cell").count().collect():  # at most CENTROIDS squared rows
-        sizes[cell] = count
-    # Cells in a row form blocks of bounded size; a large cell is dealt over several.
-    parts = np.maximum(1, -(-sizes // BLOCK_ROWS))
-    first_block, filled, block = np.zeros(len(sizes), np.int64), 0, 0
-    for cell in np.flatnonzero(sizes):
-        if filled and filled + sizes[cell] > BLOCK_ROWS:
-            filled, block = 0, block + 1
-        first_block[cell] = block
-        filled += sizes[cell]
-        if parts[cell] > 1:
-            filled, block = 0, block + int(parts[cell])
+    for cell, held in index.groupBy("cell").count().collect():  # one row per pair of centroids at most
+        sizes[cell] = held
+    first_block, parts = _layout(sizes, BLOCK_ROWS)
+    queries = index.where(is_query)
+
+    def order(wanted: np.ndarray, enough: float = np.inf) -> list[np.ndarray]:
+        near, far = _reach(wanted[:, :half], left, left_spreads), _reach(wanted[:, half:], right, right_spreads)
+        return [_visited(a, b, sizes, enough) for a, b in zip(near, far)]
+
+    if visited_share is None:
+        visited_share = _share_needed(index, queries, order, sizes, k, recall)
     enough = max(visited_share * sizes.sum(), k + 1)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            own = matrix(batch.column("vector"))
-            near, far = _reach(own[:, :half], left, left_spreads), _reach(own[:, half:], right, right_spreads)
-            cells = [_visited(a, b, sizes, enough) for a, b in zip(near, far)]
+            cells = order(matrix(batch.column("vector")), enough)
             blocks = [np.unique(np.concatenate([first_block[c] + p for p in range(int(parts[c].max()))])) for c in cells]
             yield batch.select(["id", "vector"]).append_column("cells", pa.array(cells, pa.list_(pa.int32()))).append_column(
                 "blocks", pa.array(blocks, pa.list_(pa.int64()))
             )
 
-    queries = index.where(is_query)
-    groups = -(-queries.count() // QUERY_ROWS) or 1
-    visits = queries.mapInArrow(visit, f"id long, vector {kind}, cells array<int>, blocks array<long>")
+    visits = staged(queries.mapInArrow(visit, f"id long, vector {kind}, cells array<int>, blocks array<long>"), "visited-cells")
+    # Queries that start in neighbouring cells form groups, which visit much the same blocks.
+    starts = np.zeros(len(sizes), np.int64)
+    for cell, held in visits.groupBy(F.col("cells")[0]).count().collect():
+        starts[cell] = held
+    first_group, shares = _layout(starts, QUERY_ROWS)
     layout = F.broadcast(rows.sparkSession.createDataFrame(
-        [(int(c), int(first_block[c]), int(parts[c])) for c in np.flatnonzero(sizes)], "cell int, first long, parts long"
+        [(int(c), *(int(x[c]) for x in (first_block, parts, first_group, shares))) for c in np.flatnonzero(sizes)],
+        "cell int, first_block long, parts long, first_group long, shares long",
     ))
-    asked = visits.withColumn("block", F.explode("blocks")).select(
-        (F.col("block") * groups + F.pmod(F.xxhash64("id"), F.lit(groups))).alias("task"), "id", "vector", "cells"
+    asked = staged(
+        visits.withColumn("cell", F.col("cells")[0]).join(layout, "cell").select(
+            F.explode("blocks").alias("block"), (F.col("first_group") + F.pmod(F.xxhash64("id"), "shares")).alias("group"),
+            "id", "vector", "cells",
+        ), "asked-blocks",
     )
+    task = F.xxhash64("block", "group").alias("task")
+    # An entry goes only to the groups that visit its block.
     entries = (
-        index.join(layout, "cell").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        .select(
-            ((F.col("first") + F.pmod(F.xxhash64("id"), "parts")) * groups + F.col("group")).alias("task"),
-            "id", "vector", F.array("cell").alias("cells"), F.lit(False).alias("asks"),
-        )
+        index.join(layout, "cell").withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("id"), "parts"))
+        .join(asked.select("block", "group").distinct(), "block")
+        .select(task, "id", "vector", F.array("cell").alias("cells"), F.lit(False).alias("asks"))
     )
+    asked = asked.select(task, "id", "vector", "cells")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in sorted_groups(batches, "task"):

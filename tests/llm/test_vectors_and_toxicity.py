@@ -162,6 +162,20 @@ def test_nearest_vectors_with_ties_blocks_and_odd_rows(spark, monkeypatch):
     assert vector_index.nearest_neighbours(spark.createDataFrame([], SCHEMA), "id % 20 = 0").count() == 0
 
 
+def test_queries_rank_no_more_entries_than_they_need(spark, monkeypatch):
+    """Where vectors lie in clusters, a small share of the entries holds all neighbours."""
+    rng = np.random.default_rng(7)
+    centres = unit_vectors(50, rng)
+    vectors = centres[rng.integers(0, 50, 6000)] + 0.05 * rng.standard_normal((6000, 32))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    shares = []
+    measure = vector_index._share_needed
+    monkeypatch.setattr(vector_index, "_share_needed", lambda *a: shares.append(measure(*a)) or shares[-1])
+    found = vector_index.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "id % 20 = 0").collect()
+    check_neighbours(found, rows, 20, 0.93)
+    assert shares[0] < 0.2
+
+
 def test_repeated_rows_are_one_query_and_one_neighbour(spark):
     rows = [(i, v.tolist(), 1) for i, v in enumerate(unit_vectors(60, np.random.default_rng(6)))]
     once = vector_index.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), "id % 20 = 0", 20, visited_share=1.0)

@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 # Words are remembered up to about this much memory, then forgotten together.
-REMEMBERED_BYTES = 1 << 27
+REMEMBERED_BYTES = 1 << 26
 SPACE = "▁"
 _NONE = np.iinfo(np.int32).max
 _SPACED_WORD = re.compile("▁*[^▁]+|▁+")
@@ -59,7 +59,6 @@ class PieceCodec:
                 left, right = self._symbols.get(piece[:cut]), self._symbols.get(piece[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank_of[i]
-        self._pairs = pairs
         self._pair_keys = np.array(sorted(pairs), np.int64)
         self._pair_ranks = np.array([pairs[k] for k in self._pair_keys.tolist()], np.int32)
         self._by_rank = np.array(ranked, np.int64)
@@ -214,8 +213,8 @@ def piece_codec(model_file: str) -> PieceCodec:
 def _map_texts(docs: DataFrame, schema: str, row) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                yield row(batch.slice(first, 1000))
+            for first in range(0, batch.num_rows, 500):
+                yield row(batch.slice(first, 500))
 
     return docs.mapInArrow(run, schema)
 

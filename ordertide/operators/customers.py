@@ -1,4 +1,4 @@
-"""What customers buy, when they come back and what they are called."""
+"""What customers buy, when they come back, how much they are worth and what they are called."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.money import money_sum
+from ordertide.functions.running import running_sum
 from ordertide.session import written_once
 
 
@@ -85,3 +86,62 @@ def customer_directory(orders: DataFrame) -> DataFrame:
         F.min("first_day").alias("first_order_date"),
         F.max("last_day").alias("last_order_date"),
     )
+
+
+def customer_scores(orders: DataFrame, levels: int = 5) -> DataFrame:
+    """Score customers from 1 to ``levels`` by how recently, how often and for how much they bought.
+
+    A score is ``1 + levels * below / customers``, rounded down, where ``below``
+    counts the customers with a strictly lower value, so equal values score
+    equally. Returns ``customer_id, recency, frequency, spend``; orders without a customer don't count.
+
+    Scores rise with the value, so the lowest value of each score decides them
+    all: customers are compared with those few values and never ranked.
+    """
+    names = ["recency", "frequency", "spend"]
+    measures = [F.unix_date(F.max("order_date")), F.count(F.lit(1)), F.sum("total_amount")]
+    customers = written_once(
+        orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+            *(m.cast("decimal(22,2)").alias(n) for m, n in zip(measures, names))
+        ), "customer-measures",
+    )
+    everyone = customers.count()
+    values = customers.select(F.posexplode(F.array(*names)).alias("measure", "value"))
+    counts = values.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("customers"))
+    # Each measure counts every customer once, which is taken off again for the measures before.
+    ranked = running_sum(counts, ["measure", "value"], "customers", "before", inclusive=False)
+    total = F.lit(everyone).cast("bigint")
+    below = F.col("before") - F.col("measure") * total
+    lowest = [
+        F.min(F.when((F.col("measure") == m) & (below * levels >= total * level), F.col("value")))
+        for m in range(len(names)) for level in range(1, levels)
+    ]
+    bounds = list(ranked.agg(*lowest).first())
+
+    def scored(m: int, name: str):
+        own = [b for b in bounds[m * (levels - 1):(m + 1) * (levels - 1)] if b is not None]
+        return sum(((F.col(name) >= F.lit(b)).cast("int") for b in own), F.lit(1)).alias(name)
+
+    return customers.select("customer_id", *(scored(m, n) for m, n in enumerate(names)))
+
+
+def orders_placed_twice(orders: DataFrame) -> DataFrame:
+    """Orders that repeat the customer's order just before: same product and quantity, same or next day.
+
+    Returns ``order_id, customer_id, previous_order_id, days_between,
+    total_amount``. Alike orders follow each other by day, then by id. Orders
+    without a customer or product don't count.
+
+    Only orders of one day are sorted together, and a day's first order is
+    joined to the last one of the day before, so a reseller's many alike
+    orders are spread over their days.
+    """
+    alike = ["customer_id", "product", "quantity", "order_date"]
+    known = orders.filter(F.col("customer_id").isNotNull() & F.col("product").isNotNull())
+    known = known.select("order_id", *alike, "total_amount")
+    in_day = known.withColumn("same_day", F.lag("order_id").over(Window.partitionBy(*alike).orderBy("order_id")))
+    last = known.withColumn("order_date", F.date_add("order_date", 1)).groupBy(*alike).agg(F.max("order_id").alias("day_before"))
+    return in_day.join(last, alike, "left").filter("same_day is not null or day_before is not null").select(
+        "order_id", "customer_id", F.coalesce("same_day", "day_before").alias("previous_order_id"),
+        F.when(F.col("same_day").isNull(), 1).otherwise(0).alias("days_between"), "total_amount",
+    )

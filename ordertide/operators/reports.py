@@ -183,3 +183,27 @@ def business_report(orders: DataFrame, k: int = 5) -> DataFrame:
         .unionByName(section("city_revenue", "city", "revenue"))
         .unionByName(section("payment_methods", "payment_method", "orders"))
     )
+
+
+def delivery_workload(orders: DataFrame, longest: int = 7) -> DataFrame:
+    """Per city and day, how many orders are due, how many are under way, and what the due ones are worth.
+
+    An order is due ``delivery_days`` after its order date and under way from that date
+    to the day before. Orders promised outside 1 to ``longest`` days don't count. Alike
+    orders are summed before they are spread over their days, so the work
+    grows with cities and days and not with ``longest`` times the orders.
+    """
+    sums = orders.filter(F.col("delivery_days").between(1, longest)).groupBy("city", "order_date", "delivery_days").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("value")
+    )
+    after = F.col("days_after")
+    due = after == F.col("delivery_days")
+    return (
+        sums.select("*", F.explode(F.expr("sequence(0, delivery_days)")).alias("days_after"))
+        .groupBy("city", F.date_add("order_date", after).alias("day"))
+        .agg(
+            F.sum(F.when(due, F.col("orders")).otherwise(0)).alias("due"),
+            F.sum(F.when(due, 0).otherwise(F.col("orders"))).alias("under_way"),
+            F.coalesce(F.sum(F.when(due, F.col("value"))), F.lit(0)).cast("decimal(20,2)").alias("due_value"),
+        )
+    )

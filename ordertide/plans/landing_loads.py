@@ -31,7 +31,9 @@ from ordertide.plans.incremental import (
 )
 from ordertide.plans.maintenance import apply_corrections as run_corrections
 from ordertide.plans.maintenance import compact_orders as run_compaction
+from ordertide.plans.maintenance import withdraw_batch as run_withdrawal
 from ordertide.plans.reconciliation import reconcile
+from ordertide.plans.repairs import repair_rejects as run_repairs
 from ordertide.schema import FILE_REJECTS_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from ordertide.session import new_run_folder, written_once
 from ordertide.sources.csv_io import read_csv, write_csv
@@ -281,6 +283,22 @@ def apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return run_corrections(warehouse, exported.unionByName(landed), ["landed", "batch_id", "line_no"])
 
 
+def withdraw_batch(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """After all batches loaded in order, take one back (by default the first); the orders it had stored."""
+    warehouse, _ = _incremental(spark, folder, "withdraw_batch", sequential=True)
+    landing = landing_orders(spark, folder)
+    if batch_id is None:
+        batch_id = landing.agg(F.min("batch_id")).first()[0]
+    lines = conform_landing(landing).filter(F.col("malformed_fields") == "").select(*ORDER_COLUMNS, "batch_id", "line_no")
+    return run_withdrawal(warehouse, lines, _stored_keys(spark, folder), batch_id)
+
+
+def repair_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """After all loads, mend the rejected lines that can be mended and load them; the orders this added."""
+    warehouse, _ = _incremental(spark, folder, "repair_rejects")
+    return run_repairs(warehouse, "load")
+
+
 def compact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load every landed batch by itself, then merge the small files that leaves in each month."""
     loaded = fresh_full_load(spark, folder, "compact_orders")

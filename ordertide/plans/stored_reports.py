@@ -158,3 +158,18 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 def customer_directory(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer: settled name, first and last order day, orders and revenue."""
     return customers.customer_directory(stored(spark, folder))
+
+
+def customer_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer scored from 1 to 5 by how recently, how often and for how much they bought."""
+    return customers.customer_scores(stored(spark, folder))
+
+
+def orders_placed_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that a customer seems to have placed twice by mistake, under two order ids."""
+    return customers.orders_placed_twice(stored(spark, folder))
+
+
+def delivery_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders due and under way per city and day, to plan deliveries."""
+    return reports.delivery_workload(stored(spark, folder))

@@ -14,8 +14,8 @@ Layout under ``root``:
 * ``quarantine/<label>/rejects=<digest>/``: rejected lines as sent, as
   headered CSV, one folder per load that rejected any.
 * ``staging/<run>/``: a load's intermediate results, removed when it ends.
-* ``corrections/<run>/``: the orders that a correction replaced, with what
-  they held before.
+* ``corrections/<run>/``: the orders that a correction or a withdrawn batch
+  replaced or removed, with what they held before.
 * ``previous/<run>/``: the summaries, and month partitions of orders, as they
   were before that run replaced them; a storage lifecycle rule can expire them.
 
@@ -189,7 +189,8 @@ class Warehouse:
 
     def _write_order_ids(self, orders: DataFrame, path: str) -> None:
         ids = orders.select("order_id", id_block(F.col("order_id")).alias("id_block"))
-        ids.hint("rebalance", "id_block").sortWithinPartitions("id_block", "order_id").write.partitionBy("id_block").parquet(path)
+        sorted_ids = ids.hint("rebalance", "id_block").sortWithinPartitions("id_block", "order_id")
+        sorted_ids.write.mode("append").partitionBy("id_block").parquet(path)
 
     def stage_order_ids(self, orders: DataFrame, run_id: str) -> None:
         """Stage the ids of orders to append."""
@@ -221,8 +222,19 @@ class Warehouse:
         """Stage all folders of stored ids again, with their small files merged."""
         self._write_order_ids(self.order_ids(), f"{self.staging_path(run_id)}/{REPLACED}/order_ids")
 
+    def stage_ids_without(self, gone: DataFrame, run_id: str) -> None:
+        """Stage the folders of stored ids that hold any id of ``gone``, without those ids."""
+        # At most as many folders as the table of stored ids has.
+        blocks = [r["id_block"] for r in gone.select(id_block(F.col("order_id")).alias("id_block")).distinct().collect()]
+        path = f"{self.staging_path(run_id)}/{REPLACED}/order_ids"
+        # Folders that end up empty are replaced too.
+        for block in blocks:
+            files.make_folder(self.spark, f"{path}/id_block={block}")
+        if blocks:
+            self._write_order_ids(self.order_ids(blocks).join(gone.select("order_id"), "order_id", "left_anti"), path)
+
     def corrections(self, run_id: str, schema: StructType) -> DataFrame:
-        """The orders that a correction replaced."""
+        """The orders that a correction or withdrawal replaced or removed."""
         return self.spark.read.schema(ddl(schema)).parquet(f"{self.root}/corrections/{run_id}")
 
     def month_files(self) -> dict[dt.date, list[int]]:

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ordertide.operators import customers
+from ordertide.operators import customers, reports
 from ordertide.operators.quality import reject_followup
 from ordertide.plans.incremental import classify_lines, conform_landing, judged_alone
 from tests.conftest import landing_df, order_file_df, order_row, text_row
@@ -63,3 +63,40 @@ def test_rejected_orders_are_followed_until_they_are_stored(spark):
     assert sorted(map(tuple, reject_followup(classified).collect())) == [
         (5, 4, 1, 2, "Invalid delivery days", 2), (6, 2, 1, 3, "Invalid unit price", None),
     ]
+
+
+def test_customers_score_by_how_many_buy_less(spark):
+    day = dt.date(2026, 1, 1)
+    orders = [(c, c % 5, c) for c in range(1, 11)] + [(10, 0, 90), (None, 30, 500)]
+    rows = order_file_df(spark, [
+        order_row(i, customer_id=c, order_date=day + dt.timedelta(d), unit_price=str(p)) for i, (c, d, p) in enumerate(orders)
+    ])
+    found = {r["customer_id"]: tuple(r)[1:] for r in customers.customer_scores(rows).collect()}
+    assert found == {c: (1 + c % 5, 5 if c == 10 else 1, 1 + (c - 1) // 2) for c in range(1, 11)}
+    assert customers.customer_scores(rows.filter("order_id < 0")).collect() == []
+    assert tuple(customers.customer_scores(rows.filter("order_id = 3")).first()) == (4, 1, 1, 1)
+
+
+def test_orders_placed_twice_follow_on_the_same_or_next_day(spark):
+    orders = [
+        (1, 7, "A", 1, 2), (2, 7, "A", 1, 1), (3, 7, "A", 1, 2), (4, 7, "A", 1, 4), (5, 7, "A", 2, 4), (6, 7, "B", 1, 4),
+        (7, 8, "A", 1, 4), (8, None, "A", 1, 4), (9, None, "A", 1, 4), (10, 8, None, 1, 4), (11, 8, None, 1, 4), (12, 7, "A", 1, 5),
+    ]
+    rows = order_file_df(spark, [
+        order_row(i, customer_id=c, product=p, quantity=q, order_date=dt.date(2026, 1, d)) for i, c, p, q, d in orders
+    ])
+    found = sorted((r["order_id"], r["previous_order_id"], r["days_between"]) for r in customers.orders_placed_twice(rows).collect())
+    assert found == [(1, 2, 1), (3, 1, 0), (12, 4, 1)]
+
+
+def test_delivery_workload(spark):
+    first, last = dt.date(2026, 1, 30), dt.date(2026, 1, 31)
+    rows = order_file_df(spark, [
+        order_row(1, order_date=first, delivery_days=2), order_row(2, order_date=last, delivery_days=1),
+        order_row(3, order_date=first, delivery_days=8), order_row(4, order_date=first, delivery_days=0),
+        order_row(5, order_date=first, delivery_days=1, city="pune"),
+    ])
+    assert sorted(map(tuple, reports.delivery_workload(rows).collect())) == [
+        ("Pune", first, 0, 1, Decimal(0)), ("Pune", last, 0, 2, Decimal(0)), ("Pune", dt.date(2026, 2, 1), 2, 0, Decimal(200)),
+        ("pune", first, 0, 1, Decimal(0)), ("pune", last, 1, 0, Decimal(100)),
+    ]

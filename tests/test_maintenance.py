@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from ordertide.operators.summaries import all_summaries
 from ordertide.plans import maintenance
 from ordertide.plans.full_load import full_load
-from ordertide.plans.incremental import QUARANTINE_TEXT_SCHEMA, incremental_load
+from ordertide.operators.keyed import stored_order_ids
+from ordertide.plans.incremental import QUARANTINE_TEXT_SCHEMA, conform_landing, incremental_load
 from ordertide.plans.reconciliation import reconcile
+from ordertide.plans.repairs import repair_rejects
 from ordertide.schema import FILE_REJECTS_SCHEMA
 from ordertide.sources import files
 from ordertide.sources.warehouse import Warehouse
@@ -152,3 +154,75 @@ def test_reconciliation_shows_what_is_lost(spark, scratch):
     warehouse.orders_with_month().filter("order_id = 1").write.mode("append").partitionBy("order_month").parquet(warehouse.orders_path)
     lost = checks()
     assert lost["daily_orders"] == (4, 0) and lost["stored_orders"] == (3, 4) and lost["distinct_orders"] == (4, 3)
+
+
+def loaded(spark, folder, exported, landing):
+    warehouse = Warehouse(spark, folder)
+    full_load(spark, warehouse, exported)
+    incremental_load(spark, warehouse, landing, sequential=True)
+    return warehouse
+
+
+def test_a_withdrawn_batch_leaves_no_trace_in_the_tables(spark, scratch, monkeypatch):
+    exported = order_file_df(spark, [order_row(1), order_row(2, city=None)])
+    rows = [
+        text_row(1, 1, "10"), text_row(2, 1, "1"), text_row(2, 2, "10"), text_row(2, 3, "20", city="Gone", order_date="2026-07-01"),
+        text_row(2, 4, "30", city="Old"), text_row(2, 4, "30", city="Old"), text_row(2, 5, "40"), text_row(2, 6, "50", quantity="0"),
+        text_row(3, 1, "30", quantity="9"), text_row(3, 2, "30", city="New", unit_price="7", total_amount="7", order_date="2026-09-01"),
+        text_row(3, 3, "30"), text_row(4, 1, "40"), text_row(4, 2, "50"),
+    ]
+    landing = landing_df(spark, rows)
+    warehouse = loaded(spark, f"{scratch}/all", exported, landing)
+    lines, ids = conform_landing(landing).filter("malformed_fields = ''"), stored_order_ids(exported)
+    before = sorted(warehouse.orders().collect())
+    with monkeypatch.context() as patch:
+        failing_moves(patch, 4, OSError("storage went away"))
+        with pytest.raises(OSError, match="went away"):
+            maintenance.withdraw_batch(warehouse, lines, ids, 2)
+    assert sorted(warehouse.orders().collect()) == before
+
+    def without(*batches):
+        return loaded(spark, f"{scratch}/without-{len(batches)}", exported, landing.filter(~F.col("batch_id").isin(*batches)))
+
+    given_up = maintenance.withdraw_batch(warehouse, lines, ids, 2)
+    assert sorted(map(tuple, given_up.collect())) == [
+        (20, Decimal(50000), None, None), (30, Decimal(50000), 3, Decimal(7)), (40, Decimal(50000), 4, Decimal(50000)),
+    ]
+    expected = without(2)
+    assert sorted(warehouse.orders().collect()) == sorted(expected.orders().collect())
+    assert sorted(warehouse.order_ids().collect()) == sorted(expected.order_ids().collect())
+    summaries_are_current(warehouse)
+    assert maintenance.withdraw_batch(warehouse, lines, ids, 2).collect() == []
+    # Another batch can follow; lines of the first one don't come back.
+    assert [tuple(r)[::2] for r in maintenance.withdraw_batch(warehouse, lines, ids, 3).collect()] == [(30, None)]
+    assert sorted(warehouse.orders().collect()) == sorted(without(2, 3).orders().collect())
+    # Loaded again, the batch can be taken back again.
+    incremental_load(spark, warehouse, landing.filter("batch_id = 2"), sequential=True)
+    assert sorted(r["order_id"] for r in maintenance.withdraw_batch(warehouse, lines, ids, 2).collect()) == [20, 30, 40]
+    summaries_are_current(warehouse)
+
+
+def test_rejects_are_mended_from_their_own_fields(spark, scratch):
+    def row(batch, line, order, quantity="2", price="1.50", total="3", **other):
+        return text_row(batch, line, order, quantity=quantity, unit_price=price, total_amount=total, **other)
+
+    warehouse = Warehouse(spark, scratch)
+    incremental_load(spark, warehouse, landing_df(spark, [
+        row(1, 1, "1", order_date="09/08/2026"), row(1, 2, "2", order_date="31/02/2026"), row(1, 3, "3", order_date="9/8/2026"),
+        row(1, 4, "4", quantity="two"), row(1, 5, "5", price=""), row(1, 6, "6", total="?", order_date="13/08/2026"),
+        row(1, 7, "7", quantity="", total="4"), row(1, 8, "8", price="", quantity="3", total="1"), row(1, 9, "9", price="", total=""),
+        row(1, 10, "10", quantity="", price="0", total="0"), row(1, 11, "11", quantity="", total="9"), row(1, 12, "", total=""),
+        row(1, 13, "13", total=""), row(2, 1, "13"), row(2, 2, "14", total="", city="A"), row(1, 14, "14", total="", city="B"),
+        row(1, 14, "14", total="", city="B"), row(2, 3, "15", quantity="5", price="99999999", total=""), row(2, 4, "16", total="", city=""),
+    ]), label="load")
+    before = warehouse.orders().collect()
+    repaired = repair_rejects(warehouse, "load")
+    assert {r["order_id"]: (r["mended_fields"], r["quantity"], r["unit_price"], r["total_amount"], r["city"]) for r in repaired.collect()} == {
+        1: ("order_date", 2, Decimal("1.50"), Decimal(3), "Mumbai"), 4: ("quantity", 2, Decimal("1.50"), Decimal(3), "Mumbai"),
+        5: ("unit_price", 2, Decimal("1.50"), Decimal(3), "Mumbai"), 14: ("total_amount", 2, Decimal("1.50"), Decimal(3), "B"),
+        6: ("total_amount, order_date", 2, Decimal("1.50"), Decimal(3), "Mumbai"),
+    }
+    assert [r["order_date"].day for r in repaired.filter("order_id in (1, 6)").orderBy("order_id").collect()] == [9, 13]
+    assert sorted(warehouse.orders().collect()) == sorted(before + repaired.select(warehouse.orders().columns).collect())
+    summaries_are_current(warehouse)
+    assert repair_rejects(warehouse, "load").collect() == []

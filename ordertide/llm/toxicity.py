@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from ordertide.llm.hashing import WHITE_SPACE, SpanHasher, text_chunks, word_spans
 from ordertide.llm.staging import staged
 
-TRAINING_ROWS = 10_000
-WORDS_PER_MODEL = 4_000
 MIN_DEVIATION = 5  # standard deviations between a word's count in a class and the one expected
 FOLDS = 5
 BEGINNINGS = (4, 5)  # bytes
@@ -90,7 +88,7 @@ def _summing(groups: np.ndarray, items: np.ndarray, size: int) -> Callable[[np.n
 def _fit(
     rows: np.ndarray, words: np.ndarray, vocabulary: np.ndarray, earlier: np.ndarray, truth: np.ndarray, steps: int = 1000
 ) -> LinearModel:
-    """Fit on the words whose presence differs most between the classes.
+    """Fit on all words whose presence differs clearly between the classes.
 
     ``words`` are numbers in ``vocabulary``, each once per row.
     """
@@ -99,8 +97,7 @@ def _fit(
     with_class = np.bincount(words, truth[rows], len(vocabulary))
     expected = seen * positives / max(len(truth), 1)
     strength = np.abs(with_class - expected) / np.sqrt(expected + 1)
-    strongest = np.argsort(-strength, kind="stable")[:WORDS_PER_MODEL]
-    chosen = np.sort(strongest[strength[strongest] >= MIN_DEVIATION])
+    chosen = np.flatnonzero(strength >= MIN_DEVIATION)
     number = np.full(len(vocabulary), -1)
     number[chosen] = np.arange(len(chosen))
     used = number[words] >= 0
@@ -158,15 +155,15 @@ def _numbered_words(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     return texts.mapInArrow(number_words, f"{schema}, words array<int>")
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> list[LinearModel]:
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], training_rows: int = 10_000) -> list[LinearModel]:
     """One model per category of ``labels`` (``doc_id`` and 0/1 columns), in the order given.
 
-    Trains on at most ``TRAINING_ROWS`` labelled documents, chosen by a hash of
+    Trains on at most ``training_rows`` labelled documents, chosen by a hash of
     their id. Rows with a null label are left out. A category without examples
     of both kinds gets a model that follows its base rate.
     """
     known = labels.select("doc_id", *(F.col(c).cast("double").alias(c) for c in categories)).dropna()
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     texts = staged(_word_sets(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")), "training-words")
     # A word of fewer texts cannot deviate enough for any model to choose it.
     common = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= MIN_DEVIATION)
@@ -211,14 +208,15 @@ def predict_chain(docs: DataFrame, models: list[LinearModel], categories: list[s
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, " + ", ".join(f"`{c}` double" for c in categories))
 
 
-def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def toxic_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, training_rows: int = 10_000) -> DataFrame:
     """``doc_id, low_quality, toxic_probability, toxic`` for every document.
 
     ``labels`` has ``doc_id, quality, toxic``. Poor quality is predicted first
     and informs the toxicity model. A document is toxic from ``threshold`` on.
+    The models learn from at most ``training_rows`` labelled documents and judge all.
     """
     categories = ["low_quality", "toxic"]
-    models = fit_chain(docs, labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic"), categories)
+    models = fit_chain(docs, labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic"), categories, training_rows)
     return predict_chain(docs, models, categories).select(
         "doc_id", "low_quality", F.col("toxic").alias("toxic_probability"), (F.col("toxic") >= threshold).alias("toxic")
     )

@@ -1,6 +1,7 @@
 """Embedding operators against brute force, and held-out accuracy of the classifier chain."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,3 +200,30 @@ def test_toxicity_of_odd_rows(spark, odd_documents, no_documents):
     assert len(rows) == odd_documents.count() and all(0 <= r.toxic_probability <= 1 for r in rows.values())
     assert toxicity.toxic_documents(no_documents, labels).count() == 0
     assert toxicity.toxic_documents(odd_documents, labels.limit(0)).count() == len(rows)
+
+
+def test_each_category_builds_on_the_ones_before(spark):
+    """Probabilities equal the chain worked out word by word for each text."""
+    weights = [{"bad": 2.0, "hat": -1.0}, {"bad": 0.5, "pig": 3.0}, {"hat": 1.5}]
+    earlier, bias = [[], [4.0], [-2.0, 1.0]], [-1.0, -3.0, 0.25]
+
+    def hashed(word):  # Words of up to four letters are their own beginnings.
+        (_, _, _, found), = toxicity._distinct_words(pa.array([word]))
+        return found[0]
+
+    models = []
+    for own, before, base in zip(weights, earlier, bias):
+        words = sorted((hashed(w), value) for w, value in own.items())
+        models.append(toxicity.LinearModel(
+            np.array([w for w, _ in words], np.uint64), np.array([v for _, v in words]), np.array(before), base
+        ))
+    texts = ["bad hat", "Bad, bad pig!", "pig", "", None, "other words only"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r[0]: r[1:] for r in map(tuple, toxicity.predict_chain(docs, models, ["a", "b", "c"]).collect())}
+    for i, text in enumerate(texts):
+        present = {w.strip(",!").lower() for w in (text or "").split()}
+        chances = []
+        for own, before, base in zip(weights, earlier, bias):
+            margin = base + sum(v for w, v in own.items() if w in present) + sum(e * c for e, c in zip(before, chances))
+            chances.append(1 / (1 + np.exp(-margin)))
+        assert found[i] == pytest.approx(chances)

@@ -163,7 +163,8 @@ def remove_repeated_passages(
     docs = docs.select("doc_id", "text", *(f.name for f in carried))
     placed = staged(_anchored(docs.select("doc_id", "text").where("doc_id is not null"), length), "stretches")
     again = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    placed = staged(placed.join(again, "anchor"), "repeated-anchors")
+    # Read back as a table of its own, so that the join can split an anchor that very many stretches share.
+    placed = staged(placed.join(staged(again, "anchors-seen-again"), "anchor"), "repeated-anchors")
     # One place of each content, weighted by its copies, shows the suffix array all of them.
     samples = (
         placed.groupBy("anchor", "content")

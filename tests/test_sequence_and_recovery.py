@@ -1,5 +1,7 @@
 """Sequential loads equal a loop of single-batch loads; failures leave the tables alone."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ordertide.operators.summaries import rebuild_summaries
 from ordertide.plans.full_load import full_load
 from ordertide.plans.incremental import incremental_load, run_log_counters
-from ordertide.schema import LOAD_COUNTERS, ORDER_SCHEMA
+from ordertide.schema import CITY_REVENUE_SCHEMA, DAILY_SALES_SCHEMA, LOAD_COUNTERS, ORDER_SCHEMA, ddl
 from ordertide.sources import files
 from ordertide.sources.warehouse import Warehouse
 from tests.conftest import landing_df, order_file_df, order_row, text_row
@@ -61,6 +63,49 @@ def test_sequential_plan_equals_batch_by_batch_loop(spark, scratch):
         assert row["loaded"] <= row["valid"]
 
 
+def test_each_batch_is_published_with_the_summaries_after_it(spark, scratch):
+    lines = batches(spark)
+    looped, planned = Warehouse(spark, f"{scratch}/loop"), Warehouse(spark, f"{scratch}/plan")
+    after = []
+    for warehouse in (looped, planned):
+        full_load(spark, warehouse, order_file_df(spark, [order_row(order_id=90, city="Mumbai"), order_row(order_id=91, city="Kept")]))
+        # A stale row of a city that the second batch touches, and one that nothing touches.
+        stale = [("Old", Decimal("1.00")), ("Mumbai", Decimal("2.00")), ("Untouched", Decimal("5.00"))]
+        warehouse.replace_summaries(city_revenue=spark.createDataFrame(stale, CITY_REVENUE_SCHEMA))
+    for b in (1, 2, 3):
+        after.append(table_rows(looped))
+        incremental_load(spark, looped, lines.filter(F.col("batch_id") == b), label=f"b{b}")
+    incremental_load(spark, planned, lines, label="all", sequential=True, publish_each=True)
+    assert table_rows(planned) == table_rows(looped)
+    assert sorted(planned.order_ids().collect()) == sorted(looped.order_ids().collect())
+    # Each batch replaced the summaries that the one before it had left.
+    ended = planned.run_log().filter("status in ('loaded', 'nothing_to_load') and batch_id is not null").orderBy("batch_id").collect()
+    assert [r["batch_id"] for r in ended] == [1, 2, 3]
+    for r, then in zip(ended, after):
+        replaced = f"{scratch}/plan/previous/{r['run_id']}"
+        assert sorted(spark.read.schema(ddl(CITY_REVENUE_SCHEMA)).parquet(f"{replaced}/city_revenue").collect()) == then["city"]
+        assert sorted(spark.read.schema(ddl(DAILY_SALES_SCHEMA)).parquet(f"{replaced}/daily_sales").collect()) == then["daily"]
+
+
+@pytest.mark.parametrize("error", ["fails", "killed"])
+def test_batches_cut_short_while_publishing_each_are_loaded_once(spark, scratch, monkeypatch, error):
+    warehouse, lines = Warehouse(spark, scratch), batches(spark)
+    whole = Warehouse(spark, f"{scratch}/whole")
+    incremental_load(spark, whole, lines, sequential=True)
+    with monkeypatch.context() as patch:
+        # The first batch is published with 9 moves: orders, ids, log row, and three summaries out and in.
+        failing_moves(patch, 12, OSError("storage went away") if error == "fails" else Killed())
+        with pytest.raises(OSError if error == "fails" else Killed):
+            incremental_load(spark, warehouse, lines, sequential=True, publish_each=True)
+    assert [r["order_id"] for r in table_rows(warehouse)["orders"]][:1] == [1]
+    if error == "fails":
+        assert table_rows(warehouse)["daily"][0]["total_orders"] == 1
+        assert warehouse.unfinished_publishes().isEmpty()
+    incremental_load(spark, warehouse, lines, sequential=True, publish_each=True)
+    assert table_rows(warehouse) == table_rows(whole)
+    assert warehouse.orders().count() == whole.orders().count()
+
+
 def test_failure_before_publish_changes_no_table(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     incremental_load(spark, warehouse, batches(spark).filter("batch_id = 1"), label="b1")

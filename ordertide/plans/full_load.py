@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.operators.keyed import known_keys, malformed_lines, stored_orders
+from ordertide.operators.keyed import malformed_lines, stored_orders
 from ordertide.operators.summaries import all_summaries
 from ordertide.schema import ORDER_COLUMNS
 from ordertide.session import run_together
@@ -38,7 +38,8 @@ def full_load(spark: SparkSession, warehouse: Warehouse, order_file: DataFrame,
     try:
         bad = malformed_lines(order_file).select("line_no", *ORDER_COLUMNS, "malformed_fields")
         candidates = stored_orders(order_file)
-        unknown = candidates.join(known_keys(warehouse.order_ids(), candidates), "order_id", "left_anti")
+        # The file holds about as many ids as are stored, so narrowing the stored ones first would not pay.
+        unknown = candidates.join(warehouse.order_ids(), "order_id", "left_anti")
         _, inserted, received = run_together(
             spark,
             lambda: warehouse.quarantine(warehouse.stage(bad, run_id, "malformed"), label, run_id),

@@ -150,6 +150,13 @@ class Warehouse:
             df = df.filter(F.col(PARTITION_COLUMN).isin(months))
         return df.select(*ORDER_COLUMNS)
 
+    def orders_added_since(self, earlier: set[str]) -> DataFrame:
+        """Orders in the files that loads have appended since ``earlier``, the names of the files there were."""
+        added = [f"{self.orders_path}/{f}" for f in files.list_files(self.spark, self.orders_path) if f not in earlier]
+        if not added:
+            return self.orders().limit(0)
+        return self.spark.read.schema(ddl(STORED_ORDER_SCHEMA)).option("basePath", self.orders_path).parquet(*added).select(*ORDER_COLUMNS)
+
     def order_ids(self, blocks: list[int] | None = None) -> DataFrame:
         """Ids of all stored orders; ``blocks`` limits the read to those folders."""
         df = self.spark.read.schema(ddl(ORDER_ID_SCHEMA)).parquet(self.order_ids_path)

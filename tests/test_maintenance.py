@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordertide.operators.summaries import all_summaries
-from ordertide.plans import maintenance
+from ordertide.plans import landing_loads, maintenance
 from ordertide.plans.full_load import full_load
 from ordertide.operators.keyed import stored_order_ids
 from ordertide.plans.incremental import QUARANTINE_TEXT_SCHEMA, conform_landing, incremental_load
@@ -67,6 +67,23 @@ def test_orders_are_replaced_by_their_latest_valid_version(corrected):
     assert sorted(warehouse.orders_with_month().collect()) == sorted(stored)
 
 
+def lines_given_to(job, query, spark, scratch, monkeypatch):
+    """The lines that ``query`` hands to ``job`` for one exported and two landed lines."""
+    order_file_df(spark, [order_row(1)]).write.parquet(f"{scratch}/order_file.parquet")
+    landed = [text_row(1, 1, "1", order_date=str(AUGUST)), text_row(1, 2, "2", order_date="soon")]
+    landing_df(spark, landed).write.parquet(f"{scratch}/landing_orders.parquet")
+    given = []
+    monkeypatch.setattr(landing_loads, job, lambda warehouse, lines, *rest: given.append(lines))
+    query(spark, scratch)
+    return given[0]
+
+
+def test_corrections_filter_landed_lines_that_are_typed_already(spark, scratch, monkeypatch):
+    lines = lines_given_to("run_corrections", landing_loads.apply_corrections, spark, scratch, monkeypatch)
+    assert sorted((r["order_id"], r["city"], r["landed"]) for r in lines.collect()) == [(1, "Mumbai", True), (1, "Pune", False)]
+    assert "regexp_extract" not in maintenance._valid_lines(lines)._jdf.queryExecution().toString()
+
+
 def failing_moves(monkeypatch, fail_at, error):
     count = iter(range(1, 1000))
 

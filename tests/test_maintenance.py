@@ -84,6 +84,12 @@ def test_corrections_filter_landed_lines_that_are_typed_already(spark, scratch,
     assert "regexp_extract" not in maintenance._valid_lines(lines)._jdf.queryExecution().toString()
 
 
+def test_withdrawal_filters_landed_lines_that_are_typed_already(spark, scratch, monkeypatch):
+    lines = lines_given_to("run_withdrawal", landing_loads.withdraw_batch, spark, scratch, monkeypatch)
+    assert [(r["batch_id"], r["line_no"], r["order_id"]) for r in lines.collect()] == [(1, 1, 1)]
+    assert "regexp_extract" not in maintenance._valid_lines(lines)._jdf.queryExecution().toString()
+
+
 def failing_moves(monkeypatch, fail_at, error):
     count = iter(range(1, 1000))
 

@@ -106,6 +106,23 @@ def test_batches_cut_short_while_publishing_each_are_loaded_once(spark, scratch,
     assert warehouse.orders().count() == whole.orders().count()
 
 
+@pytest.mark.parametrize("fail_at, error", [(10, "fails"), (10, "killed"), (28, "fails"), (25, "killed"), (28, "killed")])
+def test_orders_cut_short_on_the_way_to_their_months_are_kept_once(spark, scratch, monkeypatch, fail_at, error):
+    """The batches take 23 moves; then two month files and one of ids, and an empty folder replaces the arrived orders."""
+    warehouse, lines = Warehouse(spark, scratch), batches(spark)
+    whole = Warehouse(spark, f"{scratch}/whole")
+    incremental_load(spark, whole, lines, sequential=True)
+    with monkeypatch.context() as patch:
+        failing_moves(patch, fail_at, OSError("storage went away") if error == "fails" else Killed())
+        with pytest.raises(OSError if error == "fails" else Killed):
+            incremental_load(spark, warehouse, lines, sequential=True, publish_each=True, sort_after=True)
+    if error == "fails":
+        assert warehouse.orders().count() == (whole.orders().count() if fail_at > 23 else 1)
+    incremental_load(spark, warehouse, lines, sequential=True, publish_each=True, sort_after=True)
+    assert table_rows(warehouse) == table_rows(whole)
+    assert sorted(warehouse.order_ids().collect()) == sorted(whole.order_ids().collect())
+
+
 def test_failure_before_publish_changes_no_table(spark, scratch):
     warehouse = Warehouse(spark, scratch)
     incremental_load(spark, warehouse, batches(spark).filter("batch_id = 1"), label="b1")

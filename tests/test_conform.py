@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from ordertide.plans.incremental import conform_landing
+from ordertide.plans.incremental import conform_landing, judged_alone
 from tests.conftest import landing_df, text_row
 
 
@@ -58,3 +58,11 @@ def test_late_digits_and_line_breaks_are_judged_from_the_text(spark):
     assert _conform(spark, unit_price="0.00500000000000000000000")["unit_price"] == Decimal("0.01")
     assert _conform(spark, order_date="2026-07-01\n")["malformed_fields"] == "order_date"
     assert _conform(spark, quantity=".0")["quantity"] == 0 and _conform(spark, quantity="-3.")["quantity"] == -3
+
+
+def test_typing_and_judging_lines_stays_short_enough_for_the_jvm_to_compile(spark):
+    """The JVM interprets every method of more than 8,000 bytes, which takes about twice as long here."""
+    judged = judged_alone(conform_landing(landing_df(spark, [text_row(1, 1)])))
+    stages = judged._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and all(0 < size <= 8000 for size in sizes), sizes
